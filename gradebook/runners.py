@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradebook.plans import reports
+from gradebook.operators.ids import assign_dense_ids
+from gradebook.plans import access, approx, corrections, entry, generate, grading, lifecycle, quality, reports, summary
+from gradebook.session import new_run_dir
 from gradebook.sources.tables import Tables
 
 
@@ -167,3 +169,229 @@ def enrollment_grade_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def department_year_averages(spark: SparkSession, root: str) -> DataFrame:
     return reports.department_year_averages(_ds(spark, root))
+
+
+# Grading
+
+
+def score_grades_basic(spark: SparkSession, root: str) -> DataFrame:
+    return grading.score_stored_grades(_ds(spark, root), "basic")
+
+
+def score_grades_exam(spark: SparkSession, root: str) -> DataFrame:
+    return grading.score_stored_grades(_ds(spark, root), "exam")
+
+
+def score_grades_coursework(spark: SparkSession, root: str) -> DataFrame:
+    return grading.score_stored_grades(_ds(spark, root), "coursework")
+
+
+def score_grades_coursework_normalized(spark: SparkSession, root: str) -> DataFrame:
+    return grading.score_stored_grades(_ds(spark, root), "coursework", normalized=True)
+
+
+def coursework_means(spark: SparkSession, root: str) -> DataFrame:
+    return grading.coursework_means(_ds(spark, root))
+
+
+# Validation
+
+
+def check_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_values(_ds(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_ds(spark, root))
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_references(_ds(spark, root))
+
+
+def ingest_academic_tables(spark: SparkSession, root: str) -> DataFrame:
+    return quality.ingest_tables(spark, root, new_run_dir(spark, "ingest_academic_tables"))
+
+
+# Grade entry
+
+
+def enrollment_violations(spark: SparkSession, root: str) -> DataFrame:
+    return entry.enrollment_violations(_ds(spark, root))
+
+
+def attendance_violations(spark: SparkSession, root: str) -> DataFrame:
+    return entry.attendance_violations(_ds(spark, root))
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    return entry.assign_ids(_ds(spark, root))
+
+
+def _entered(spark: SparkSession, root: str, job: str, enter) -> DataFrame:
+    """Run a bulk entry job: write the outcomes once, then append accepted
+    rows to a working copy of grades and write the rejections from them."""
+    ds = _ds(spark, root)
+    work = new_run_dir(spark, job)
+    grades_path = f"{work}/grades"
+    ds.grades.write.parquet(grades_path)
+    enter(ds).write.parquet(f"{work}/outcomes")
+    outcomes = spark.read.parquet(f"{work}/outcomes")
+    entry.write_entry(outcomes, grades_path, f"{work}/rejected")
+    return outcomes
+
+
+def enter_exam_grades(spark: SparkSession, root: str) -> DataFrame:
+    return _entered(spark, root, "enter_exam_grades", entry.enter_exam_grades)
+
+
+def enter_coursework_grades(spark: SparkSession, root: str) -> DataFrame:
+    return _entered(spark, root, "enter_coursework_grades", entry.enter_coursework_grades)
+
+
+def submission_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    return entry.submission_outcome_summary(_ds(spark, root))
+
+
+# Corrections
+
+
+def apply_grade_corrections(spark: SparkSession, root: str) -> DataFrame:
+    work = new_run_dir(spark, "apply_grade_corrections")
+    paths = {k: f"{work}/{k}" for k in ("grades", "history", "audit", "rejected")}
+    return corrections.write_corrections(_ds(spark, root), paths)
+
+
+def grade_history_entries(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.grade_history_entries(_ds(spark, root))
+
+
+def audit_log_entries(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.audit_log_entries(_ds(spark, root))
+
+
+# Role-scoped datasets
+
+
+def own_grades(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    return access.own_grades(ds, busiest_login(ds))
+
+
+def teacher_grades(spark: SparkSession, root: str) -> DataFrame:
+    return access.teacher_grades(_ds(spark, root))
+
+
+def department_grades(spark: SparkSession, root: str) -> DataFrame:
+    return access.department_grades(_ds(spark, root))
+
+
+def visible_grades(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    return access.visible_grades(ds, head_login(ds))
+
+
+def entitlement_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return access.entitlement_matrix(_ds(spark, root))
+
+
+def teacher_course_report(spark: SparkSession, root: str) -> DataFrame:
+    return access.teacher_course_report(_ds(spark, root))
+
+
+# Lifecycle
+
+
+def partition_grades(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'partition_grades')}/grades"
+    lifecycle.write_partitioned(lifecycle.partition_grades(_ds(spark, root)), path)
+    return lifecycle.read_partitioned(spark, path)
+
+
+def split_hot_cold(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    tiers = lifecycle.split_hot_cold(ds)
+    path = f"{new_run_dir(spark, 'split_hot_cold')}/tiers"
+    lifecycle.write_tiers(tiers, ds.grades, path)
+    return spark.read.parquet(path).select("grade_id", "grade_date", "tier")
+
+
+def archive_old_grades(spark: SparkSession, root: str) -> DataFrame:
+    work = new_run_dir(spark, "archive_old_grades")
+    return lifecycle.archive_grades(_ds(spark, root), f"{work}/archive", f"{work}/live")
+
+
+def materialize_course_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'materialize_course_dashboard')}/dashboard"
+    return lifecycle.materialize_course_dashboard(_ds(spark, root), path)
+
+
+def cluster_grades_for_lookup(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'cluster_grades_for_lookup')}/grades"
+    return lifecycle.cluster_grades_for_lookup(_ds(spark, root), path)
+
+
+# Summaries
+
+
+def update_course_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Store the summary of stored grades, then apply the accepted coursework
+    entries as +1 images without rereading the grades."""
+    ds = _ds(spark, root)
+    work = new_run_dir(spark, "update_course_summary")
+    summary.initial_summary(ds.grades).write.parquet(f"{work}/summary/v0")
+    accepted = entry.as_grade_rows(entry.enter_coursework_grades(ds))
+    stored = spark.read.parquet(f"{work}/summary/v0")
+    summary.apply_changes(stored, inserted=accepted).write.parquet(f"{work}/summary/v1")
+    return spark.read.parquet(f"{work}/summary/v1")
+
+
+# Generation
+
+
+def generate_submissions(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    return generate.generate_submissions(spark, ds.students, ds.courses, seed=42)
+
+
+def generate_enrollments(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    return generate.generate_enrollments(ds.students, ds.courses, seed=42)
+
+
+def sample_ungraded_grades(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    return generate.sample_ungraded_grades(ds.enrollments, ds.grades, seed=42)
+
+
+def load_test_grade_entry(spark: SparkSession, root: str) -> DataFrame:
+    """A grade-entry load scenario sized by the given tables: as many courses,
+    students and submissions as they hold, six enrollments per student and a
+    sampled grade set, then exam-rule entry over them."""
+    ds = _ds(spark, root)
+    n_courses, n_students = ds.courses.count(), ds.students.count()
+    n_subs = ds.grade_submissions.count()
+    courses = generate.generate_courses(spark, max(n_courses, 1))
+    students = generate.generate_students(spark, max(n_students, 1))
+    enrollments = generate.generate_enrollments(students, courses, seed=7)
+    sampled = generate.sample_ungraded_grades(enrollments, spark.createDataFrame([], ds.grades.schema),
+                                              n=max(n_students, 1), seed=7)
+    grades = grading.score_grades(sampled, ds, "exam")
+    grades = assign_dense_ids(grades, ["student_id", "course_id"], "grade_id").select(
+        "grade_id", "student_id", "course_id", "midterm", "final", F.col("score").cast("double").alias("score"),
+        "status")
+    subs = generate.generate_submissions(spark, students, courses, n=max(n_subs, 1), seed=7)
+    scenario = Tables.of(spark, courses=courses, students=students, enrollments=enrollments, grades=grades,
+                         grade_submissions=subs)
+    return entry.enter_exam_grades(scenario)
+
+
+# Approximate counts
+
+
+def approx_course_enrollment_counts(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_course_enrollment_counts(_ds(spark, root))
+
+
+def approx_department_student_counts(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_department_student_counts(_ds(spark, root))
