@@ -1,10 +1,13 @@
 """Dense, order-preserving id assignment without a single-task window.
 
 A global ``row_number()`` runs in one task and ``monotonically_increasing_id``
-alone leaves gaps. Here rows are range-partitioned on the order column, sorted
-within each range, numbered locally, and shifted by the row counts of the
-earlier ranges. The offsets table has one row per range, so broadcasting it is
-bounded by the number of ranges, not by the data.
+alone leaves gaps. Here rows are cut into ordered buckets by the value of the
+leading order column (equal-width ranges between its minimum and maximum),
+numbered with ``row_number`` inside each bucket, and shifted by the row counts
+of the earlier buckets. Bucketing depends only on the values, so the counting
+pass and the numbering pass always agree, however often either is recomputed.
+The offsets table has one row per bucket, so broadcasting it is bounded by the
+bucket count, not by the data.
 """
 
 from __future__ import annotations
@@ -12,31 +15,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33
-
 
 def assign_dense_ids(df: DataFrame, order_by: list[str], id_col: str, start: Column | int = 0,
-                     ranges: int | None = None) -> DataFrame:
-    """Add ``id_col`` = ``start`` + 1, 2, ... following ``order_by`` ascending.
+                     buckets: int | None = None) -> DataFrame:
+    """Add ``id_col`` = ``start`` + 1, 2, ... following ``order_by`` ascending
+    (nulls first).
 
     ``order_by`` should identify a row, so reruns give the same numbering.
-    ``ranges`` is the number of ordered ranges (default: the session's shuffle
-    partitions).
+    ``buckets`` defaults to four per shuffle partition.
     """
     spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nb = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = start if isinstance(start, Column) else F.lit(start)
-    ordered = (df.repartitionByRange(n, *order_by)
-               .sortWithinPartitions(*order_by)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .withColumn("_range", F.shiftright("_mid", _LOCAL_BITS))
-               .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
-    sizes = ordered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (ordered.join(F.broadcast(offsets), "_range")
-            .withColumn(id_col, base + F.col("_offset") + F.col("_pos") + 1)
-            .drop("_mid", "_range", "_pos", "_offset"))
+    lead = F.col(order_by[0])
+    bounds = df.select(F.struct(F.min(lead).alias("lo"), F.max(lead).alias("hi"))).scalar()
+    span = (bounds["hi"] - bounds["lo"]).cast("double") + 1.0
+    pos = F.floor((lead - bounds["lo"]).cast("double") / span * nb)
+    bucket = F.when(lead.isNull(), F.lit(-1)).otherwise(F.least(pos, F.lit(nb - 1))).cast("int")
+    tagged = df.withColumn("_bucket", bucket)
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    numbered = tagged.withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), "_bucket")
+            .withColumn(id_col, base + F.col("_offset") + F.col("_pos"))
+            .drop("_bucket", "_pos", "_offset"))
 
 
 def max_id(df: DataFrame, id_col: str) -> Column:

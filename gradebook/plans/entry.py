@@ -64,19 +64,25 @@ def assign_ids(ds: Tables, submissions: DataFrame | None = None) -> DataFrame:
     return assign_dense_ids(seqs, ["seq"], "grade_id", max_id(ds.grades, "grade_id")).select("seq", "grade_id")
 
 
-def _numbered(judged: DataFrame, grades: DataFrame, atomic: bool) -> DataFrame:
+def _numbered(judged: DataFrame, grades: DataFrame, atomic: bool, start: Column | int | None = None) -> DataFrame:
     """Sets ``accepted`` and numbers accepted rows in ``seq`` order after the
-    largest stored grade id; in atomic mode one rejection accepts nothing."""
+    largest stored grade id (or after ``start``); in atomic mode one rejection
+    accepts nothing."""
     ok = F.col("error_code").isNull()
     if atomic:
         rejected = judged.where(~ok).select(F.count(F.lit(1)).alias("n")).scalar()
         ok = ok & (rejected == 0)
     judged = judged.withColumn("accepted", ok)
     accepted = assign_dense_ids(judged.where("accepted").select("seq"), ["seq"], "grade_id",
-                                max_id(grades, "grade_id"))
+                                max_id(grades, "grade_id") if start is None else start)
     return judged.join(accepted, "seq", "left")
 
 
+def number_outcomes(judged: DataFrame, start: Column | int, atomic: bool = False) -> DataFrame:
+    """Outcome rows for judged submissions, numbering accepted ones after ``start``."""
+    return _finish(_numbered(judged, None, atomic, start))
+
+
 def _finish(df: DataFrame) -> DataFrame:
     acc = F.col("accepted")
     return df.select(*SUBMISSION_COLS, "accepted", F.col("error_code").cast("int").alias("error_code"),
@@ -84,12 +90,18 @@ def _finish(df: DataFrame) -> DataFrame:
                      F.when(acc, F.col("score")).alias("score"), F.when(acc, F.col("status")).alias("status"))
 
 
-def judge_exam(ds: Tables, submissions: DataFrame | None = None, grades: DataFrame | None = None) -> DataFrame:
-    """Submissions with the exam-rule ``error_code`` (null when it passes), score and status."""
+def judge_exam(ds: Tables, submissions: DataFrame | None = None, grades: DataFrame | None = None,
+               enrolled: DataFrame | None = None, graded: DataFrame | None = None) -> DataFrame:
+    """Submissions with the exam-rule ``error_code`` (null when it passes), score and status.
+
+    ``enrolled`` and ``graded`` may pass precomputed distinct pair sets.
+    """
     subs = (ds.grade_submissions if submissions is None else submissions).select(*SUBMISSION_COLS)
     grades = ds.grades if grades is None else grades
-    j = (subs.join(_flag(enrolled_pairs(ds.enrollments), PAIR, "_enrolled"), PAIR, "left")
-         .join(_flag(graded_pairs(grades), PAIR, "_graded"), PAIR, "left"))
+    enrolled = enrolled_pairs(ds.enrollments) if enrolled is None else enrolled
+    graded = graded_pairs(grades) if graded is None else graded
+    j = (subs.join(_flag(enrolled, PAIR, "_enrolled"), PAIR, "left")
+         .join(_flag(graded, PAIR, "_graded"), PAIR, "left"))
     j = drop_feed_repeats(j, "seq", *PAIR)
     in_range = S.marks_in_range()
     candidate = in_range & F.col("_enrolled").isNotNull()
@@ -114,15 +126,30 @@ def enter_exam_grades(ds: Tables, atomic: bool = False, submissions: DataFrame |
     return _finish(_numbered(judge_exam(ds, submissions, grades), grades, atomic))
 
 
-def judge_coursework(ds: Tables, submissions: DataFrame | None = None, limit: float = 0.30) -> DataFrame:
-    """Submissions with the coursework-rule ``error_code``, score and status."""
-    subs = (ds.grade_submissions if submissions is None else submissions).select(*SUBMISSION_COLS)
+def coursework_lookups(ds: Tables, limit: float = 0.30) -> dict[str, DataFrame]:
+    """The static key sets coursework entry joins to: ``over`` (pairs over the
+    absence limit), ``students`` (known ids with homework and quiz means) and
+    ``courses`` (known ids)."""
     over = over_absence_limit(ds.attendance, limit).select(*PAIR).distinct().withColumn("_over", F.lit(True))
-    j = drop_feed_repeats(subs.join(over, PAIR, "left"), "seq", *PAIR)
-    known_students = ds.students.select("student_id").distinct().withColumn("_student", F.lit(True))
-    known_courses = ds.courses.select("course_id").distinct().withColumn("_course", F.lit(True))
-    j = j.join(known_students, "student_id", "left").join(known_courses, "course_id", "left")
-    j = with_coursework_means(j, ds)
+    students = with_coursework_means(
+        ds.students.select("student_id").distinct().withColumn("_student", F.lit(True)), ds)
+    courses = ds.courses.select("course_id").distinct().withColumn("_course", F.lit(True))
+    return {"over": over, "students": students, "courses": courses}
+
+
+def judge_coursework(ds: Tables, submissions: DataFrame | None = None, limit: float = 0.30,
+                     lookups: dict[str, DataFrame] | None = None, dedup: bool = True) -> DataFrame:
+    """Submissions with the coursework-rule ``error_code``, score and status.
+
+    With ``dedup=False`` the submissions must already hold one row per ``seq``
+    (as in a de-duplicated stream).
+    """
+    subs = (ds.grade_submissions if submissions is None else submissions).select(*SUBMISSION_COLS)
+    lk = coursework_lookups(ds, limit) if lookups is None else lookups
+    j = subs.join(lk["over"], PAIR, "left")
+    if dedup:
+        j = drop_feed_repeats(j, "seq", *PAIR)
+    j = j.join(lk["students"], "student_id", "left").join(lk["courses"], "course_id", "left")
     unknown = ((F.col("student_id").isNotNull() & F.col("_student").isNull())
                | (F.col("course_id").isNotNull() & F.col("_course").isNull()))
     code = (F.when(~S.marks_in_range(), F.lit(OUT_OF_RANGE))
@@ -134,10 +161,11 @@ def judge_coursework(ds: Tables, submissions: DataFrame | None = None, limit: fl
 
 
 def enter_coursework_grades(ds: Tables, atomic: bool = False, submissions: DataFrame | None = None,
-                            grades: DataFrame | None = None, limit: float = 0.30) -> DataFrame:
+                            grades: DataFrame | None = None, limit: float = 0.30,
+                            lookups: dict[str, DataFrame] | None = None) -> DataFrame:
     """Coursework-rule bulk entry: one outcome row per distinct ``seq``."""
     grades = ds.grades if grades is None else grades
-    return _finish(_numbered(judge_coursework(ds, submissions, limit), grades, atomic))
+    return _finish(_numbered(judge_coursework(ds, submissions, limit, lookups), grades, atomic))
 
 
 def submission_outcome_summary(ds: Tables) -> DataFrame:

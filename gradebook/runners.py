@@ -395,3 +395,39 @@ def approx_course_enrollment_counts(spark: SparkSession, root: str) -> DataFrame
 
 def approx_department_student_counts(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_department_student_counts(_ds(spark, root))
+
+
+# Streaming
+
+
+def _feed_glob(root: str, table: str) -> str:
+    """A glob naming the feed's file, so a single-file feed can be streamed."""
+    return f"{root}/{table}.parque[t]"
+
+
+def stream_grade_entry(spark: SparkSession, root: str) -> DataFrame:
+    from gradebook.streaming.grade_entry import run_grade_entry_stream
+    work = new_run_dir(spark, "stream_grade_entry")
+    return run_grade_entry_stream(_ds(spark, root), _feed_glob(root, "grade_submissions"), f"{work}/out",
+                                  f"{work}/checkpoint", policy="exam")
+
+
+def stream_coursework_grade_entry(spark: SparkSession, root: str) -> DataFrame:
+    from gradebook.streaming.grade_entry import run_grade_entry_stream
+    work = new_run_dir(spark, "stream_coursework_grade_entry")
+    return run_grade_entry_stream(_ds(spark, root), _feed_glob(root, "grade_submissions"), f"{work}/out",
+                                  f"{work}/checkpoint", policy="coursework")
+
+
+def stream_grade_corrections(spark: SparkSession, root: str) -> DataFrame:
+    from gradebook.streaming.corrections import run_correction_stream
+    work = new_run_dir(spark, "stream_grade_corrections")
+    return run_correction_stream(_ds(spark, root), _feed_glob(root, "grade_changes"), f"{work}/out",
+                                 f"{work}/checkpoint")
+
+
+def stream_course_summary(spark: SparkSession, root: str) -> DataFrame:
+    from gradebook.streaming.summary import run_course_summary_stream
+    work = new_run_dir(spark, "stream_course_summary")
+    return run_course_summary_stream(_ds(spark, root), _feed_glob(root, "grade_submissions"), f"{work}/out",
+                                     f"{work}/checkpoint")
