@@ -211,27 +211,31 @@ def course_analysis(ds: Tables) -> DataFrame:
     enrollment-grade join and the pass rate per enrolled student.
 
     The join repeats a grade once per matching enrollment; it is evaluated on
-    per-pair counts instead of raw rows.
+    per-pair counts instead of raw rows. Course names join the pairs with an
+    inner join (which adaptive execution may split for the hot course), and
+    every course name is added once with empty totals so courses without
+    enrollments still appear.
     """
     t = S.score_tenths()
     per_pair_grades = ds.grades.groupBy(*PAIR).agg(
         F.sum(t).alias("g_tenths"), F.count(t).alias("g_scored"),
         F.count_if(t >= S.PASS_MARK * 10).alias("g_passed"))
-    per_pair = (pair_counts(ds.enrollments, "e_rows")
-                .join(per_pair_grades, PAIR, "left")
-                .join(ds.courses.select("course_id", "course_name"), "course_id"))
-    per_student = per_pair.groupBy("course_name", "student_id").agg(
-        F.sum(F.col("g_tenths") * F.col("e_rows")).alias("tenths"),
-        F.sum(F.col("g_scored") * F.col("e_rows")).alias("scored"),
-        F.sum(F.col("g_passed") * F.col("e_rows")).alias("passed"))
+    per_pair = pair_counts(ds.enrollments, "e_rows").join(per_pair_grades, PAIR, "left")
+    contributions = (per_pair.join(ds.courses.select("course_id", "course_name"), "course_id")
+                     .select("course_name", "student_id",
+                             (F.col("g_tenths") * F.col("e_rows")).alias("tenths"),
+                             (F.col("g_scored") * F.col("e_rows")).alias("scored"),
+                             (F.col("g_passed") * F.col("e_rows")).alias("passed")))
+    every_name = ds.courses.select("course_name", F.lit(None).cast("long").alias("student_id"),
+                                   F.lit(None).cast("long").alias("tenths"), F.lit(None).cast("long").alias("scored"),
+                                   F.lit(None).cast("long").alias("passed"))
+    per_student = contributions.unionByName(every_name).groupBy("course_name", "student_id").agg(
+        F.sum("tenths").alias("tenths"), F.sum("scored").alias("scored"), F.sum("passed").alias("passed"))
     per_name = per_student.groupBy("course_name").agg(
         F.count("student_id").alias("enrolled_count"), F.sum("tenths").alias("tenths"),
-        F.sum("scored").alias("scored"), F.sum("passed").alias("passed"))
-    names = ds.courses.select("course_name").distinct()
-    out = names.join(per_name, "course_name", "left")
-    return out.select(
-        "course_name",
-        F.coalesce(F.col("enrolled_count"), F.lit(0)).cast("long").alias("enrolled_count"),
+        F.sum("scored").alias("scored"), F.coalesce(F.sum("passed"), F.lit(0)).alias("passed"))
+    return per_name.select(
+        "course_name", F.col("enrolled_count").cast("long").alias("enrolled_count"),
         ratio_half_up(F.col("tenths"), F.col("scored") * 10, 2, 5).alias("average"),
         ratio_half_up(F.col("passed") * 100, F.col("enrolled_count"), 2, 5).alias("pass_rate"))
 
