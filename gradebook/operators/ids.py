@@ -29,8 +29,9 @@ def assign_dense_ids(df: DataFrame, order_by: list[str], id_col: str, start: Col
     base = start if isinstance(start, Column) else F.lit(start)
     lead = F.col(order_by[0])
     bounds = df.select(F.struct(F.min(lead).alias("lo"), F.max(lead).alias("hi"))).scalar()
-    span = (bounds["hi"] - bounds["lo"]).cast("double") + 1.0
-    pos = F.floor((lead - bounds["lo"]).cast("double") / span * nb)
+    lo = bounds["lo"].cast("double")
+    span = bounds["hi"].cast("double") - lo + 1.0
+    pos = F.floor((lead.cast("double") - lo) / span * nb)
     bucket = F.when(lead.isNull(), F.lit(-1)).otherwise(F.least(pos, F.lit(nb - 1))).cast("int")
     tagged = df.withColumn("_bucket", bucket)
     order = [F.col(c).asc_nulls_first() for c in order_by]

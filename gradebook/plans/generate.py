@@ -98,15 +98,27 @@ def generate_enrollments(students: DataFrame, courses: DataFrame, k: int = 6, as
                     "course_id", F.date_sub(F.lit(as_of).cast("date"), days.cast("int")).alias("enrolled_on"))
 
 
+# Samples up to this size are taken with a per-partition top-k and one merge;
+# larger ones are ranked by a distributed dense numbering instead.
+TOP_K_LIMIT = 10_000
+
+
 def sample_ungraded_grades(enrollments: DataFrame, grades: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
     """``min(n, candidates)`` random enrolled but ungraded pairs with marks 0-100.
 
-    Taking the ``n`` smallest seeded hash keys gives every subset of that size
-    the same chance; the top-``n`` runs per partition before one merge.
+    Candidates are ranked by a seeded hash key and the ``n`` smallest kept,
+    which gives every subset of that size the same chance. Small samples use a
+    top-``n`` per partition; large ones number the candidates densely in key
+    order (the hash keys spread evenly over the buckets) and keep ranks up to
+    ``n``, so no task ever holds the whole sample.
     """
     cand = enrolled_pairs(enrollments).join(graded_pairs(grades), PAIR, "left_anti")
-    key = F.xxhash64(F.lit(seed), F.lit("pick"), F.col("student_id"), F.col("course_id"))
-    picked = cand.orderBy(key, "student_id", "course_id").limit(n)
+    cand = cand.withColumn("_key", F.xxhash64(F.lit(seed), F.lit("pick"), F.col("student_id"), F.col("course_id")))
+    order = ["_key", "student_id", "course_id"]
+    if n <= TOP_K_LIMIT:
+        picked = cand.orderBy(*order).limit(n)
+    else:
+        picked = assign_dense_ids(cand, order, "_rank").where(F.col("_rank") <= n)
     ids = [F.col("student_id"), F.col("course_id")]
     return picked.select("student_id", "course_id", draw(seed, "midterm", 101, *ids).cast("int").alias("midterm"),
                          draw(seed, "final", 101, *ids).cast("int").alias("final"))
