@@ -19,7 +19,12 @@ BROADCAST_BATCH_ROWS = 2_000_000
 
 
 def read_feed_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a feed's Parquet files from ``path`` (a folder or glob) in file order."""
+    """Stream a feed's Parquet files from ``path`` (a folder or glob).
+
+    The file source takes new files oldest first by modification time, so a
+    feed must land its files in sequence order; rows keep their order within
+    a file.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
