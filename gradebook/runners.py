@@ -367,20 +367,28 @@ def sample_ungraded_grades(spark: SparkSession, root: str) -> DataFrame:
 def load_test_grade_entry(spark: SparkSession, root: str) -> DataFrame:
     """A grade-entry load scenario sized by the given tables: as many courses,
     students and submissions as they hold, six enrollments per student and a
-    sampled grade set, then exam-rule entry over them."""
+    sampled, exam-scored grade set. Each generated table is written once to
+    the run folder, then exam-rule entry runs over the stored tables."""
     ds = _ds(spark, root)
+    work = new_run_dir(spark, "load_test_grade_entry")
     n_courses, n_students = ds.courses.count(), ds.students.count()
     n_subs = ds.grade_submissions.count()
-    courses = generate.generate_courses(spark, max(n_courses, 1))
-    students = generate.generate_students(spark, max(n_students, 1))
-    enrollments = generate.generate_enrollments(students, courses, seed=7)
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    courses = stored("courses", generate.generate_courses(spark, max(n_courses, 1)))
+    students = stored("students", generate.generate_students(spark, max(n_students, 1)))
+    enrollments = stored("enrollments", generate.generate_enrollments(students, courses, seed=7))
     sampled = generate.sample_ungraded_grades(enrollments, spark.createDataFrame([], ds.grades.schema),
                                               n=max(n_students, 1), seed=7)
-    grades = grading.score_grades(sampled, ds, "exam")
-    grades = assign_dense_ids(grades, ["student_id", "course_id"], "grade_id").select(
+    scored = grading.score_grades(sampled, ds, "exam")
+    grades = stored("grades", assign_dense_ids(scored, ["student_id", "course_id"], "grade_id").select(
         "grade_id", "student_id", "course_id", "midterm", "final", F.col("score").cast("double").alias("score"),
-        "status")
-    subs = generate.generate_submissions(spark, students, courses, n=max(n_subs, 1), seed=7)
+        "status"))
+    subs = stored("grade_submissions",
+                  generate.generate_submissions(spark, students, courses, n=max(n_subs, 1), seed=7))
     scenario = Tables.of(spark, courses=courses, students=students, enrollments=enrollments, grades=grades,
                          grade_submissions=subs)
     return entry.enter_exam_grades(scenario)
