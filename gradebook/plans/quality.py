@@ -10,6 +10,7 @@ filtering, so only failing rows are shuffled.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,24 +160,32 @@ def quarantine_rows(flagged: DataFrame, table: str) -> DataFrame:
         F.to_json(F.struct(*cols)).alias("row"))
 
 
-def ingest_tables(spark: SparkSession, source: str, target: str, tables=TABLE_NAMES) -> DataFrame:
+def _ingest_one(raw: Tables, table: str, target: str) -> DataFrame:
+    flagged = flag_rows(raw, table).checkpoint()
+    clean = flagged.where(~(F.col("_range") | F.col("_length") | F.col("_duplicate_key") | F.col("_orphan")))
+    clean.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(
+        os.path.join(target, "curated", table))
+    (quarantine_rows(flagged, table).drop("table_name").write.mode("overwrite")
+     .parquet(os.path.join(target, "quarantine", f"table_name={table}")))
+    return rule_summary(flagged, table)
+
+
+def ingest_tables(spark: SparkSession, source: str, target: str, tables=TABLE_NAMES,
+                  parallel_tables: int = 4) -> DataFrame:
     """Read raw tables under ``source`` with their declared schemas (a type
     mismatch raises), write rows failing no rule to ``target/curated/<table>``
-    and failing rows to ``target/quarantine``; returns the rule summary
-    written to ``target/summary``.
+    and failing rows to ``target/quarantine/table_name=<table>``; returns the
+    rule summary written to ``target/summary``.
 
     Each flagged table is checkpointed once, so the curated copy, the
-    quarantine and the summary all come from one evaluation.
+    quarantine and the summary all come from one evaluation. Up to
+    ``parallel_tables`` tables are submitted at once: the small dimension
+    tables would otherwise each leave most of the cluster idle while the
+    scheduler works through them one by one. Every table writes only its own
+    folders, so concurrent jobs never share a commit directory.
     """
     raw = Tables(spark, frames={t: read_table(spark, source, t, strict=True) for t in tables})
-    summaries = []
-    for t in tables:
-        flagged = flag_rows(raw, t).checkpoint()
-        clean = flagged.where(~(F.col("_range") | F.col("_length") | F.col("_duplicate_key") | F.col("_orphan")))
-        clean.select(*SCHEMAS[t].fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(target, "curated", t))
-        (quarantine_rows(flagged, t).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("table_name").parquet(os.path.join(target, "quarantine")))
-        summaries.append(rule_summary(flagged, t))
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        summaries = list(pool.map(lambda t: _ingest_one(raw, t, target), tables))
     _union(summaries).coalesce(1).write.mode("overwrite").parquet(os.path.join(target, "summary"))
     return spark.read.parquet(os.path.join(target, "summary"))
