@@ -130,8 +130,7 @@ def refresh_report(report: DataFrame, path: str, refresh_id: str | None = None)
     refresh time, and readers of an older snapshot are never disturbed.
     """
     rid = refresh_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:6]
-    report.withColumn("refresh_id", F.lit(rid)).coalesce(1).write.mode("append") \
-        .partitionBy("refresh_id").parquet(path)
+    report.withColumn("refresh_id", F.lit(rid)).write.mode("append").partitionBy("refresh_id").parquet(path)
     return rid
 
 

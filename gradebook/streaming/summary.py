@@ -46,7 +46,7 @@ def run_course_summary_stream(ds: Tables, source: str, out: str, checkpoint: str
 
     def store(totals: DataFrame, batch_id: int) -> None:
         combined = summary.apply_changes(start.unionByName(totals.select(*summary.SUMMARY_COLS)))
-        write_batch(combined.coalesce(1), table, batch_id)
+        write_batch(combined, table, batch_id)
 
     stream = read_feed_stream(spark, source, "grade_submissions", files_per_batch)
     query = (streamed_totals(ds, stream, lookups).writeStream.outputMode("complete").foreachBatch(store)
