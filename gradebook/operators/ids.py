@@ -28,10 +28,12 @@ def assign_dense_ids(df: DataFrame, order_by: list[str], id_col: str, start: Col
     nb = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = start if isinstance(start, Column) else F.lit(start)
     lead = F.col(order_by[0])
-    bounds = df.select(F.struct(F.min(lead).alias("lo"), F.max(lead).alias("hi"))).scalar()
-    lo = bounds["lo"].cast("double")
-    span = bounds["hi"].cast("double") - lo + 1.0
-    pos = F.floor((lead.cast("double") - lo) / span * nb)
+    # One small job for the value range; the bounds then enter the plan as
+    # literals instead of a subquery evaluated once per reference.
+    bounds = df.select(F.min(lead).cast("double").alias("lo"), F.max(lead).cast("double").alias("hi")).first()
+    lo = bounds["lo"] if bounds["lo"] is not None else 0.0
+    span = (bounds["hi"] if bounds["hi"] is not None else 0.0) - lo + 1.0
+    pos = F.floor((lead.cast("double") - F.lit(lo)) / F.lit(span) * nb)
     bucket = F.when(lead.isNull(), F.lit(-1)).otherwise(F.least(pos, F.lit(nb - 1))).cast("int")
     tagged = df.withColumn("_bucket", bucket)
     order = [F.col(c).asc_nulls_first() for c in order_by]

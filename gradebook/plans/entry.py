@@ -11,7 +11,8 @@ enrollment or duplicate check.
 All checks are joins to distinct key sets, so repeated lookup rows never
 multiply submissions. The pair joins and the per-pair window share one
 hash partitioning of the submissions; feed copies are dropped on the same
-partitioning, so the submissions are shuffled once.
+partitioning, so the submissions are shuffled once. Judged rows are
+checkpointed once before numbering.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from gradebook.operators.ids import assign_dense_ids, max_id
 from gradebook.operators.keys import PAIR, drop_feed_repeats, enrolled_pairs, graded_pairs
 from gradebook.plans.grading import with_coursework_means
 from gradebook.plans.reports import over_absence_limit
+from gradebook.session import materialize
 from gradebook.sources.tables import Tables
 
 OUT_OF_RANGE = 50001
@@ -67,15 +69,22 @@ def assign_ids(ds: Tables, submissions: DataFrame | None = None) -> DataFrame:
 def _numbered(judged: DataFrame, grades: DataFrame, atomic: bool, start: Column | int | None = None) -> DataFrame:
     """Sets ``accepted`` and numbers accepted rows in ``seq`` order after the
     largest stored grade id (or after ``start``); in atomic mode one rejection
-    accepts nothing."""
+    accepts nothing.
+
+    The judged rows are checkpointed first: numbering reads them several times
+    (value bounds, bucket numbering, rejected rows), and each read would
+    otherwise repeat the lookups, the pair shuffle and the window.
+    """
+    judged = materialize(judged)
     ok = F.col("error_code").isNull()
     if atomic:
         rejected = judged.where(~ok).select(F.count(F.lit(1)).alias("n")).scalar()
         ok = ok & (rejected == 0)
     judged = judged.withColumn("accepted", ok)
-    accepted = assign_dense_ids(judged.where("accepted").select("seq"), ["seq"], "grade_id",
+    accepted = assign_dense_ids(judged.where("accepted"), ["seq"], "grade_id",
                                 max_id(grades, "grade_id") if start is None else start)
-    return judged.join(accepted, "seq", "left")
+    rejected = judged.where(~F.col("accepted")).withColumn("grade_id", F.lit(None).cast("long"))
+    return accepted.unionByName(rejected)
 
 
 def number_outcomes(judged: DataFrame, start: Column | int, atomic: bool = False) -> DataFrame:
@@ -102,16 +111,24 @@ def judge_exam(ds: Tables, submissions: DataFrame | None = None, grades: DataFra
     graded = graded_pairs(grades) if graded is None else graded
     j = (subs.join(_flag(enrolled, PAIR, "_enrolled"), PAIR, "left")
          .join(_flag(graded, PAIR, "_graded"), PAIR, "left"))
-    j = drop_feed_repeats(j, "seq", *PAIR)
     in_range = S.marks_in_range()
     candidate = in_range & F.col("_enrolled").isNotNull()
-    first = F.min(F.when(candidate, F.col("seq"))).over(Window.partitionBy(*PAIR))
+    # The running minimum over rows up to this seq equals the pair's first
+    # candidate for every candidate row (the only rows this check decides);
+    # a running frame streams through a large pair instead of buffering it,
+    # and its (pair, seq) order is the order the copy removal below needs.
+    upto = Window.partitionBy(*PAIR).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.min(F.when(candidate, F.col("seq"))).over(upto)
     code = (F.when(~in_range, F.lit(OUT_OF_RANGE))
             .when(F.col("_enrolled").isNull(), F.lit(NOT_ENROLLED))
             .when(F.col("_graded").isNotNull() | (F.col("seq") != first), F.lit(ALREADY_GRADED)))
     t = S.score_tenths()
-    return j.select(*SUBMISSION_COLS, code.alias("error_code"), S.tenths_to_score(t).alias("score"),
-                    S.exam_status(t).alias("status"))
+    judged = j.select(*SUBMISSION_COLS, code.alias("error_code"), S.tenths_to_score(t).alias("score"),
+                      S.exam_status(t).alias("status"))
+    # A feed copy repeats every column, so it sees the same per-pair minimum and
+    # gets the same outcome; dropping copies after the window reuses its pair
+    # partitioning instead of shuffling by (pair, seq) first.
+    return drop_feed_repeats(judged, "seq", *PAIR)
 
 
 def enter_exam_grades(ds: Tables, atomic: bool = False, submissions: DataFrame | None = None,
