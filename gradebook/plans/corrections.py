@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gradebook.functions import scoring as S
 from gradebook.functions.text import marks_text
 from gradebook.operators.keys import drop_feed_repeats
+from gradebook.session import materialize
 from gradebook.sources.tables import Tables
 
 GRADE_COLS = ["grade_id", "student_id", "course_id", "midterm", "final", "score", "status"]
@@ -90,7 +91,7 @@ def write_corrections(ds: Tables, target: dict[str, str]) -> DataFrame:
 
     Winners are checkpointed once so the three outputs agree.
     """
-    winners = winning_changes(ds.grade_changes, ds.grades).checkpoint()
+    winners = materialize(winning_changes(ds.grade_changes, ds.grades))
     corrected_grades(ds.grades, winners).write.mode("overwrite").parquet(target["grades"])
     history_entries(ds.grades, winners).write.mode("append").parquet(target["history"])
     audit_entries(ds.grades, winners).write.mode("append").parquet(target["audit"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gradebook.operators.keys import drop_feed_repeats
 from gradebook.schema import (FEEDS, PRIMARY_KEYS, REFERENCES, SCHEMAS, TABLE_NAMES, TEXT_LENGTHS, UNIQUE_KEYS,
                               marks_of, texts_of)
+from gradebook.session import materialize
 from gradebook.sources.tables import Tables, read_table
 
 VALUE_TABLES = ("departments", "students", "courses", "grades", "assignment_scores", "quiz_scores",
@@ -161,7 +162,7 @@ def quarantine_rows(flagged: DataFrame, table: str) -> DataFrame:
 
 
 def _ingest_one(raw: Tables, table: str, target: str) -> DataFrame:
-    flagged = flag_rows(raw, table).checkpoint()
+    flagged = materialize(flag_rows(raw, table))
     clean = flagged.where(~(F.col("_range") | F.col("_length") | F.col("_duplicate_key") | F.col("_orphan")))
     clean.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(
         os.path.join(target, "curated", table))
