@@ -62,9 +62,18 @@ def department_grades(ds: Tables, department_id=None) -> DataFrame:
     graded = (studs.join(ds.grades.select("grade_id", "student_id", "course_id", "score", "status"),
                          "student_id", "left")
               .join(ds.courses.select("course_id", "course_name"), "course_id", "left"))
-    return (deps.join(graded, "department_id", "left")
-            .select("department_id", "department_name", "student_id", *NAMES, "grade_id", "course_name",
-                    "score", "status"))
+    cols = ["department_id", "department_name", "student_id", *NAMES, "grade_id", "course_name", "score", "status"]
+    # Same rows as departments left-joined to the graded students, but the
+    # large side is never the non-preserved side of an outer join: an inner
+    # join (which may broadcast the departments, or split a hot department's
+    # rows) plus one empty row per department that no student names.
+    matched = graded.join(deps, "department_id").select(*cols)
+    named = studs.where(F.col("department_id").isNotNull()).select("department_id").distinct()
+    empty = deps.join(named, "department_id", "left_anti").select(
+        "department_id", "department_name", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("student_id", "bigint"), ("first_name", "string"), ("last_name", "string"), ("grade_id", "bigint"),
+            ("course_name", "string"), ("score", "double"), ("status", "string"))])
+    return matched.unionByName(empty)
 
 
 def _has_role(role: str) -> Column:
