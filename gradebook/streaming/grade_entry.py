@@ -38,6 +38,10 @@ class GradeEntryStream:
         self.spark = ds.spark
         self.paths = {k: os.path.join(out, k) for k in ("outcomes", "grades", "rejected", "lookups")}
         self.start_max = ds.grades.select(F.coalesce(F.max("grade_id"), F.lit(0))).first()[0]
+        # Highest grade id issued once batch ``n`` is written, so the next batch
+        # need not rescan everything appended so far. A retried batch reads the
+        # value of the batch before it and numbers exactly as its first attempt.
+        self._issued: dict[int, int] = {}
         self._lookups = self._write_lookups()
 
     def _write_lookups(self) -> dict[str, DataFrame]:
@@ -62,6 +66,8 @@ class GradeEntryStream:
         try:
             stats = subs.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
             if stats["n"] == 0:
+                if batch_id - 1 in self._issued:
+                    self._issued[batch_id] = self._issued[batch_id - 1]
                 return
             seen = read_before(spark, self.paths["outcomes"], batch_id)
             if seen is not None:
@@ -70,18 +76,28 @@ class GradeEntryStream:
             else:
                 subs_new = subs
             appended = read_before(spark, self.paths["grades"], batch_id)
-            start = self.start_max
-            if appended is not None:
-                issued = appended.select(F.max("grade_id")).first()[0]
-                start = max(start, issued or 0)
+            start = self._issued_before(appended, batch_id)
             outcomes = self._judge(subs_new, appended, stats["n"], start)
             write_batch(outcomes, self.paths["outcomes"], batch_id)
             written = spark.read.parquet(self.paths["outcomes"]).where(F.col("batch_id") == batch_id).drop("batch_id")
             write_batch(entry.as_grade_rows(written), self.paths["grades"], batch_id)
             write_batch(entry.rejected_rows(written), self.paths["rejected"], batch_id)
+            issued = written.select(F.max("grade_id")).first()[0]
+            self._issued[batch_id] = max(start, issued or 0)
         finally:
             subs.unpersist()
 
+    def _issued_before(self, appended: DataFrame | None, batch_id: int) -> int:
+        """The highest grade id issued by batches before ``batch_id`` (or stored
+        at the start); scans the appended grades only after a restart."""
+        if batch_id - 1 in self._issued:
+            return self._issued[batch_id - 1]
+        start = self.start_max
+        if appended is not None:
+            issued = appended.select(F.max("grade_id")).first()[0]
+            start = max(start, issued or 0)
+        return start
+
     def _judge(self, subs: DataFrame, appended: DataFrame | None, rows: int, start: int) -> DataFrame:
         if self.policy == "coursework":
             judged = entry.judge_coursework(self.ds, subs, lookups=self._lookups, dedup=False)
