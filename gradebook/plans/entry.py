@@ -9,15 +9,15 @@ the absence limit (50000) and unknown student or course ids (547), with no
 enrollment or duplicate check.
 
 All checks are joins to distinct key sets, so repeated lookup rows never
-multiply submissions. The pair joins and the per-pair window share one
-hash partitioning of the submissions; feed copies are dropped on the same
-partitioning, so the submissions are shuffled once. Judged rows are
-checkpointed once before numbering.
+multiply submissions. Feed copies are dropped by ``seq``; the first candidate
+of each pair comes from a map-side combined aggregation joined back on
+``seq``, so a pair submitted very often is never sent whole to one task.
+Judged rows are checkpointed once before numbering.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradebook.functions import scoring as S
@@ -112,23 +112,22 @@ def judge_exam(ds: Tables, submissions: DataFrame | None = None, grades: DataFra
     j = (subs.join(_flag(enrolled, PAIR, "_enrolled"), PAIR, "left")
          .join(_flag(graded, PAIR, "_graded"), PAIR, "left"))
     in_range = S.marks_in_range()
-    candidate = in_range & F.col("_enrolled").isNotNull()
-    # The running minimum over rows up to this seq equals the pair's first
-    # candidate for every candidate row (the only rows this check decides);
-    # a running frame streams through a large pair instead of buffering it,
-    # and its (pair, seq) order is the order the copy removal below needs.
-    upto = Window.partitionBy(*PAIR).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first = F.min(F.when(candidate, F.col("seq"))).over(upto)
+    # The pair's first candidate (in range, enrolled, not yet graded) is the
+    # only one accepted. It is found with an aggregation, which combines a
+    # heavily submitted pair map-side, and joined back on seq, which spreads
+    # evenly, so no task ever holds all submissions of one pair. Feed copies
+    # share their seq, so they do not change the minimum and are dropped only
+    # from the rows joined back.
+    candidate = in_range & F.col("_enrolled").isNotNull() & F.col("_graded").isNull()
+    firsts = (j.where(candidate).groupBy(*PAIR).agg(F.min("seq").alias("seq"))
+              .select("seq", F.lit(True).alias("_first")))
+    j = drop_feed_repeats(j, "seq").join(firsts, "seq", "left")
     code = (F.when(~in_range, F.lit(OUT_OF_RANGE))
             .when(F.col("_enrolled").isNull(), F.lit(NOT_ENROLLED))
-            .when(F.col("_graded").isNotNull() | (F.col("seq") != first), F.lit(ALREADY_GRADED)))
+            .when(F.col("_first").isNull(), F.lit(ALREADY_GRADED)))
     t = S.score_tenths()
-    judged = j.select(*SUBMISSION_COLS, code.alias("error_code"), S.tenths_to_score(t).alias("score"),
-                      S.exam_status(t).alias("status"))
-    # A feed copy repeats every column, so it sees the same per-pair minimum and
-    # gets the same outcome; dropping copies after the window reuses its pair
-    # partitioning instead of shuffling by (pair, seq) first.
-    return drop_feed_repeats(judged, "seq", *PAIR)
+    return j.select(*SUBMISSION_COLS, code.alias("error_code"), S.tenths_to_score(t).alias("score"),
+                    S.exam_status(t).alias("status"))
 
 
 def enter_exam_grades(ds: Tables, atomic: bool = False, submissions: DataFrame | None = None,
