@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from gradebook.schema import SCHEMAS
 
 # Micro-batches up to this many rows are broadcast into lookups of the
-# stored tables; larger batches are joined with a shuffle.
-BROADCAST_BATCH_ROWS = 2_000_000
+# stored tables; larger batches are joined with a shuffle. At two 8-byte ids
+# per key, the broadcast keys stay under about 8 MB before hashing.
+BROADCAST_BATCH_ROWS = 500_000
 
 
 def read_feed_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
