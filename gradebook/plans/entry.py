@@ -73,7 +73,7 @@ def _numbered(judged: DataFrame, grades: DataFrame, atomic: bool, start: Column
 
     The judged rows are checkpointed first: numbering reads them several times
     (value bounds, bucket numbering, rejected rows), and each read would
-    otherwise repeat the lookups, the pair shuffle and the window.
+    otherwise repeat the lookups, the de-duplication and the per-pair aggregation.
     """
     judged = materialize(judged)
     ok = F.col("error_code").isNull()
