@@ -44,3 +44,12 @@ def test_scan_reads_only_needed_columns(spark):
     plan = plan_of(df)
     assert "ReadSchema: struct<department_id:bigint>" in plan
     assert "first_name" not in plan
+
+
+def test_exam_judging_never_groups_whole_pairs(spark):
+    from gradebook.plans import entry
+    df = entry.judge_exam(Tables.at(spark, sf_dir("sf0.01")))
+    df.write.format("noop").mode("overwrite").save()
+    plan = plan_of(df)
+    assert "Window" not in plan
+    assert plan.count("Exchange hashpartitioning(seq") == 1
