@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradebook.llm import fingerprints, near_dedup, quality_classifier, quality_rules, statistics
+from gradebook.llm import (
+    fingerprints,
+    near_dedup,
+    prediction,
+    quality_classifier,
+    quality_rules,
+    sentencepieces,
+    statistics,
+)
 from gradebook.llm.texts import stage, table
 
 
@@ -34,3 +44,21 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document, and how alike it finds an edited copy and the next document."""
     return fingerprints.compare_edits(table(spark, root, "documents"))
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of the SentencePiece ids of every document and of the text they decode to."""
+    return sentencepieces.round_trips(table(spark, root, "documents"), piece_model())
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a language model of nine tenths of the corpus."""
+    docs = table(spark, root, "documents")
+    out = quality_classifier.held_out(F.col("doc_id"), folds=10, fold=0)
+    scored = prediction.score_documents(docs, ~out)
+    return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
