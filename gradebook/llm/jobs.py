@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook.llm import (
     fingerprints,
+    html_extraction,
+    licences,
+    mixing,
     near_dedup,
     prediction,
     quality_classifier,
     quality_rules,
     sentencepieces,
     statistics,
+    token_counts,
 )
 from gradebook.llm.texts import stage, table
 
@@ -62,3 +66,36 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
     out = quality_classifier.held_out(F.col("doc_id"), folds=10, fold=0)
     scored = prediction.score_documents(docs, ~out)
     return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    return html_extraction.extract(table(spark, root, "pages"))
+
+
+def count_section_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document, by line."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_counts.section_tokens(table(spark, root, "documents"), ranks)
+
+
+def tree_levels() -> list[Column]:
+    """Domain, language and source. The domain says whether a source is one of the large crawls (numbers below ten)."""
+    crawl = F.regexp_extract("source", r"(\d+)$", 1).try_cast("int") < 10
+    return [F.when(crawl, "crawl").otherwise("curated"), F.col("lang"), F.col("source")]
+
+
+MIX_WEIGHTS = {("crawl",): 0.5, ("curated",): 0.5,
+               **{(d, lang): w for d in ("crawl", "curated") for lang, w in (("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15))}}
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to train on, and in which epoch, to meet the target weights with half of all words."""
+    docs = table(spark, root, "documents")
+    return mixing.mix(docs, tree_levels(), MIX_WEIGHTS, epochs=2).select("doc_id", "lang", "source", "epoch")
+
+
+def scan_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document, with their families."""
+    docs = table(spark, root, "documents")
+    return licences.scan(docs, licences.fit(spark, docs))
