@@ -25,9 +25,10 @@ from gradebook.llm.texts import map_texts, mix, random_words, shingle_sets, stag
 
 COORDINATES = 40
 MATCHES = 20
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 LEADERS = 4
 COMMON_LISTS = 4
+MAX_SENT_KEYS = 1_000_000
 _TURNS = random_words(COORDINATES, 23) | np.uint64(1)
 _SKETCH = [f"s{i}" for i in range(COORDINATES // 8)]
 
@@ -65,14 +66,12 @@ def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
 
 def _shingles(docs: DataFrame, words: int) -> DataFrame:
-    """The full shingle set of every document as 64-bit hashes, and in brief as 32-bit ones."""
+    """The full shingle set of every document, as 32-bit hashes."""
     def compute(data: np.ndarray, bounds: np.ndarray) -> list:
         doc, code = shingle_sets(data, bounds, words)
-        sizes = np.bincount(doc, minlength=len(bounds) - 1)
-        return [_list_column(code, sizes), _list_column((code >> np.uint64(32)).astype(np.uint32), sizes, np.int32)]
+        return [_list_column((code >> np.uint64(32)).astype(np.uint32), np.bincount(doc, minlength=len(bounds) - 1), np.int32)]
 
-    return map_texts(docs, "doc", "text", [("shingles", T.ArrayType(T.LongType())),
-                                           ("brief", T.ArrayType(T.IntegerType()))], compute)
+    return map_texts(docs, "doc", "text", [("shingles", T.ArrayType(T.IntegerType()))], compute)
 
 
 def _collisions(a: str, b: str) -> Column:
@@ -139,6 +138,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     own = filled.join(known.where("doc = twin").select("doc"), "doc", "left_semi")
     lists = stage(_postings(own), "postings")
     met = lists.select("doc").distinct()
+    # Up to a million keys are sent to the texts; beyond that, texts and keys are shuffled.
+    met = F.broadcast(met) if met.count() <= MAX_SENT_KEYS else met
     sets = stage(_shingles(docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
                            .join(met, "doc", "left_semi"), words), "shingle-sets")
 
@@ -147,7 +148,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         found = stage(_confirmed(_best_leaders(lists, groups, seed, percent), sets, percent), "leader-links")
         links = found if links is None else links.union(found)
         groups = stage(components(links), "groups")
-    rest = stage(_confirmed(_across_groups(lists, groups, sets, percent), sets, percent), "other-links")
+    rest = stage(_across_groups(lists, groups, sets, percent), "other-links")
     joined = components(links.union(rest))
 
     named = known.join(joined, known["twin"] == joined["node"], "left")
@@ -184,20 +185,19 @@ def _best_leaders(lists: DataFrame, groups: DataFrame | None, seed: int, percent
 
 
 def _across_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair of documents in different groups that is alike by its brief sets, each once.
+    """Every link between documents in different groups, each once.
 
-    In a list, documents outside its largest group meet all others; those inside needn't meet each other. Equal
-    32-bit hashes of different shingles only add to what two sets share, and the margin of one percent covers what
-    they take from the size of a set.
+    In a list, documents outside its largest group meet all others; those inside needn't meet each other. The sets
+    travel with the postings, so only true links leave the join.
     """
     rows = _grouped(lists.where("needed"), groups)
     mixed = (rows.groupBy("post").agg(F.max(F.struct("members", "grp")).alias("most"),
                                       (F.min("grp") != F.max("grp")).alias("mixed"))
              .where("mixed").select("post", F.col("most.grp").alias("main")))
-    open_lists = stage(rows.join(mixed, "post").join(sets.select("doc", "brief"), "doc"), "open-lists")
+    open_lists = stage(rows.join(mixed, "post").join(sets, "doc"), "open-lists")
     x, y = open_lists.where("grp <> main").alias("x"), open_lists.alias("y")
     once = (F.col("y.grp") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc"))
     first_met = F.array_min(F.array_intersect("x.prefix", "y.prefix")) == F.col("x.post")
     return x.join(y, (F.col("x.post") == F.col("y.post")) & (F.col("x.grp") != F.col("y.grp")) & once &
                   _could_match("x", "y", percent) & first_met &
-                  _alike("x.brief", "y.brief", percent - 1)).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+                  _alike("x.shingles", "y.shingles", percent)).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
