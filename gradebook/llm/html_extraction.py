@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 RUN = 8
 PAGES_AT_ONCE = 512
+MAX_SENT_HOSTS = 1_000_000
 MIN_PAGES = 5
 MIN_SHARE = 0.3
 
@@ -28,7 +29,7 @@ _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe"
 _NEVER = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
-           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "input"}
 # Words in a class, id or role that mark menus, headers, sidebars, notices, adverts and reader comments.
 _UNWANTED = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "promotion", "banner",
              "cookie", "cookies", "consent", "gdpr", "notice", "alert", "popup", "modal", "newsletter", "subscribe",
@@ -93,6 +94,8 @@ def blocks(page: str | None) -> list[str]:
             if name not in _INLINE:
                 close()
             skipped, depth = name, 1
+        elif name == "br":
+            text.append(" ")
         elif name not in _INLINE:
             close()
             article += (name == "article") * (1 if opens else -1)
@@ -142,20 +145,27 @@ def unique_texts(pages: list[list[str]]) -> list[str]:
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """Key, url, ``text`` and ``n_chars`` (characters) for every page; pages without an article have an empty text.
 
-    Pages are sorted by host and then by a hash, so the pages of a very large host spread over many tasks, each of
-    which compares at most ``PAGES_AT_ONCE`` of them. Pages without a url count as one host.
+    The pages of a host are compared with each other; those of a larger one are dealt by a hash to parts of about
+    ``PAGES_AT_ONCE`` pages, and what a share of all its pages repeats, about that share of each part repeats too.
+    Pages without a url count as one host.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("html"),
                         F.coalesce(F.lower(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)", 1)), F.lit("")).alias("host"),
                         F.xxhash64(key).alias("turn"))
-    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(tasks, "host", "turn").sortWithinPartitions("host", "turn")
+    large = (rows.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") > PAGES_AT_ONCE)
+             .select("host", F.ceil(F.col("n") / PAGES_AT_ONCE).alias("parts")))
+    # Up to a million such hosts are sent to the pages; beyond that, pages and hosts are shuffled.
+    large = F.broadcast(large) if large.count() <= MAX_SENT_HOSTS else large
+    ordered = (rows.join(large, "host", "left")
+               .withColumn("part", F.pmod("turn", F.coalesce("parts", F.lit(1)))).drop("turn", "parts")
+               .repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "host", "part")
+               .sortWithinPartitions("host", "part"))
     schema = T.StructType([T.StructField(key, pages.schema[key].dataType), T.StructField(url, T.StringType()),
                            T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
-        host = None
+        group = None
 
         def out() -> pa.RecordBatch:
             texts = unique_texts([own for _, _, own in waiting])
@@ -166,12 +176,12 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
 
         for batch in batches:
             key_type = batch.column("key").type
-            for k, u, h, p in zip(*(batch.column(c) for c in ("key", "url", "host", "html")), strict=True):
-                if waiting and (h.as_py() != host or len(waiting) == PAGES_AT_ONCE):
+            for k, u, h, n, p in zip(*(batch.column(c) for c in ("key", "url", "host", "part", "html")), strict=True):
+                if waiting and (h.as_py(), n.as_py()) != group:
                     yield out()
-                host = h.as_py()
+                group = h.as_py(), n.as_py()
                 waiting.append((k.as_py(), u.as_py(), blocks(p.as_py())))
         if waiting:
             yield out()
 
-    return ordered.drop("turn").mapInArrow(run, schema)
+    return ordered.mapInArrow(run, schema)
