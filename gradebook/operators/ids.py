@@ -2,7 +2,7 @@
 
 A global ``row_number()`` runs in one task and ``monotonically_increasing_id``
 alone leaves gaps. Here rows are cut into ordered buckets by the value of the
-leading order column (equal-width ranges between its minimum and maximum),
+leading order column (ranges of about equal row counts, from its quantiles),
 numbered with ``row_number`` inside each bucket, and shifted by the row counts
 of the earlier buckets. Bucketing depends only on the values, so the counting
 pass and the numbering pass always agree, however often either is recomputed.
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradebook.operators.ranges import value_buckets
+
 
 def assign_dense_ids(df: DataFrame, order_by: list[str], id_col: str, start: Column | int = 0,
                      buckets: int | None = None) -> DataFrame:
@@ -27,15 +29,7 @@ def assign_dense_ids(df: DataFrame, order_by: list[str], id_col: str, start: Col
     spark = df.sparkSession
     nb = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = start if isinstance(start, Column) else F.lit(start)
-    lead = F.col(order_by[0])
-    # One small job for the value range; the bounds then enter the plan as
-    # literals instead of a subquery evaluated once per reference.
-    bounds = df.select(F.min(lead).cast("double").alias("lo"), F.max(lead).cast("double").alias("hi")).first()
-    lo = bounds["lo"] if bounds["lo"] is not None else 0.0
-    span = (bounds["hi"] if bounds["hi"] is not None else 0.0) - lo + 1.0
-    pos = F.floor((lead.cast("double") - F.lit(lo)) / F.lit(span) * nb)
-    bucket = F.when(lead.isNull(), F.lit(-1)).otherwise(F.least(pos, F.lit(nb - 1))).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
+    tagged = df.withColumn("_bucket", value_buckets(df, order_by[0], nb))
     order = [F.col(c).asc_nulls_first() for c in order_by]
     numbered = tagged.withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))

@@ -76,6 +76,22 @@ def audit_entries(before: DataFrame, winners: DataFrame) -> DataFrame:
         F.col("w.changed_by").alias("changed_by"), F.to_date(F.col("w.changed_at")).alias("changed_on"))
 
 
+def correction_activity(ds: Tables) -> DataFrame:
+    """Per grade and login, valid, superseded and rejected corrections of known grades.
+
+    Every valid correction but the grade's last is superseded. The last one is found per grade with a
+    maximum, so no window holds all corrections of a grade.
+    """
+    changes = drop_feed_repeats(ds.grade_changes.select("change_seq", "grade_id", "changed_by", "midterm", "final"), "change_seq")
+    per_login = changes.groupBy("grade_id", "changed_by").agg(
+        F.count_if(S.marks_in_range()).alias("valid_count"), F.count_if(~S.marks_in_range()).alias("rejected_count"),
+        F.max(F.when(S.marks_in_range(), F.col("change_seq"))).alias("_own"))
+    last = per_login.groupBy("grade_id").agg(F.max("_own").alias("_last"))
+    known = per_login.join(last, "grade_id").join(ds.grades.select("grade_id"), "grade_id", "left_semi")
+    superseded = F.col("valid_count") - F.coalesce((F.col("_own") == F.col("_last")).cast("long"), F.lit(0))
+    return known.select("grade_id", "changed_by", "valid_count", superseded.alias("superseded_count"), "rejected_count")
+
+
 def grade_history_entries(ds: Tables) -> DataFrame:
     return history_entries(ds.grades, winning_changes(ds.grade_changes, ds.grades))
 

@@ -10,8 +10,8 @@ enrollment or duplicate check.
 
 All checks are joins to distinct key sets, so repeated lookup rows never
 multiply submissions. Feed copies are dropped by ``seq``; the first candidate
-of each pair comes from a map-side combined aggregation joined back on
-``seq``, so a pair submitted very often is never sent whole to one task.
+of each pair comes from a map-side combined aggregation, and joining it back
+splits a pair that is submitted very often over several tasks.
 Judged rows are checkpointed once before numbering.
 """
 
@@ -100,33 +100,28 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 def judge_exam(ds: Tables, submissions: DataFrame | None = None, grades: DataFrame | None = None,
-               enrolled: DataFrame | None = None, graded: DataFrame | None = None) -> DataFrame:
-    """Submissions with the exam-rule ``error_code`` (null when it passes), score and status.
+               enrolled: DataFrame | None = None, graded: DataFrame | None = None,
+               also: tuple[str, ...] = ()) -> DataFrame:
+    """Submissions with the exam-rule ``error_code`` (null when it passes), score and status,
+    and the feed columns named in ``also``.
 
     ``enrolled`` and ``graded`` may pass precomputed distinct pair sets.
     """
-    subs = (ds.grade_submissions if submissions is None else submissions).select(*SUBMISSION_COLS)
+    subs = (ds.grade_submissions if submissions is None else submissions).select(*SUBMISSION_COLS, *also)
     grades = ds.grades if grades is None else grades
     enrolled = enrolled_pairs(ds.enrollments) if enrolled is None else enrolled
     graded = graded_pairs(grades) if graded is None else graded
-    j = (subs.join(_flag(enrolled, PAIR, "_enrolled"), PAIR, "left")
-         .join(_flag(graded, PAIR, "_graded"), PAIR, "left"))
     in_range = S.marks_in_range()
-    # The pair's first candidate (in range, enrolled, not yet graded) is the
-    # only one accepted. It is found with an aggregation, which combines a
-    # heavily submitted pair map-side, and joined back on seq, which spreads
-    # evenly, so no task ever holds all submissions of one pair. Feed copies
-    # share their seq, so they do not change the minimum and are dropped only
-    # from the rows joined back.
-    candidate = in_range & F.col("_enrolled").isNotNull() & F.col("_graded").isNull()
-    firsts = (j.where(candidate).groupBy(*PAIR).agg(F.min("seq").alias("seq"))
-              .select("seq", F.lit(True).alias("_first")))
-    j = drop_feed_repeats(j, "seq").join(firsts, "seq", "left")
+    # Only the first submission in range of an enrolled, ungraded pair is accepted. One row per pair is made first,
+    # combined map-side, so the key sets are joined to few rows and a pair submitted millions of times stays split.
+    firsts = (subs.where(in_range).groupBy(*PAIR).agg(F.min("seq").alias("_first"))
+              .join(enrolled, PAIR, "left_semi").join(_flag(graded, PAIR, "_graded"), PAIR, "left"))
+    j = drop_feed_repeats(subs, "seq").join(firsts, PAIR, "left")
     code = (F.when(~in_range, F.lit(OUT_OF_RANGE))
-            .when(F.col("_enrolled").isNull(), F.lit(NOT_ENROLLED))
-            .when(F.col("_first").isNull(), F.lit(ALREADY_GRADED)))
+            .when(F.col("_first").isNull(), F.lit(NOT_ENROLLED))
+            .when(F.col("_graded").isNotNull() | (F.col("seq") != F.col("_first")), F.lit(ALREADY_GRADED)))
     t = S.score_tenths()
-    return j.select(*SUBMISSION_COLS, code.alias("error_code"), S.tenths_to_score(t).alias("score"),
+    return j.select(*SUBMISSION_COLS, *also, code.alias("error_code"), S.tenths_to_score(t).alias("score"),
                     S.exam_status(t).alias("status"))
 
 
@@ -192,6 +187,14 @@ def submission_outcome_summary(ds: Tables) -> DataFrame:
         .select("course_id", F.col("error_code").cast("int").alias("error_code"), "submissions")
 
 
+def submission_entry_by_login(ds: Tables) -> DataFrame:
+    """Per login, its distinct submissions and how exam-rule entry judged them."""
+    codes = {f"rejected_{c}": F.count_if(F.col("error_code") == c) for c in (OUT_OF_RANGE, NOT_ENROLLED, ALREADY_GRADED)}
+    return judge_exam(ds, also=("entered_by",)).groupBy("entered_by").agg(
+        F.count(F.lit(1)).alias("submissions"), F.count_if(F.col("error_code").isNull()).alias("accepted"),
+        *(n.alias(name) for name, n in codes.items()))
+
+
 def as_grade_rows(outcomes: DataFrame) -> DataFrame:
     """Accepted outcomes in the stored ``grades`` layout."""
     return outcomes.where("accepted").select(

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from gradebook.operators.keys import with_grade_dates, with_student_department
 from gradebook.plans.reports import course_dashboard
 from gradebook.schema import SCHEMAS
+from gradebook.session import materialize
 from gradebook.sources.tables import Tables
 
 GRADE_COLS = SCHEMAS["grades"].fieldNames()
@@ -56,8 +57,8 @@ def partition_grades(ds: Tables) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, keys=("grade_year", "department_id")) -> None:
-    """Write ``df`` partitioned by ``keys`` (nulls get their own partition)."""
-    (df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys).parquet(path))
+    """Write ``df`` partitioned by ``keys`` (nulls get their own partition), replacing the whole table."""
+    (df.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
@@ -66,28 +67,28 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_hot_cold(ds: Tables, as_of=DEFAULT_AS_OF, years: int = 2) -> DataFrame:
-    """``grade_id, grade_date, tier``: cold if dated before the cutoff or the
+    """Grades with ``grade_date`` and ``tier``: cold if dated before the cutoff or the
     student graduated on or before ``as_of``; otherwise hot."""
-    dated = with_grade_dates(ds.grades.select("grade_id", "student_id", "course_id"), ds.enrollments)
+    dated = with_grade_dates(ds.grades.select(*GRADE_COLS), ds.enrollments)
     grads = ds.students.select("student_id", "graduated_on")
     j = dated.join(grads, "student_id", "left")
     cold = (F.col("grade_date") < cutoff(as_of, years)) | (
         F.col("graduated_on").isNotNull() & (F.col("graduated_on") <= _date(as_of)))
-    return j.select("grade_id", "grade_date",
+    return j.select(*GRADE_COLS, "grade_date",
                     F.when(F.coalesce(cold, F.lit(False)), F.lit("cold")).otherwise(F.lit("hot")).alias("tier"))
 
 
-def write_tiers(tiers: DataFrame, grades: DataFrame, path: str) -> None:
-    """Write full grade rows under ``path/tier=hot`` and ``path/tier=cold``."""
-    rows = grades.join(tiers.select("grade_id", "grade_date", "tier"), "grade_id")
-    rows.hint("rebalance", "tier").write.mode("overwrite").partitionBy("tier").parquet(path)
+def write_tiers(tiers: DataFrame, path: str) -> None:
+    """Write the labelled grades under ``path/tier=hot`` and ``path/tier=cold``, replacing both."""
+    (tiers.hint("rebalance", "tier").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("tier").parquet(path))
 
 
 def archive_labels(ds: Tables, as_of=DEFAULT_AS_OF, years: int = 5) -> DataFrame:
-    """``grade_id, grade_date, location``: ``archive`` when dated strictly before the cutoff."""
-    dated = with_grade_dates(ds.grades.select("grade_id", "student_id", "course_id"), ds.enrollments)
+    """Grades with ``grade_date`` and ``location``: ``archive`` when dated strictly before the cutoff."""
+    dated = with_grade_dates(ds.grades.select(*GRADE_COLS), ds.enrollments)
     old = F.coalesce(F.col("grade_date") < cutoff(as_of, years), F.lit(False))
-    return dated.select("grade_id", "grade_date",
+    return dated.select(*GRADE_COLS, "grade_date",
                         F.when(old, F.lit("archive")).otherwise(F.lit("live")).alias("location"))
 
 
@@ -101,8 +102,7 @@ def archive_grades(ds: Tables, archive_path: str, live_path: str, as_of=DEFAULT_
     Returns ``grade_id, grade_date, location`` read back from both tables.
     """
     spark = ds.spark
-    labels = archive_labels(ds, as_of, years)
-    rows = ds.grades.select(*GRADE_COLS).join(labels, "grade_id")
+    rows = materialize(archive_labels(ds, as_of, years))
     old = rows.where(F.col("location") == "archive").select(*GRADE_COLS, "grade_date")
     if _exists(spark, archive_path):
         held = spark.read.parquet(archive_path).select("grade_id")
@@ -124,13 +124,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def refresh_report(report: DataFrame, path: str, refresh_id: str | None = None) -> str:
-    """Store ``report`` as a new snapshot under ``path`` and return its id.
+    """Store ``report`` as the new snapshot under ``path`` and return its id.
 
-    Snapshots are appended as partitions ``refresh_id=<id>``; ids sort by
-    refresh time, and readers of an older snapshot are never disturbed.
+    Two slots take turns: a refresh replaces the older snapshot, so the one that
+    readers may still have open stays until the refresh after. Ids sort by refresh time.
     """
     rid = refresh_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:6]
-    report.withColumn("refresh_id", F.lit(rid)).write.mode("append").partitionBy("refresh_id").parquet(path)
+    spark, slot = report.sparkSession, 0
+    if _exists(spark, path):
+        held = T.StructType([T.StructField("refresh_id", T.StringType()), T.StructField("slot", T.IntegerType())])
+        last = spark.read.schema(held).parquet(path).agg(F.max_by("slot", "refresh_id")).first()[0]
+        slot = 0 if last is None else 1 - last
+    report.withColumn("refresh_id", F.lit(rid)).write.mode("overwrite").parquet(f"{path}/slot={slot}")
     return rid
 
 
@@ -141,7 +146,7 @@ def serve_report(spark: SparkSession, path: str, schema: T.StructType | None = N
         reader = reader.schema(T.StructType(schema.fields + [T.StructField("refresh_id", T.StringType())]))
     stored = reader.parquet(path)
     latest = stored.select(F.max("refresh_id")).scalar()
-    return stored.where(F.col("refresh_id") == latest).drop("refresh_id")
+    return stored.where(F.col("refresh_id") == latest).drop("refresh_id", "slot")
 
 
 def materialize_course_dashboard(ds: Tables, path: str) -> DataFrame:

@@ -85,6 +85,26 @@ def check_unique(ds: Tables, key_sets=UNIQUE_KEYS) -> DataFrame:
     return _union(parts)
 
 
+def check_null_keys(ds: Tables, keys=PRIMARY_KEYS) -> DataFrame:
+    """Per table and key column, the stored rows and those without a value in that column."""
+    parts = []
+    for table, columns in keys.items():
+        counts = ds[table].agg(F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(c).isNull()).alias(c) for c in columns))
+        parts.append(counts.select("rows", F.inline(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows"))
+                                                              for c in columns))))
+                     .select(F.lit(table).alias("table_name"), "column_name", F.col("rows").alias("checked_rows"), "null_rows"))
+    return _union(parts)
+
+
+def rows_without_key(ds: Tables, keys=PRIMARY_KEYS) -> DataFrame:
+    """Every row that lacks a key value: its table and its values as JSON."""
+    parts = []
+    for table, columns in keys.items():
+        lacks = F.greatest(*(F.col(c).isNull().cast("int") for c in columns), F.lit(0)) == 1
+        parts.append(ds[table].where(lacks).select(F.lit(table).alias("table_name"), F.to_json(F.struct("*")).alias("row")))
+    return _union(parts)
+
+
 def orphans(child: DataFrame, parent: DataFrame, column: str, parent_column: str) -> DataFrame:
     """Child rows whose non-null ``column`` names no parent row."""
     keys = parent.select(F.col(parent_column).alias(column)).distinct()

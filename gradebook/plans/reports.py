@@ -442,3 +442,15 @@ def department_year_averages(ds: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("graded_count"), F.sum(t).alias("tenths"), F.count(t).alias("scored"),
         F.count_if(t >= S.PASS_MARK * 10).alias("pass_count"))
     return g.select("department_id", "grade_year", "graded_count", _mean6().alias("average"), "pass_count")
+
+
+def course_score_distribution(ds: Tables) -> DataFrame:
+    """Per course and 10-point band of the stored score, grade rows, passes and fails.
+
+    Bands start at multiples of ten; ungraded rows form a band of their own with a null start.
+    """
+    band = (F.floor(F.col("score").cast("decimal(38,6)") / 10) * 10).cast("int")
+    return ds.grades.groupBy("course_id", band.alias("band_start")).agg(
+        F.count(F.lit(1)).alias("graded_count"),
+        F.count_if(F.col("status").isin("Gecti", "Gecti!")).alias("passed_count"),
+        F.count_if(F.col("status").isin("Kaldi", "Kaldi!")).alias("failed_count"))

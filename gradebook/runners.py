@@ -312,7 +312,7 @@ def split_hot_cold(spark: SparkSession, root: str) -> DataFrame:
     ds = _ds(spark, root)
     tiers = lifecycle.split_hot_cold(ds)
     path = f"{new_run_dir(spark, 'split_hot_cold')}/tiers"
-    lifecycle.write_tiers(tiers, ds.grades, path)
+    lifecycle.write_tiers(tiers, path)
     return spark.read.parquet(path).select("grade_id", "grade_date", "tier")
 
 
@@ -340,7 +340,7 @@ def update_course_summary(spark: SparkSession, root: str) -> DataFrame:
     ds = _ds(spark, root)
     work = new_run_dir(spark, "update_course_summary")
     summary.initial_summary(ds.grades).write.parquet(f"{work}/summary/v0")
-    accepted = entry.as_grade_rows(entry.enter_coursework_grades(ds))
+    accepted = entry.judge_coursework(ds).where("error_code is null").withColumn("score", F.col("score").cast("double"))
     stored = spark.read.parquet(f"{work}/summary/v0")
     summary.apply_changes(stored, inserted=accepted).write.parquet(f"{work}/summary/v1")
     return spark.read.parquet(f"{work}/summary/v1")
@@ -439,3 +439,25 @@ def stream_course_summary(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_course_summary")
     return run_course_summary_stream(_ds(spark, root), _feed_glob(root, "grade_submissions"), f"{work}/out",
                                      f"{work}/checkpoint")
+
+
+# Reviews
+
+
+def submission_entry_by_login(spark: SparkSession, root: str) -> DataFrame:
+    return entry.submission_entry_by_login(_ds(spark, root))
+
+
+def course_score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.course_score_distribution(_ds(spark, root))
+
+
+def correction_activity(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.correction_activity(_ds(spark, root))
+
+
+def check_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of missing keys; the rows themselves go to a quarantine folder."""
+    ds = _ds(spark, root)
+    quality.rows_without_key(ds).write.partitionBy("table_name").parquet(f"{new_run_dir(spark, 'check_null_keys')}/quarantine")
+    return quality.check_null_keys(ds)

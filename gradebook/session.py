@@ -20,7 +20,6 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints taken by a job are deleted once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

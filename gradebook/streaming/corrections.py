@@ -1,7 +1,8 @@
 """Grade corrections applied as the correction feed arrives.
 
 The grades table is kept merge-on-read: the starting grades stay as they
-are, and each micro-batch appends the changes it applied to a winners log.
+are, and each micro-batch appends the changes it applied to a winners log and
+the grades as it left them to ``changed``.
 The current grades are the starting grades with, per grade, the logged change
 of highest ``change_seq`` applied (:meth:`CorrectionStream.current_grades`),
 which :meth:`CorrectionStream.compact` writes out as a full table.
@@ -21,16 +22,16 @@ from pyspark.sql import functions as F
 
 from gradebook.plans import corrections as C
 from gradebook.sources.tables import Tables
-from gradebook.streaming.feeds import keys_in_batch, read_all, read_before, read_feed_stream, write_batch
+from gradebook.streaming.feeds import keys_in_batch, path_exists, read_all, read_before, read_feed_stream, write_batch
 
 
 class CorrectionStream:
-    """``foreachBatch`` handler writing ``winners``, ``history``, ``audit`` and
+    """``foreachBatch`` handler writing ``winners``, ``changed``, ``history``, ``audit`` and
     ``rejected`` under ``out``."""
 
     def __init__(self, ds: Tables, out: str):
         self.ds, self.spark = ds, ds.spark
-        self.paths = {k: os.path.join(out, k) for k in ("winners", "history", "audit", "rejected")}
+        self.paths = {k: os.path.join(out, k) for k in ("winners", "changed", "history", "audit", "rejected")}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
@@ -59,13 +60,21 @@ class CorrectionStream:
                 "batch_id")
             write_batch(C.history_entries(before, fresh), self.paths["history"], batch_id)
             write_batch(C.audit_entries(before, fresh), self.paths["audit"], batch_id)
-            write_batch(C.rejected_changes(changes), self.paths["rejected"], batch_id)
+            write_batch(C.corrected_grades(before, fresh).where("changed").drop("changed"), self.paths["changed"], batch_id)
+            rejected = C.rejected_changes(changes)
+            told = read_before(self.spark, self.paths["rejected"], batch_id)
+            if told is not None:
+                rejected = rejected.join(keys_in_batch(told, rejected, ["change_seq"], rows).select("change_seq"),
+                                         "change_seq", "left_anti").select(*rejected.columns)
+            write_batch(rejected, self.paths["rejected"], batch_id)
         finally:
             changes.unpersist()
 
     def current_grades(self) -> DataFrame:
-        """Starting grades with every logged correction applied."""
+        """Starting grades with every logged correction applied; may be read between batches."""
         grades = self.ds.grades.select(*C.GRADE_COLS)
+        if not path_exists(self.spark, self.paths["winners"]):
+            return C.corrected_grades(grades, C.winning_changes(self.ds.grade_changes.limit(0), grades))
         logged = read_all(self.spark, self.paths["winners"])
         return C.corrected_grades(grades, C.winning_changes(logged, grades))
 

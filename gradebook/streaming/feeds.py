@@ -39,17 +39,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch_id`` of ``path``, replacing an earlier attempt."""
+    """Write ``df`` as partition ``batch_id`` of ``path``, replacing an earlier attempt.
+
+    The first write also stores an empty partition -1 that holds the columns, so
+    the folder can be read even while no batch has produced a row.
+    """
+    columns = f"{path}/batch_id=-1"
+    if not path_exists(df.sparkSession, f"{columns}/_SUCCESS"):
+        df.limit(0).write.mode("overwrite").parquet(columns)
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def read_before(spark: SparkSession, path: str, batch_id: int, schema=None) -> DataFrame | None:
+def read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None if nothing was written."""
     if not path_exists(spark, path):
         return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).where(F.col("batch_id") < batch_id)
+    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_partitioned_reads_prune(spark, ds):
 def test_hot_and_cold_tiers(spark, ds):
     tiers = lifecycle.split_hot_cold(ds, as_of=dt.date(2026, 9, 1), years=2)
     path = os.path.join(tempfile.mkdtemp(prefix="tiers-"), "tiers")
-    lifecycle.write_tiers(tiers, ds.grades, path)
+    lifecycle.write_tiers(tiers, path)
     assert sorted(os.listdir(path))[-2:] == ["tier=cold", "tier=hot"]
     assert spark.read.parquet(path).count() == ds.grades.count()
     counts = {r.tier: r["count"] for r in tiers.groupBy("tier").count().collect()}
@@ -67,11 +67,10 @@ def test_archive_after_a_stop(spark, ds):
     archive, live = os.path.join(work, "archive"), os.path.join(work, "live")
     labels = lifecycle.archive_labels(ds)
     # A run stopped after writing part of the archive and none of the live table.
-    part = ds.grades.join(labels.where("location = 'archive'").limit(5), "grade_id").select(
-        *lifecycle.GRADE_COLS, "grade_date")
+    part = labels.where("location = 'archive'").limit(5).select(*lifecycle.GRADE_COLS, "grade_date")
     part.write.parquet(archive)
     result = lifecycle.archive_grades(ds, archive, live)
-    assert_same_rows(rows_of_spark(result), rows_of_spark(labels))
+    assert_same_rows(rows_of_spark(result), rows_of_spark(labels.select("grade_id", "grade_date", "location")))
 
 
 def test_materialized_dashboard_serves_stored_rows(spark, ds):

@@ -48,8 +48,12 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_exam_judging_never_groups_whole_pairs(spark):
     from gradebook.plans import entry
-    df = entry.judge_exam(Tables.at(spark, sf_dir("sf0.01")))
-    df.write.format("noop").mode("overwrite").save()
-    plan = plan_of(df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = entry.judge_exam(Tables.at(spark, sf_dir("sf0.01")))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "Window" not in plan
-    assert plan.count("Exchange hashpartitioning(seq") == 1
+    # The lowest seq of each pair is taken below every join of submissions.
+    assert plan.count("min(seq") >= 1 and "partial_min(seq" in plan
