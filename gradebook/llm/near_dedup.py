@@ -188,13 +188,20 @@ def _across_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent
     """Every link between documents in different groups, each once.
 
     In a list, documents outside its largest group meet all others; those inside needn't meet each other. The sets
-    travel with the postings, so only true links leave the join.
+    travel with the postings, so only true links leave the last join.
     """
     rows = _grouped(lists.where("needed"), groups)
     mixed = (rows.groupBy("post").agg(F.max(F.struct("members", "grp")).alias("most"),
                                       (F.min("grp") != F.max("grp")).alias("mixed"))
              .where("mixed").select("post", F.col("most.grp").alias("main")))
-    open_lists = stage(rows.join(mixed, "post").join(sets, "doc"), "open-lists")
+    open_lists = stage(rows.join(mixed, "post"), "open-lists")
+    # Most lists only hold documents that chance brought together. Sets are fetched for those with a likely partner.
+    brief = open_lists.select("post", "doc", "grp", "main", "n_shingles", *_SKETCH)
+    outside, inside = brief.where("grp <> main"), brief.where("grp = main")
+    likely = (F.col("x.post") == F.col("y.post")) & (F.col("x.grp") != F.col("y.grp")) & _could_match("x", "y", percent)
+    live = (outside.alias("x").join(brief.alias("y"), likely, "left_semi").select("doc")
+            .union(inside.alias("x").join(outside.alias("y"), likely, "left_semi").select("doc")).distinct())
+    open_lists = stage(open_lists.join(sets.join(live, "doc", "left_semi"), "doc"), "live-lists")
     x, y = open_lists.where("grp <> main").alias("x"), open_lists.alias("y")
     once = (F.col("y.grp") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc"))
     first_met = F.array_min(F.array_intersect("x.prefix", "y.prefix")) == F.col("x.post")
