@@ -194,9 +194,9 @@ def fit_trie(counts: DataFrame, most: int = MAX_NODES) -> Trie:
         own = runs.select(F.col("code").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("gram"), "n")
         own = own.groupBy("gram").agg(F.sum("n").alias("n")).withColumn("depth", F.lit(order))
         nodes = own if nodes is None else nodes.union(own)
-    kept = nodes.orderBy(F.desc("n"), "depth", "gram").limit(most).toPandas()
-    return build_trie(kept["gram"].to_numpy(np.int64).view(_U), kept["depth"].to_numpy(np.int64),
-                      kept["n"].to_numpy(np.float64))
+    kept = nodes.orderBy(F.desc("n"), "depth", "gram").limit(most).toArrow()
+    return build_trie(kept["gram"].to_numpy().view(_U), kept["depth"].to_numpy().astype(np.int64),
+                      kept["n"].to_numpy().astype(np.float64))
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,9 +215,9 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     of_words = counts.where("kind = 0")
     tokens, kinds = of_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = tokens + ends, kinds + (ends > 0)
-    common = of_words.orderBy(F.desc("n"), "code").limit(MAX_COMMON_WORDS).select("code", "n").toPandas()
-    sent = spark.sparkContext.broadcast((fit_trie(counts), Lookup(common["code"].to_numpy(np.int64).view(_U)),
-                                         common["n"].to_numpy(np.float64)))
+    common = of_words.orderBy(F.desc("n"), "code").limit(MAX_COMMON_WORDS).select("code", "n").toArrow()
+    sent = spark.sparkContext.broadcast((fit_trie(counts), Lookup(common["code"].to_numpy().view(_U)),
+                                         common["n"].to_numpy().astype(np.float64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, lookup, often = sent.value
