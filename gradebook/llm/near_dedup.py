@@ -1,9 +1,11 @@
 """Near-duplicate documents by an inverted join over MinHash signature coordinates.
 
-Every document posts itself under each of its 40 coordinate values. Two documents with a Jaccard similarity of 0.8
-agree in 32 coordinates on average, and in fewer than 20 about once in a million pairs, so 20 collisions are the
-match threshold. Prefix filtering keeps the merge small: documents that share 20 values must share one among all but
-the 19 most common of each, so only those are posted, and values that no other document has aren't posted at all.
+Every document posts itself under each of its 40 coordinate values. A coordinate joins three minimums, so that texts
+which merely use the same common words seldom share one, however large the corpus. Two documents with a Jaccard
+similarity of 0.8 agree in 20 coordinates on average, and in fewer than 6 less than once in a million pairs, so 6
+collisions are the match threshold. Prefix filtering keeps the merge small: documents that share 6 values must share
+one among all but the 5 most common of each, so only those are posted, and values that no other document has aren't
+posted at all.
 
 Large groups of near copies are linked through a few leaders of each posting list instead of pair by pair. What those
 links leave in different groups is then compared in full, so no link that could join two groups is lost. Collisions
@@ -24,12 +26,13 @@ from gradebook.llm.components import components
 from gradebook.llm.texts import map_texts, mix, random_words, shingle_sets, stage
 
 COORDINATES = 40
-MATCHES = 20
+MINIMUMS = 3
+MATCHES = 6
 LEADER_ROUNDS = 2
 LEADERS = 4
 COMMON_LISTS = 4
 MAX_SENT_KEYS = 1_000_000
-_TURNS = random_words(COORDINATES, 23) | np.uint64(1)
+_TURNS = random_words(COORDINATES * MINIMUMS, 23) | np.uint64(1)
 _SKETCH = [f"s{i}" for i in range(COORDINATES // 8)]
 
 
@@ -51,7 +54,8 @@ def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
         if len(some):
             first = np.searchsorted(doc, some)
             for k, turn in enumerate(_TURNS):
-                values[:, k] = np.minimum.reduceat(code * turn, first)
+                own = values[:, k // MINIMUMS]
+                own[:] = mix(own + np.minimum.reduceat(code * turn, first))
             for k in range(2):
                 digest[k, some] = np.add.reduceat(mix(code + np.uint64(k + 1)), first)
         values = mix(values) & ~np.uint64(63) | np.arange(COORDINATES, dtype=np.uint64)
@@ -103,7 +107,7 @@ def _alike(x: str, y: str, percent: int) -> Column:
 
 
 def _postings(documents: DataFrame) -> DataFrame:
-    """Posting lists with at least two documents.
+    """Posting lists of the values that at least two documents have.
 
     ``needed`` marks the rarest values of each document, under which a match can't be missed. Its most common values
     follow: their long lists give large groups of copies the same leaders.
@@ -113,13 +117,11 @@ def _postings(documents: DataFrame) -> DataFrame:
     ranked = (posts.join(shared, "post").groupBy("doc")
               .agg(F.sort_array(F.collect_list(F.struct("holders", "post"))).alias("held"))
               .where(F.size("held") >= MATCHES)
-              .select("doc", F.expr("held.post").alias("held"))
-              .withColumn("prefix", F.expr(f"slice(held, 1, size(held) - {MATCHES - 1})")))
-    lists = ranked.select("doc", "prefix", F.posexplode("held").alias("rank", "post"), F.size("held").alias("held")).where(
-        f"rank < size(prefix) or rank >= held - {COMMON_LISTS}").withColumn("needed", F.expr("rank < size(prefix)"))
-    met = lists.groupBy("post").agg(F.count("*").alias("n")).where("n > 1").select("post")
-    return (lists.drop("rank", "held").join(met, "post")
-            .join(documents.select("doc", "n_shingles", *_SKETCH), "doc"))
+              .select("doc", F.expr("held.post").alias("held")))
+    rank = F.col("rank") < F.col("n") - (MATCHES - 1)
+    return (ranked.join(documents.select("doc", "n_shingles", *_SKETCH), "doc")
+            .select("doc", "n_shingles", *_SKETCH, F.size("held").alias("n"), F.posexplode("held").alias("rank", "post"))
+            .where(rank | (F.col("rank") >= F.col("n") - COMMON_LISTS)).withColumn("needed", rank).drop("n", "rank"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
@@ -201,7 +203,8 @@ def _across_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent
     likely = (F.col("x.post") == F.col("y.post")) & (F.col("x.grp") != F.col("y.grp")) & _could_match("x", "y", percent)
     live = (outside.alias("x").join(brief.alias("y"), likely, "left_semi").select("doc")
             .union(inside.alias("x").join(outside.alias("y"), likely, "left_semi").select("doc")).distinct())
-    open_lists = stage(open_lists.join(sets.join(live, "doc", "left_semi"), "doc"), "live-lists")
+    prefixes = lists.where("needed").groupBy("doc").agg(F.collect_list("post").alias("prefix"))
+    open_lists = stage(open_lists.join(sets.join(live, "doc", "left_semi"), "doc").join(prefixes, "doc"), "live-lists")
     x, y = open_lists.where("grp <> main").alias("x"), open_lists.alias("y")
     once = (F.col("y.grp") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc"))
     first_met = F.array_min(F.array_intersect("x.prefix", "y.prefix")) == F.col("x.post")
