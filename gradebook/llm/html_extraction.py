@@ -2,7 +2,8 @@
 
 Each page is cut into text blocks, leaving out elements that never hold the article. Then the blocks' words of up to
 ``PAGES_AT_ONCE`` pages of a host are laid end to end and their suffixes sorted to the depth of ``RUN`` words. Runs of
-at least that length that a large share of these pages have are boilerplate; they are removed, and what is unique stays.
+at least that length that a large share of these pages have outside their article elements are boilerplate; they are
+removed, and what is unique stays. A passage that only articles repeat is a quotation, and stays too.
 """
 
 from __future__ import annotations
@@ -55,8 +56,8 @@ def _left_out(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def blocks(page: str | None) -> list[str]:
-    """Text blocks of the article, or of the whole body where no element marks an article or main part.
+def blocks(page: str | None) -> list[tuple[int, str]]:
+    """Text blocks with their level: 2 in an article element, 1 in a main element, 0 elsewhere in the body.
 
     Character references are decoded and white space within a block is one space. Null and empty pages have none.
     """
@@ -102,12 +103,14 @@ def blocks(page: str | None) -> list[str]:
             main += (name == "main") * (1 if opens else -1)
             article, main = max(article, 0), max(main, 0)
     close()
-    best = max((level for level, _ in found), default=0)
-    return [block for level, block in found if level == best]
+    return found
 
 
-def repeated(codes: np.ndarray, page: np.ndarray, pages: int) -> np.ndarray:
-    """Which words lie in a run that many pages share. ``codes`` number the words of all pages end to end."""
+def repeated(codes: np.ndarray, page: np.ndarray, article: np.ndarray, pages: int) -> np.ndarray:
+    """Which words lie in a run that many pages have outside article elements.
+
+    ``codes`` number the words of all pages end to end; ``article`` marks those in article elements.
+    """
     covered = np.zeros(len(codes), bool)
     if pages < MIN_PAGES or len(codes) < RUN:
         return covered
@@ -117,8 +120,10 @@ def repeated(codes: np.ndarray, page: np.ndarray, pages: int) -> np.ndarray:
         rank = np.unique(rank[:-depth] * (len(codes) + 1) + rank[depth:], return_inverse=True)[1]
         depth *= 2
     start = np.flatnonzero(page[:len(rank)] == page[depth - 1:])
-    order = np.lexsort((page[start], rank[start]))
-    own, of = rank[start][order], page[start][order]
+    before = np.concatenate([[0], np.cumsum(article)])
+    outside = start[before[start + depth] == before[start]]
+    order = np.lexsort((page[outside], rank[outside]))
+    own, of = rank[outside][order], page[outside][order]
     new = np.ones(len(own), bool)
     new[1:] = (own[1:] != own[:-1]) | (of[1:] != of[:-1])
     spread = np.bincount(own[new], minlength=int(rank.max()) + 1 if len(rank) else 0)
@@ -128,18 +133,24 @@ def repeated(codes: np.ndarray, page: np.ndarray, pages: int) -> np.ndarray:
     return covered
 
 
-def unique_texts(pages: list[list[str]]) -> list[str]:
-    """The blocks of each page joined by spaces, without the runs that these pages share."""
-    split = [" ".join(own).split(" ") if own else [] for own in pages]
+def unique_texts(pages: list[list[tuple[int, str]]]) -> list[str]:
+    """The main text of each page, without the runs that these pages share.
+
+    It is made of the blocks of the highest level the page has, joined by spaces.
+    """
+    split = [[(level, word) for level, block in own for word in block.split(" ")] for own in pages]
     numbers: dict[str, int] = {}
-    codes = np.array([numbers.setdefault(w, len(numbers)) for own in split for w in own], np.int64)
+    codes = np.array([numbers.setdefault(word, len(numbers)) for own in split for _, word in own], np.int64)
+    article = np.array([level == 2 for own in split for level, _ in own], bool)
     page = np.repeat(np.arange(len(pages)), [len(own) for own in split])
-    covered = repeated(codes, page, len(pages))
-    if not covered.any():
-        return [" ".join(own) for own in pages]
-    ends = np.cumsum([len(own) for own in split])
-    return [" ".join(w for w, gone in zip(own, covered[end - len(own):end], strict=True) if not gone)
-            for own, end in zip(split, ends, strict=True)]
+    covered = repeated(codes, page, article, len(pages))
+    texts, at = [], 0
+    for own in split:
+        best = max((level for level, _ in own), default=0)
+        texts.append(" ".join(word for (level, word), gone in zip(own, covered[at:at + len(own)], strict=True)
+                              if level == best and not gone))
+        at += len(own)
+    return texts
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

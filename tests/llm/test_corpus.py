@@ -93,6 +93,14 @@ def test_rules_and_trees(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i in got if got[i].kept}
 
 
+def test_training_sample_is_bounded_and_ordered(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "doc_id")
+    got = [r.doc_id for r in quality_rules.first_by_hash(rows, "doc_id", 100).collect()]
+    assert sorted(got) == sorted(r.doc_id for r in rows.orderBy(F.xxhash64("doc_id")).limit(100).collect())
+    assert quality_rules.first_by_hash(rows, "doc_id", 9000).count() == 5000
+    assert quality_rules.first_by_hash(rows.limit(0), "doc_id", 10).count() == 0
+
+
 def test_trees_keep_their_direction():
     draw = np.random.default_rng(1)
     x = draw.uniform(size=(2000, 2))
@@ -252,8 +260,8 @@ def page(body, menu="<nav><ul><li>Home</li></ul></nav>"):
 def test_article_text():
     body = ("<header>Site</header><article><h1>Tea &amp; milk</h1><p><b>One\n two<br>three<p>four<!-- x --><div class='ad'>buy<div>now</div></div>"
             "<section id=comments><p>Nice!</p></section><form>mail</form></article><aside>more</aside>")
-    assert html_extraction.blocks(page(body)) == ["Tea & milk", "One two three", "four"]
-    assert html_extraction.blocks(page("<p>plain &eacute;</p><div role='navigation'>x</div>")) == ["plain é"]
+    assert html_extraction.blocks(page(body)) == [(2, "Tea & milk"), (2, "One two three"), (2, "four")]
+    assert html_extraction.blocks(page("<p>plain &eacute;</p><div role='navigation'>x</div>")) == [(0, "plain é")]
     assert html_extraction.blocks(None) == html_extraction.blocks("") == html_extraction.blocks("<nav>a") == []
 
 
@@ -267,6 +275,15 @@ def test_text_that_a_host_repeats_is_removed(spark):
     assert (got[20].text, got[21].text, got[22].n_chars) == ("", shared, 0)
 
 
+def test_only_text_repeated_outside_articles_is_removed():
+    """A passage quoted by every article stays; a line of the page frame goes, also where an article has it."""
+    quoted, frame = "to be or not to be that is the question", "sign up today and never miss another one of our offers"
+    own = prose(10, words=20)
+    pages = [page(f"<div>{frame}</div><article><p>{quoted}</p><p>{t}</p><p>{frame}</p></article>") for t in own]
+    got = html_extraction.unique_texts([html_extraction.blocks(p) for p in pages])
+    assert got == [f"{quoted} {' '.join(t.split())}" for t in own]
+
+
 def test_licences(spark):
     texts = ODD + ["Some text.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.\nmore",
                    "This work is licensed under the GNU General Public License, version 2.", "Licensed under CC BY-NC 3.0.",
