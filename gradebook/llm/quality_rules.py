@@ -92,12 +92,24 @@ def grow(x: np.ndarray, y: np.ndarray, direction: np.ndarray, trees: int = 40, d
     return Trees(*out, base)
 
 
+def first_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """The ``most`` rows first by a hash of the key, or all if there are fewer.
+
+    Hashes are spread evenly, so all but a little more than ``most`` rows are left out before any are sorted: what
+    the tasks hand over stays the same however many there are. Many rows of one key may leave fewer than ``most``.
+    """
+    turn = F.xxhash64(F.col(key))
+    share = (most + 10 * most ** 0.5 + 100) / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(turn < int((share - 0.5) * 2 ** 64))
+    return rows.orderBy(turn, *(c for c in rows.columns if c != key)).limit(most)
+
+
 def fit(counts: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality",
         most: int = MAX_TRAINING_ROWS) -> Trees:
     """Trees from at most ``most`` labelled rows, those first by a hash of the key; rows without a label don't count."""
     wanted = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("_label"))
-    sample = (counts.select(key, *stats.COUNTS).join(wanted, key)
-              .orderBy(F.xxhash64(F.col(key)), *stats.COUNTS).limit(most).toPandas())
+    sample = first_by_hash(counts.select(key, *stats.COUNTS).join(wanted, key), key, most).toPandas()
     x = stats.features([sample[c].to_numpy() for c in stats.COUNTS])
     return grow(x, sample["_label"].to_numpy(np.float64), np.array([MONOTONE.get(f, 0) for f in stats.FEATURES]))
 
