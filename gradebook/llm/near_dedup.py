@@ -145,13 +145,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     sets = stage(_shingles(docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
                            .join(met, "doc", "left_semi"), words), "shingle-sets")
 
-    links, groups = None, None
+    groups = None
     for seed in range(LEADER_ROUNDS):
         found = stage(_confirmed(_best_leaders(lists, groups, seed, percent), sets, percent), "leader-links")
-        links = found if links is None else links.union(found)
-        groups = stage(components(links), "groups")
+        # Groups link every member to the smallest one, so they stand for all links found before.
+        groups = stage(components(found if groups is None else found.union(groups)), "groups")
     rest = stage(_across_groups(lists, groups, sets, percent), "other-links")
-    joined = components(links.union(rest))
+    joined = components(rest.union(groups))
 
     named = known.join(joined, known["twin"] == joined["node"], "left")
     whole = named.select("doc", "n_shingles", F.coalesce("component", "twin").alias("component_id")).union(
