@@ -3,11 +3,11 @@
 The model counts which byte follows each context of up to four bytes in all training texts. A byte is predicted from
 the longest known context; if it never followed there, the model pays for an escape and asks the next shorter context,
 leaving out the bytes that the longer one knew (symbol exclusion). Escapes are estimated from the number of different
-followers. The trie that scores is the same for every document and goes to every task, so it is limited to its
-``MAX_NODES`` most frequent nodes, whatever the corpus: a rarer context is predicted from its suffix.
+followers. No context is left out: the trie is cut into parts by the last two bytes of the context, and each part
+scores the different runs of five bytes that belong to it. A document's score is the sum over its runs.
 
-Beside it, a smoothed count of whole words gives a plain score to compare with. Its counts cover every word: frequent
-ones are sent to the tasks, the others are joined.
+Beside it, a smoothed count of whole words gives a plain score to compare with. Both cover every run and word: up to
+``MAX_SENT`` of the most frequent ones are sent to the tasks, the others are joined.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from gradebook.llm.texts import slices, stage, utf8, words
 
 ORDER = 4
-MAX_NODES = 1 << 19
-MAX_COMMON_WORDS = 1 << 19
+MAX_SENT = 1 << 19
 _MERGE_ROWS = 1 << 20
 _BEFORE, _END = 0xFE, 0xFF  # Bytes that no UTF-8 text has.
 _U = np.uint64
@@ -86,7 +85,7 @@ def _node(gram: np.ndarray, order: int) -> np.ndarray:
 
 @dataclass
 class Trie:
-    """Kept nodes with the logarithms needed at each: ``first`` if its context is asked first, ``later`` after an
+    """Nodes with the logarithms needed at each: ``first`` if its context is asked first, ``later`` after an
     escape from the longer context; ``escape`` by context likewise. Base-10 logarithms."""
 
     nodes: Lookup
@@ -185,43 +184,70 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("kind", "code").agg(F.sum("n").alias("n"))
 
 
-def fit_trie(counts: DataFrame, most: int = MAX_NODES) -> Trie:
-    """The trie of the most frequent nodes of all orders. A suffix or context is at least as frequent as its node, and
-    shorter ones come first among equals, so what a kept node needs is kept too."""
-    runs = counts.where("kind = 1")
-    nodes = None
-    for order in range(ORDER, -1, -1):
-        own = runs.select(F.col("code").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("gram"), "n")
-        own = own.groupBy("gram").agg(F.sum("n").alias("n")).withColumn("depth", F.lit(order))
-        nodes = own if nodes is None else nodes.union(own)
-    kept = nodes.orderBy(F.desc("n"), "depth", "gram").limit(most).toArrow()
-    return build_trie(kept["gram"].to_numpy().view(_U), kept["depth"].to_numpy().astype(np.int64),
-                      kept["n"].to_numpy().astype(np.float64))
+def run_scores(runs: DataFrame) -> DataFrame:
+    """``runs`` (``code`` and its count ``n`` in training texts, 0 if it is only asked for) with ``score``.
 
+    That is the base-10 logarithm of the probability of the last of its five bytes after the others. All runs that
+    share the two bytes before the last meet in one task, with every longer context they have. The shorter contexts are
+    sent to all tasks: there are at most 65,536 of their nodes.
+    """
+    pair = F.col("code").bitwiseAND(F.lit(0xFFFF))
+    short = runs.where("n > 0").groupBy(pair.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    pairs, often = short["gram"].to_numpy().astype(_U), short["n"].to_numpy()
+
+    def nodes(code: np.ndarray, n: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        gram, place = np.unique(code & _U((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        return gram, np.full(len(gram), order), np.bincount(place, n, len(gram))
 
-def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = [(b.column("code").to_numpy().view(_U), b.column("n").to_numpy()) for b in batches if b.num_rows]
+        if own:
+            code, n = map(np.concatenate, zip(*own, strict=True))
+            known = n > 0
+            parts = [nodes(pairs, often, order) for order in (0, 1)]
+            parts += [nodes(code[known], n[known], order) for order in range(2, ORDER + 1)]
+            trie = build_trie(*map(np.concatenate, zip(*parts, strict=True)))
+            for at in range(0, len(code), _MERGE_ROWS):
+                part = slice(at, at + _MERGE_ROWS)
+                yield pa.RecordBatch.from_arrays([pa.array(code[part].view(np.int64)), pa.array(n[part]),
+                                                  pa.array(trie.steps(code[part]))], ["code", "n", "score"])
+
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (runs.select("code", "n").repartition(tasks, F.shiftright("code", 8).bitwiseAND(F.lit(0xFFFF)))
+            .mapInArrow(run, "code long, n long, score double"))
+
+
+def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
+                    most: int = MAX_SENT) -> DataFrame:
     """PPM and word-count scores of every document, learned from the rows where ``training`` is true.
 
     Words are case folded in ASCII, and each text has one end token. Returns the key, ``n_tokens``, ``n_known`` (tokens
     that training texts have), ``train_tokens``, ``base_score`` and ``score``, both base-10 logarithms of a
     probability. Null texts are empty: they have the end token only. Without training texts every byte and token
-    is equally likely. Keys should be unique.
+    is equally likely. Keys should be unique. ``most`` bounds the words and the runs of bytes sent to every task; it
+    doesn't change a result.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"), training.alias("_training"))
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"),
+                       F.coalesce(training, F.lit(False)).alias("_training"))
     learned = rows.where("_training")
     counts = stage(corpus_counts(learned), "corpus-counts")
     ends = learned.count()
     of_words = counts.where("kind = 0")
     tokens, kinds = of_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = tokens + ends, kinds + (ends > 0)
-    common = of_words.orderBy(F.desc("n"), "code").limit(MAX_COMMON_WORDS).select("code", "n").toArrow()
-    sent = spark.sparkContext.broadcast((fit_trie(counts), Lookup(common["code"].to_numpy().view(_U)),
-                                         common["n"].to_numpy().astype(np.float64)))
+    asked = corpus_counts(rows.where("not _training")).where("kind = 1").select("code", F.lit(0).cast("long").alias("n"))
+    runs = stage(run_scores(stage(counts.where("kind = 1").select("code", "n").union(asked)
+                                  .groupBy("code").agg(F.sum("n").alias("n")), "byte-runs")), "run-scores")
+    common = of_words.orderBy(F.desc("n"), "code").limit(most).select("code", "n").toArrow()
+    frequent = runs.orderBy(F.desc("n"), "code").limit(most).select("code", "score").toArrow()
+    sent = spark.sparkContext.broadcast((
+        Lookup(frequent["code"].to_numpy().view(_U)), frequent["score"].to_numpy(),
+        Lookup(common["code"].to_numpy().view(_U)), common["n"].to_numpy().astype(np.float64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, lookup, often = sent.value
-        often = np.append(often, 0)
+        run_lookup, run_score, lookup, often = sent.value
+        often, run_score = np.append(often, 0), np.append(run_score, 0)
         for batch in batches:
             for part in slices(batch, "text"):
                 data, bounds = utf8(part.column("text"))
@@ -231,23 +257,32 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
                 size = len(bounds) - 1
                 rare = w.code[~hit]
                 offsets = np.searchsorted(w.doc[~hit], np.arange(size + 1)).astype(np.int32)
+                gram, begins = _grams(data, bounds)
+                place = run_lookup.find(gram)
+                other = np.flatnonzero(place < 0)
+                run_offsets = np.searchsorted(other, np.append(begins, len(gram))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     part.column("key"), pa.array(np.bincount(w.doc, minlength=size) + 1),
                     pa.array(np.bincount(w.doc[hit], minlength=size) + int(ends > 0)),
                     pa.array(np.bincount(w.doc[hit], np.log10(often[row[hit]] + 0.1), size) + np.log10(ends + 0.1)),
-                    pa.array(trie.score(data, bounds)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare.view(np.int64)))],
-                    ["key", "n_tokens", "n_known", "logs", "score", "rare"])
+                    pa.array(np.add.reduceat(run_score[place], begins)),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare.view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(run_offsets), pa.array(gram[other].view(np.int64)))],
+                    ["key", "n_tokens", "n_known", "logs", "score", "rare", "rare_runs"])
 
     kind = docs.schema[key].dataType.simpleString()
     scored = stage(rows.select("key", "text").mapInArrow(
-        run, f"key {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>"), "scores")
+        run, f"key {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>, rare_runs array<long>"),
+                   "scores")
     rare = scored.select("key", F.explode("rare").alias("code"))
     other = rare.join(of_words.select("code", "n"), "code", "left").groupBy("key").agg(
         F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1))).alias("_logs"))
-    whole = scored.drop("rare").join(other, "key", "left")
+    other_runs = (scored.select("key", F.explode("rare_runs").alias("code")).join(runs.select("code", "score"), "code")
+                  .groupBy("key").agg(F.sum("score").alias("_score")))
+    whole = scored.drop("rare", "rare_runs").join(other, "key", "left").join(other_runs, "key", "left")
     return whole.select(
         F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("_logs", F.lit(0.0)) -
-         F.col("n_tokens") * F.lit(float(np.log10(tokens + 0.1 * (kinds + 1))))).alias("base_score"), "score")
+         F.col("n_tokens") * F.lit(float(np.log10(tokens + 0.1 * (kinds + 1))))).alias("base_score"),
+        (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"))

@@ -159,13 +159,17 @@ def test_near_duplicates_against_all_pairs(spark, size):
         i: (len(sets[i]), parent[i], parent[i] == i) for i in range(len(texts))}
 
 
-def test_next_symbols_add_up_to_one():
-    gram, count = np.unique(prediction._grams(*utf8(pa.array(prose(40))))[0], return_counts=True)
+def whole_trie(texts):
+    gram, count = np.unique(prediction._grams(*utf8(pa.array(texts, pa.string())))[0], return_counts=True)
     parts = []
     for order in range(prediction.ORDER + 1):
         own, place = np.unique(gram & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
         parts.append((own, np.full(len(own), order), np.bincount(place, count)))
-    trie = prediction.build_trie(*map(np.concatenate, zip(*parts, strict=True)))
+    return prediction.build_trie(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def test_next_symbols_add_up_to_one():
+    trie = whole_trie(prose(40))
     for context in (b"abcd", b"st n", b"\xfe\xfe\xfe\xfe", b"zzzz"):
         runs = np.array([int.from_bytes(context + bytes([s]), "big") for s in range(256)], np.uint64)
         assert abs((10 ** trie.steps(runs)).sum() - 1) < 1e-9
@@ -174,7 +178,9 @@ def test_next_symbols_add_up_to_one():
 def test_language_scores(spark):
     texts = ODD + prose(60)
     docs = documents(spark, texts)
-    got = by_key(prediction.score_documents(docs, F.col("doc_id") % 4 != 0))
+    got = by_key(prediction.score_documents(docs, F.col("doc_id") % 4 != 0, most=300))
+    full = whole_trie([t for i, t in enumerate(texts) if i % 4]).score(*utf8(pa.array(texts)))
+    assert [got[i].score for i in range(len(texts))] == pytest.approx(full.tolist())
     fold = lambda t: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(t or "")] + [None]
     learned = Counter(w for i, t in enumerate(texts) if i % 4 for w in fold(t))
     total = sum(learned.values())
