@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Brings domains and languages to their target weights, each document at most once."""
-    return mixing.mix(docs, jobs.tree_levels(), jobs.MIX_WEIGHTS).select(*docs.columns)
+    """Brings domains and languages to their target weights. Those with too little text repeat it, told apart by ``epoch``."""
+    return mixing.mix(docs, jobs.tree_levels(), jobs.MIX_WEIGHTS, epochs=jobs.MIX_EPOCHS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

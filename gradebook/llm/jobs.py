@@ -87,12 +87,13 @@ def tree_levels() -> list[Column]:
 
 MIX_WEIGHTS = {("crawl",): 0.5, ("curated",): 0.5,
                **{(d, lang): w for d in ("crawl", "curated") for lang, w in (("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15))}}
+MIX_EPOCHS = 2
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Which documents to train on, and in which epoch, to meet the target weights with half of all words."""
+    """Which documents to train on, and in which epoch, to meet the target weights with as many words as there are."""
     docs = table(spark, root, "documents")
-    return mixing.mix(docs, tree_levels(), MIX_WEIGHTS, epochs=2).select("doc_id", "lang", "source", "epoch")
+    return mixing.mix(docs, tree_levels(), MIX_WEIGHTS, epochs=MIX_EPOCHS).select("doc_id", "lang", "source", "epoch")
 
 
 def scan_licences(spark: SparkSession, root: str) -> DataFrame:

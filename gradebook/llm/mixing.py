@@ -37,8 +37,8 @@ def leaf_budgets(budget: float, leaves: Mapping[tuple[str, ...], float],
                  weights: Mapping[tuple[str, ...], float]) -> dict[tuple[str, ...], float]:
     """Tokens for each leaf path, given what each can supply.
 
-    ``weights`` maps a path prefix to its weight among its siblings. One without a weight counts by its supply, in
-    proportion to the siblings' unless all of them are weighted.
+    ``weights`` maps a path prefix to its weight among its siblings. One without a weight keeps the part that it has of
+    the siblings' supply; the weighted ones divide the rest.
     """
     if () in leaves:
         return {(): min(budget, leaves[()])}
@@ -46,7 +46,9 @@ def leaf_budgets(budget: float, leaves: Mapping[tuple[str, ...], float],
     for path, tokens in leaves.items():
         supply[path[0]] = supply.get(path[0], 0.0) + tokens
     whole = sum(supply.values()) or 1.0
-    own = {name: weights.get((name,), tokens / whole) for name, tokens in supply.items()}
+    weighted = {name: weights[name,] for name in supply if (name,) in weights}
+    rest = sum(supply[name] for name in weighted) / whole / (sum(weighted.values()) or 1.0)
+    own = {name: weighted[name] * rest if name in weighted else tokens / whole for name, tokens in supply.items()}
     out = {}
     for name, share in divide(budget, own, supply).items():
         below = {p[1:]: t for p, t in leaves.items() if p[0] == name}
@@ -65,8 +67,9 @@ def mix(docs: DataFrame, levels: Sequence[Column], weights: Mapping[tuple[str, .
     """``docs`` mixed to the weights, with a column ``epoch`` (from 1) in place of any it had.
 
     ``levels`` are the path of a document from the root of the tree; a null counts as a group of its own. ``tokens`` is
-    a document's size (by default its words), ``budget`` the total to reach (by default half of what there is). A
-    document without tokens joins its leaf's whole epochs and the prefix it falls into. The last document of a prefix
+    a document's size (by default its words), ``budget`` the total to reach. By default it is all there is: documents
+    already at their weights come back whole, groups above their weight lose only what is in excess, and those below
+    repeat, up to ``epochs`` times; what these still lack is left to the others. A document without tokens joins its leaf's whole epochs and the prefix it falls into. The last document of a prefix
     may pass the leaf's budget by part of its size. One row for each leaf of the tree goes through the driver;
     the documents themselves are filtered where they are read, without a shuffle.
     """
@@ -78,9 +81,10 @@ def mix(docs: DataFrame, levels: Sequence[Column], weights: Mapping[tuple[str, .
                   "document-sizes")
     per_bucket = sizes.groupBy("path", "bucket").agg(F.sum("n").alias("n"))
     supply = {tuple(r["path"]): float(r["n"]) for r in per_bucket.groupBy("path").agg(F.sum("n").alias("n")).collect()}
-    wanted = leaf_budgets(sum(supply.values()) / 2 if budget is None else budget,
+    wanted = leaf_budgets(sum(supply.values()) if budget is None else budget,
                           {p: n * epochs for p, n in supply.items()}, weights)
-    plan = [(list(p), int(t // supply[p]) if supply[p] else 1, t % supply[p] if supply[p] else 0.0)
+    # Whole tokens, so that rounding errors neither cut nor repeat a document.
+    plan = [(list(p), int(round(t) // supply[p]) if supply[p] else 1, round(t) % supply[p] if supply[p] else 0.0)
             for p, t in wanted.items()]
     leaves = docs.sparkSession.createDataFrame(plan, "path array<string>, whole int, rest double")
     # The bucket in which a leaf's running total meets the budget, then the last document in it.

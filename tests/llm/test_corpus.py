@@ -259,6 +259,18 @@ def test_mixed_sources(spark):
     assert mixing.mix(docs.limit(0), levels, weights).count() == 0
 
 
+def test_only_excess_text_is_left_out(spark):
+    """Documents at their weights come back whole; otherwise short sources repeat and only the long one is cut."""
+    text = "one two three four five"
+    docs = spark.createDataFrame([(i, text, "a" if i < 300 else "b" if i < 400 else None) for i in range(450)],
+                                 "doc_id long, text string, source string")
+    fitting = mixing.mix(docs, [F.col("source")], {("a",): 0.75, ("b",): 0.25}, epochs=2)
+    assert sorted((r.doc_id, r.epoch) for r in fitting.collect()) == [(i, 1) for i in range(450)]
+    even = mixing.mix(docs, [F.col("source")], {("a",): 0.5, ("b",): 0.5}, epochs=2)
+    assert {r.source: r["count"] for r in even.groupBy("source").count().collect()} == {"a": 200, "b": 200, None: 50}
+    assert even.where("source = 'b'").groupBy("doc_id").count().where("count = 2").count() == 100
+
+
 def page(body, menu="<nav><ul><li>Home</li></ul></nav>"):
     return f"<!DOCTYPE html><html><head><title>T</title><script>var t='</p>';</script></head><body>{menu}{body}<footer>f</footer></body></html>"
 
