@@ -1,9 +1,10 @@
-"""Licence families of the paragraphs of a document, by a trained classifier and a comparison with known notices.
+"""Licence families of the notices in a document, by a trained classifier and a comparison with known notices.
 
 A sparse logistic regression over single words and word pairs is trained on notices of each family and on paragraphs
-that are no licence. A paragraph counts as a family's notice if that family is the most probable, its probability
-reaches a limit set on notices kept from training, and it shares enough wording with one of the family's notices.
-Otherwise its family is unknown. Everything that reads documents is a DataFrame expression.
+that are no licence. Lines are judged, and sentences of each paragraph, whose lines are joined first: licence texts are
+often wrapped. One counts as a family's notice if that family is the most probable, its probability reaches a limit set
+on notices kept from training, and it shares enough wording with one of the family's notices. Otherwise its family is
+unknown. Everything that reads documents is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -125,36 +126,77 @@ def fit(spark: SparkSession, docs: DataFrame, text: str = "text", most: int = MA
     return LicenceModel(model.families, model.intercepts, model.weights, min(max(limit, 0.2), 0.8))
 
 
+def sentences(lines: Column, parts: Column, starts: Column) -> Column:
+    """Sentences that are not just a line: first and last line, and text.
+
+    ``parts`` are the lines cut at the ends of sentences, ``starts`` the places among them where a sentence begins.
+    """
+    def joined(start: Column, k: Column) -> Column:
+        own = F.slice(parts, start + 1, F.coalesce(F.get(starts, k + 1), F.size(parts)) - start)
+        return F.struct(F.get(parts, start)["line"].alias("line"), F.element_at(own, -1)["line"].alias("last"),
+                        F.concat_ws(" ", F.transform(own, lambda s: s["p"])).alias("p"))
+
+    return F.filter(F.transform(starts, joined), lambda s: s["p"] != F.get(lines, s["line"])["p"])
+
+
 def scan(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``licences`` and ``families`` of every document.
 
     ``licences`` has an entry for each line with a sign of a licence, in order: its number from 0, the family (or
     unknown), the probability of the likeliest family and the share of wording it has in common with that family's
-    closest notice. ``families`` lists the confirmed ones once. Both are empty for null and empty texts.
+    closest notice. A sentence that is closer to a notice than the lines it runs over takes their place, under the
+    number of its first line. Sentences end at a full stop, exclamation or question mark, or with their paragraph.
+    ``families`` lists the confirmed ones once. Both are empty for null and empty texts.
     """
-    lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda p, n: F.struct(n.alias("line"), p.alias("p")))
-    chosen = F.when(signed(F.lower(text)), F.filter(lines, lambda s: signed(F.lower(s["p"]))))
-    found = docs.select(F.col(key).alias("key"), F.coalesce(chosen, F.array().cast("array<struct<line:int,p:string>>")).alias("s"))
+    found = docs.select(F.col(key).alias("key"), F.when(signed(F.lower(F.regexp_replace(text, r"\s+", " "))), F.transform(
+        F.split(text, "\n"), lambda p, n: F.struct(n.alias("line"), n.alias("last"), p.alias("p")))).alias("lines"))
+    found = found.withColumn("parts", F.flatten(F.transform("lines", lambda s: F.transform(
+        F.split(s["p"], r"(?<=[.!?])\s+"), lambda p: F.struct(s["line"].alias("line"), p.alias("p"))))))
+    blank, ends = r"^\s*$", r"""^\s*$|[.!?]["')\]]*\s*$"""
+    found = found.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("parts") - 1), lambda k: (k == 0) | F.get(
+        "parts", k)["p"].rlike(blank) | F.get("parts", k - 1)["p"].rlike(ends)))
     # One notice after another in a constant array of arrays of terms, by family.
     notices = docs.sparkSession.createDataFrame([(k, p) for k, f in enumerate(model.families[1:]) for p in NOTICES[f]],
                                                 "k int, p string").select("k", terms(F.col("p")).alias("t")).collect()
     known = [[list(r["t"]) for r in notices if r["k"] == k] for k in range(len(model.families) - 1)]
     table = F.from_json(F.lit(json.dumps(known)), "array<array<array<string>>>")
+    vocabulary = F.from_json(F.lit(json.dumps(list(model.weights))), "array<string>")
     names = F.array(*map(F.lit, model.families))
 
-    scored = F.transform("s", lambda s: F.struct(s["line"].alias("line"), terms(s["p"]).alias("terms")))
-    scored = F.transform(scored, lambda s: F.struct(s["line"], s["terms"], model.probabilities(s["terms"]).alias("p")))
-    best = F.transform(scored, lambda s: F.struct(
-        s["line"], s["terms"], F.array_max(s["p"]).alias("probability"),
-        F.array_position(s["p"], F.array_max(s["p"])).cast("int").alias("place")))
-    compared = F.transform(best, lambda s: F.struct(
-        s["line"], s["place"], s["probability"],
-        F.when(s["place"] > 1, F.array_max(F.transform(
-            F.get(table, s["place"] - 2), lambda t: F.size(F.array_intersect(t, s["terms"])) / F.size(t)))).otherwise(0.0).alias("wording")))
-    named = F.transform(compared, lambda s: F.struct(
-        s["line"].alias("line"),
-        F.when((s["probability"] >= model.limit) & (s["wording"] >= MIN_WORDING), F.get(names, s["place"] - 1))
-        .otherwise(UNKNOWN).alias("family"), s["probability"].alias("probability"), s["wording"].alias("wording")))
-    out = found.select(F.col("key").alias(key), named.alias("licences"))
+    def judged(passages: Column) -> Column:
+        own = F.filter(passages, lambda s: signed(F.lower(s["p"])))
+        scored = F.transform(own, lambda s: F.struct(
+            s["line"], s["last"], F.array_intersect(terms(s["p"]), vocabulary).alias("terms")))
+        scored = F.transform(scored, lambda s: F.struct(
+            s["line"], s["last"], s["terms"], model.probabilities(s["terms"]).alias("p")))
+        best = F.transform(scored, lambda s: F.struct(
+            s["line"], s["last"], s["terms"], F.array_max(s["p"]).alias("probability"),
+            F.array_position(s["p"], F.array_max(s["p"])).cast("int").alias("place")))
+        compared = F.transform(best, lambda s: F.struct(
+            s["line"], s["last"], s["place"], s["probability"],
+            F.when(s["place"] > 1, F.array_max(F.transform(
+                F.get(table, s["place"] - 2), lambda t: F.size(F.array_intersect(t, s["terms"])) / F.size(t)))).otherwise(0.0).alias("wording")))
+        return F.transform(compared, lambda s: F.struct(
+            s["line"].alias("line"), s["last"].alias("last"),
+            F.when((s["probability"] >= model.limit) & (s["wording"] >= MIN_WORDING), F.get(names, s["place"] - 1))
+            .otherwise(UNKNOWN).alias("family"), s["probability"].alias("probability"), s["wording"].alias("wording")))
+
+    def apart(a: Column, b: Column) -> Column:
+        return (a["last"] < b["line"]) | (b["last"] < a["line"])
+
+    def closer(sentence: Column, line: Column) -> Column:
+        """Whether the sentence says more; as much is enough for one within the line."""
+        within = (sentence["line"] == sentence["last"]) & (sentence["wording"] >= line["wording"])
+        return (sentence["family"] != UNKNOWN) & (
+            (line["family"] == UNKNOWN) | within | (sentence["wording"] > line["wording"]))
+
+    found = found.select("key", judged(F.col("lines")).alias("own"),
+                         judged(sentences(F.col("lines"), F.col("parts"), F.col("starts"))).alias("joined"))
+    found = found.withColumn("joined", F.filter("joined", lambda s: F.forall("own", lambda o: apart(s, o) | closer(s, o))))
+    left = F.filter("own", lambda o: F.forall("joined", lambda s: apart(s, o)))
+    entries = F.transform(F.array_sort(F.concat(left, "joined")), lambda s: F.struct(
+        *(s[c].alias(c) for c in ("line", "family", "probability", "wording"))))
+    none = F.array().cast("array<struct<line:int,family:string,probability:double,wording:double>>")
+    out = found.select(F.col("key").alias(key), F.coalesce(entries, none).alias("licences"))
     return out.withColumn("families", F.array_sort(F.array_distinct(F.filter(
         F.transform("licences", lambda s: s["family"]), lambda f: f != UNKNOWN))))

@@ -312,3 +312,27 @@ def test_licences(spark):
     assert [got[first + k].families for k in range(5)] == [["mit"], ["apache"], ["gpl"], ["cc-by-nc"], []]
     assert got[first].licences[0].line == 1 and got[first + 4].licences[0].family == "unknown"
     assert not any(got[i].licences for i in got if not first <= i < first + 5)
+
+
+def test_wrapped_licence_texts(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer."""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    both = "Licensed under the MIT License\nLicensed under the Apache License, Version 2.0"
+    texts = [mit, bsd, gpl, f"Copyright (c) 2020 A. Person\n\n{mit}", f"Tea is\nold. {gpl}\nMore tea\nis here.", both]
+    docs = documents(spark, texts + prose(40))
+    got = by_key(licences.scan(docs, licences.fit(spark, docs)))
+    assert [got[k].families for k in range(len(texts))] == [["mit"], ["bsd"], ["gpl"], ["mit"], ["gpl"], ["apache", "mit"]]
+    assert [e.line for e in got[3].licences if e.family == "mit"] == [2] and got[4].licences[0].line == 1
