@@ -10,6 +10,7 @@ unknown. Everything that reads documents is a DataFrame expression.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -53,22 +54,45 @@ NO_NOTICES = ["You need a driving license to rent a car.", "The software license
               "The apache helicopter landed under cover.", "The public was under the impression that the work was free.",
               "A fishing license costs 40 euros a year.", "The court ruled on the copyright of the song.",
               "The warranty of this product covers two years.", "Attribution of the painting remains disputed."]
-# Every notice has one of these; a paragraph without any is no licence notice.
-SIGNS = ["licens", "licenc", "copyright", "rights reserved", "cc by", "cc-by", "cc0", "creative commons", "public domain",
-         "the gpl", "the lgpl", "the agpl", "the mpl", "hereby granted", "redistribution and use"]
+# Names of licences, and how notices in the languages of the corpus use them.
+NAMES = {
+    "mit": ["MIT"], "apache": ["Apache 2.0"], "gpl": ["GPLv3", "GPL-3.0-or-later", "GNU GPL", "GNU General Public License"],
+    "lgpl": ["LGPLv3", "LGPL-2.1-or-later", "GNU LGPL", "GNU Lesser General Public License"],
+    "agpl": ["AGPLv3", "AGPL-3.0-or-later", "GNU AGPL", "GNU Affero General Public License"], "bsd": ["BSD", "BSD-3-Clause"],
+    "mpl": ["MPL 2.0", "Mozilla Public License 2.0"], "cc-by": ["CC BY 4.0"], "cc-by-sa": ["CC BY-SA 4.0"],
+    "cc-by-nc": ["CC BY-NC 4.0"], "public-domain": ["CC0 1.0"],
+}
+PHRASES = ["Released under {}.", "Distributed under {}.", "Licensed under {}.", "Available under the {} license.", "License: {}",
+           "SPDX-License-Identifier: {}", "{}-Lizenz", "Veröffentlicht unter der {}-Lizenz.", "Lizenziert unter {}.",
+           "Dieses Werk steht unter der {}.", "Publié sous licence {}.", "Distribué sous la licence {}.",
+           "Publicado bajo la licencia {}.", "Distribuido bajo licencia {}."]
+for _family, _names in NAMES.items():
+    NOTICES[_family] += [phrase.format(name) for name in _names for phrase in PHRASES]
+NOTICES["public-domain"] += ["Dieses Werk ist gemeinfrei.", "Cette œuvre est dans le domaine public.", "Esta obra es de dominio público."]
+NOTICES["all-rights-reserved"] += ["Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados."]
+NO_NOTICES += ["Er kam mit einer neuen Lizenz zurück.", "Mit dieser Lizenz darf man Taxi fahren.", "Die Lizenz kostet mit Steuern 40 Euro.",
+               "Elle a obtenu une licence de lettres.", "La licence de pêche coûte 40 euros.", "Perdió la licencia de conducir.",
+               "La licencia de pesca cuesta 40 euros."]
+# Every notice has one of these or a name; a text without any is no licence notice.
+SIGNS = ["licen[cs]", "lizen[zs]", "copyright", r"rights\s+reserved", r"rechte\s+vorbehalten", r"droits\s+réservés",
+         r"derechos\s+reservados", r"public\s+domain", r"domaine\s+public", r"dominio\s+público", "gemeinfrei",
+         r"creative\s+commons", r"cc[\s-]by", "cc0", r"hereby\s+granted", r"redistribution\s+and\s+use"]
+# The first words of the names count in any case, but those that are also ordinary words only in capitals.
+_FIRST = sorted({re.match("[A-Za-z]+?(?=v?[^A-Za-z]|$)", name)[0] for names in NAMES.values() for name in names})
+_CAPITALS = [name for name in _FIRST if name in ("CC", "MIT")]
+_ANY_CASE = [name.lower() for name in _FIRST if name not in _CAPITALS]
+_END = r"(?=v?\d|\P{L}|$)"
 
 
 def signed(text: Column) -> Column:
-    """Whether a text in lower case has a sign of a licence."""
-    found = F.contains(text, F.lit(SIGNS[0]))
-    for sign in SIGNS[1:]:
-        found = found | F.contains(text, F.lit(sign))
-    return found
+    """Whether a text has a sign of a licence."""
+    return (F.lower(text).rlike("|".join([*SIGNS, rf"(?<!\p{{L}})(?:{'|'.join(_ANY_CASE)}){_END}"]))
+            | text.rlike(rf"(?<!\p{{L}})(?:{'|'.join(_CAPITALS)}){_END}"))
 
 
 def terms(paragraph: Column) -> Column:
-    """Distinct words and word pairs, in lower case; numbers are all alike."""
-    clean = F.regexp_replace(F.lower(paragraph), r"\d+(\.\d+)*", "0")
+    """Distinct words and word pairs, in lower case; numbers are all alike, and apart from a name before them."""
+    clean = F.regexp_replace(F.lower(paragraph), r"v?\d+(\.\d+)*", " 0 ")
     words = F.filter(F.split(clean, r"[^\p{L}0]+"), lambda w: w != "")
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
     return F.array_distinct(F.concat(words, pairs))
@@ -111,7 +135,7 @@ def fit(spark: SparkSession, docs: DataFrame, text: str = "text", most: int = MA
     """
     families = [UNKNOWN, *NOTICES]
     known = [(float(k), p) for k, f in enumerate(families) for p in (NOTICES[f] if k else NO_NOTICES)]
-    plain = (docs.select(F.substring_index(text, "\n", 1).alias("p")).where(~signed(F.lower("p")))
+    plain = (docs.select(F.substring_index(text, "\n", 1).alias("p")).where(~signed(F.col("p")))
              .orderBy(F.xxhash64("p"), "p").limit(most).collect())
     rows = spark.createDataFrame([(n, n < len(known), *r) for n, r in enumerate(known + [(0.0, r["p"]) for r in plain])],
                                  "n int, notice boolean, label double, p string").coalesce(1)
@@ -148,7 +172,7 @@ def scan(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str =
     number of its first line. Sentences end at a full stop, exclamation or question mark, or with their paragraph.
     ``families`` lists the confirmed ones once. Both are empty for null and empty texts.
     """
-    found = docs.select(F.col(key).alias("key"), F.when(signed(F.lower(F.regexp_replace(text, r"\s+", " "))), F.transform(
+    found = docs.select(F.col(key).alias("key"), F.when(signed(F.col(text)), F.transform(
         F.split(text, "\n"), lambda p, n: F.struct(n.alias("line"), n.alias("last"), p.alias("p")))).alias("lines"))
     found = found.withColumn("parts", F.flatten(F.transform("lines", lambda s: F.transform(
         F.split(s["p"], r"(?<=[.!?])\s+"), lambda p: F.struct(s["line"].alias("line"), p.alias("p"))))))
@@ -164,7 +188,7 @@ def scan(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str =
     names = F.array(*map(F.lit, model.families))
 
     def judged(passages: Column) -> Column:
-        own = F.filter(passages, lambda s: signed(F.lower(s["p"])))
+        own = F.filter(passages, lambda s: signed(s["p"]))
         scored = F.transform(own, lambda s: F.struct(
             s["line"], s["last"], F.array_intersect(terms(s["p"]), vocabulary).alias("terms")))
         scored = F.transform(scored, lambda s: F.struct(

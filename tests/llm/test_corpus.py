@@ -336,3 +336,17 @@ the Free Software Foundation, either version 3 of the License, or
     got = by_key(licences.scan(docs, licences.fit(spark, docs)))
     assert [got[k].families for k in range(len(texts))] == [["mit"], ["bsd"], ["gpl"], ["mit"], ["gpl"], ["apache", "mit"]]
     assert [e.line for e in got[3].licences if e.family == "mit"] == [2] and got[4].licences[0].line == 1
+
+
+def test_short_and_foreign_licence_notices(spark):
+    notices = {"Released under GPLv3.": "gpl", "Distributed under GPL-3.0-or-later.": "gpl", "MIT-Lizenz": "mit",
+               "Released under MIT.": "mit", "Dieses Programm steht unter der MIT-Lizenz.": "mit", "Publié sous licence Apache 2.0.": "apache",
+               "Este trabajo se publica bajo la licencia CC BY-SA 4.0.": "cc-by-sa", "Alle Rechte vorbehalten.": "all-rights-reserved",
+               "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl"}
+    others = ["Er kam mit einer Lizenz zum Angeln.", "Sie fuhr mit dem Zug."]
+    docs = documents(spark, [*notices, *others, *prose(40)])
+    got = by_key(licences.scan(docs, licences.fit(spark, docs)))
+    assert {text: got[k].families for k, text in enumerate(notices)} == {text: [family] for text, family in notices.items()}
+    assert [e.family for e in got[len(notices)].licences] == ["unknown"] and not got[len(notices) + 1].licences
+    every = [p for own in licences.NOTICES.values() for p in own]
+    assert not spark.createDataFrame([(p,) for p in every], "p string").where(~licences.signed(F.col("p"))).collect()
