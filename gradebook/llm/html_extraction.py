@@ -31,6 +31,20 @@ _NEVER = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
            "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "input"}
+# End tags that HTML lets authors leave out: the tags that imply them, and the elements that shield outer ones.
+_CELLS, _ROWS = {"td", "th"}, {"thead", "tbody", "tfoot"}
+_TABLES, _HEADINGS = {"table"}, {"h1", "h2", "h3", "h4", "h5", "h6"}
+_MAX_DEPTH = 512
+_BLOCKS = {"address", "article", "aside", "blockquote", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure",
+           "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "main", "menu", "nav", "ol", "p", "pre",
+           "search", "section", "table", "ul", "li", "dt", "dd", "center", "summary"}
+_IMPLIED = {**{name: ({"p"}, _CELLS | _TABLES | {"caption", "button"}) for name in _BLOCKS},
+            **{name: (_CELLS | {"caption"}, _TABLES) for name in _CELLS},
+            "tr": (_CELLS | {"tr", "caption"}, _TABLES), **{name: (_CELLS | _ROWS | {"tr", "caption"}, _TABLES) for name in _ROWS},
+            "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"})}
+_ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+_ITEM_SHIELDS = (_BLOCKS - {"address", "div", "p", "li", "dt", "dd"}) | _CELLS | {"button"}
+_IN_HEAD = {"title", "meta", "link", "script", "style", "base", "noscript", "template", "head"}
 # Words in a class, id or role that mark menus, headers, sidebars, notices, adverts and reader comments.
 _UNWANTED = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "promotion", "banner",
              "cookie", "cookies", "consent", "gdpr", "notice", "alert", "popup", "modal", "newsletter", "subscribe",
@@ -56,6 +70,39 @@ def _left_out(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _cut(path: list[str], names: set[str], shields: set[str]) -> None:
+    """Ends the outermost open element of these names that no shield lies over, with all inside it."""
+    end = len(path)
+    for place in range(len(path) - 1, -1, -1) if not names.isdisjoint(path) else ():
+        if path[place] in names:
+            end = place
+        elif path[place] in shields:
+            break
+    del path[end:]
+
+
+def _start(path: list[str], name: str) -> None:
+    """Ends the open elements whose end tag may be left out before this start tag."""
+    if name not in _IN_HEAD:
+        _cut(path, {"head"}, set())
+    if name in _ITEMS:
+        _cut(path, _ITEMS[name], _ITEM_SHIELDS)
+    if name in _IMPLIED:
+        _cut(path, *_IMPLIED[name])
+
+
+def _end(path: list[str], name: str) -> None:
+    """Ends the innermost open element of that name with all inside it; an end tag without one changes nothing."""
+    names = _HEADINGS if name in _HEADINGS else {name}
+    shields = _TABLES if name in _CELLS | _ROWS | {"tr", "caption"} else _TABLES | _CELLS if name != "table" else set()
+    for place in range(len(path) - 1, -1, -1) if not names.isdisjoint(path) else ():
+        if path[place] in names:
+            del path[place:]
+            break
+        if path[place] in shields or name == "li" and path[place] in ("ul", "ol"):
+            break
+
+
 def blocks(page: str | None) -> list[tuple[int, str]]:
     """Text blocks with their level: 2 in an article element, 1 in a main element, 0 elsewhere in the body.
 
@@ -64,18 +111,19 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
     page = page or ""
     found: list[tuple[int, str]] = []
     text: list[str] = []
-    article = main = at = 0
-    skipped, depth = "", 0
+    at = level = 0
+    path: list[str] = []  # Open elements; of text markup only what is left out.
+    skipped = -1  # Place of the left-out one in the path.
 
     def close() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         if block:
-            found.append((2 if article else 1 if main else 0, block))
+            found.append((level, block))
         text.clear()
 
     while at < len(page):
         tag = _TAG.search(page, at)
-        if not skipped:
+        if skipped < 0:
             text.append(page[at:tag.start() if tag else len(page)])
         if not tag:
             break
@@ -87,21 +135,32 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
         if opens and name in _RAW:
             end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif skipped:
-            depth += (name == skipped) * (1 if opens else -1)
-            if not depth:
-                skipped = ""
-        elif opens and name not in _VOID and _left_out(name, tag[3], article > 0):
-            if name not in _INLINE:
-                close()
-            skipped, depth = name, 1
-        elif name == "br":
-            text.append(" ")
-        elif name not in _INLINE:
+            continue
+        if name == "br":
+            if skipped < 0:
+                text.append(" ")
+            continue
+        inline = name in _INLINE
+        if opens:
+            _start(path, name)
+        elif name not in ("html", "body"):
+            _end(path, name)
+        if len(path) <= skipped:
+            skipped = -1
+        if skipped >= 0:
+            if opens and name not in _VOID and (name == path[skipped] or not inline and len(path) < _MAX_DEPTH):
+                path.append(name)
+            continue
+        if not inline:
             close()
-            article += (name == "article") * (1 if opens else -1)
-            main += (name == "main") * (1 if opens else -1)
-            article, main = max(article, 0), max(main, 0)
+        if opens and name not in _VOID:
+            if _left_out(name, tag[3], "article" in path):
+                skipped = len(path)
+                path.append(name)
+            elif not inline and len(path) < _MAX_DEPTH:
+                path.append(name)
+        if not inline and skipped < 0:
+            level = 2 if "article" in path else 1 if "main" in path else 0
     close()
     return found
 

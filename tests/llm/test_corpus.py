@@ -283,6 +283,17 @@ def test_article_text():
     assert html_extraction.blocks(None) == html_extraction.blocks("") == html_extraction.blocks("<nav>a") == []
 
 
+def test_left_out_elements_end_without_their_end_tag():
+    cases = ["<p class=ad>Buy<p>Text", "<div><p class=ad>Buy</div>Text", "<ul><li class=ad>Buy<li>Text</ul>",
+             "<dl><dt class=ad>Buy<dd>Text</dl>", "<table><tr class=ad><td>Buy<tr><td>Text</table>",
+             "<table><tr><td class=ad>Buy<td>Text</table>", "<p class=ad>Buy<b>now</b><ul><li>Text</ul>",
+             "<ul><li class=ad>Buy<ul><li>now<li>here</ul><li>Text</ul>", "<div><span class=ad>Buy</div>Text",
+             "<div class=ad>Buy<p>now<p>here</div>Text"]
+    for body in cases:
+        assert html_extraction.blocks(page(f"<article>{body}</article>")) == [(2, "Text")], body
+    assert html_extraction.blocks("<head><title>T</title><body>Text") == [(0, "Text")]
+
+
 def test_text_that_a_host_repeats_is_removed(spark):
     shared = "all prices on this site include tax and free delivery worldwide"
     own = prose(12, words=30)
