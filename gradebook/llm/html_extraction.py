@@ -51,6 +51,27 @@ _UNWANTED = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "spon
              "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "sidebar", "complementary", "contentinfo",
              "footer", "comment", "comments", "disqus", "replies", "respond", "share", "sharing", "social", "related",
              "recommended", "search", "pagination", "widget", "toolbar"}
+# In an article a name must be made of such words and these alone: "related-posts" is a list of links, "related-work" is not.
+_BESIDE = {"area", "articles", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "container", "content", "form", "group",
+           "header", "icons", "inline", "inner", "item", "items", "left", "link", "links", "list", "media", "news", "outer", "panel", "post", "posts",
+           "right", "section", "signup", "slot", "stories", "thread", "title", "top", "unit", "wrap", "wrapper"}
+_READERS = {"comment", "comments", "disqus", "replies", "respond"}
+PROSE_WORDS = 8
+
+
+def _words(value: str) -> set[str]:
+    return set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower()))
+
+
+def _unwanted_name(value: str) -> bool:
+    """Whether one of the names is known as a whole."""
+    return any((found := _words(one)) & _UNWANTED and found <= _UNWANTED | _BESIDE for one in value.split())
+
+
+def _may_be_prose(name: str, attributes: str) -> bool:
+    """Whether an element in an article has an id that marks a menu or advert, or was made from a heading."""
+    return name not in _HEADINGS | _INLINE and any(
+        key.lower() == "id" and _unwanted_name("".join(values)) for key, *values, _ in _ATTRIBUTE.findall(attributes))
 
 
 def _left_out(name: str, attributes: str, in_article: bool) -> bool:
@@ -64,8 +85,12 @@ def _left_out(name: str, attributes: str, in_article: bool) -> bool:
                 key.lower() == "style" and re.search(r"display\s*:\s*none", value)):
             return True
         if key.lower() in ("class", "id", "role"):
-            found = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", "".join(values)).lower()))
-            if found & _UNWANTED or "header" in found and not in_article:
+            found = _words("".join(values))
+            if not in_article:
+                if found & _UNWANTED or "header" in found:
+                    return True
+            elif _unwanted_name("".join(values)) and (
+                    key.lower() != "id" or found & _READERS and name not in _HEADINGS | _INLINE):
                 return True
     return False
 
@@ -107,6 +132,8 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
     """Text blocks with their level: 2 in an article element, 1 in a main element, 0 elsewhere in the body.
 
     Character references are decoded and white space within a block is one space. Null and empty pages have none.
+    A part of an article whose id alone speaks against it stays if most of its words are in blocks of at least
+    ``PROSE_WORDS`` words that are not mostly links.
     """
     page = page or ""
     found: list[tuple[int, str]] = []
@@ -114,17 +141,31 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
     at = level = 0
     path: list[str] = []  # Open elements; of text markup only what is left out.
     skipped = -1  # Place of the left-out one in the path.
+    prose: list[int] = []  # Words of each block, negative if it isn't prose.
+    doubtful: list[tuple[int, int]] = []  # Places in the path of parts to judge at their end, and their first blocks.
+    linked, in_link = 0, False
 
     def close() -> None:
+        nonlocal linked
         block = " ".join(html.unescape("".join(text)).split())
         if block:
             found.append((level, block))
+            size = block.count(" ") + 1
+            prose.append(size if size >= PROSE_WORDS and 2 * linked < size else -size)
         text.clear()
+        linked = 0
+
+    def judge(depth: int) -> None:
+        while doubtful and depth <= doubtful[-1][0]:
+            first = doubtful.pop()[1]
+            if sum(prose[first:]) <= 0:
+                del found[first:], prose[first:]
 
     while at < len(page):
         tag = _TAG.search(page, at)
         if skipped < 0:
             text.append(page[at:tag.start() if tag else len(page)])
+            linked += len(text[-1].split()) if in_link else 0
         if not tag:
             break
         at = tag.end()
@@ -151,17 +192,23 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
             if opens and name not in _VOID and (name == path[skipped] or not inline and len(path) < _MAX_DEPTH):
                 path.append(name)
             continue
+        if name == "a":
+            in_link = opens
         if not inline:
             close()
+            judge(len(path))
         if opens and name not in _VOID:
             if _left_out(name, tag[3], "article" in path):
                 skipped = len(path)
                 path.append(name)
             elif not inline and len(path) < _MAX_DEPTH:
+                if "article" in path and _may_be_prose(name, tag[3]):
+                    doubtful.append((len(path), len(found)))
                 path.append(name)
         if not inline and skipped < 0:
             level = 2 if "article" in path else 1 if "main" in path else 0
     close()
+    judge(0)
     return found
 
 

@@ -294,6 +294,18 @@ def test_left_out_elements_end_without_their_end_tag():
     assert html_extraction.blocks("<head><title>T</title><body>Text") == [(0, "Text")]
 
 
+def test_names_made_from_headings_stay():
+    said = "this part of the article says something in a whole sentence"
+    kept = ["<h2 id=related-work>{}</h2>", "<section id=search-algorithms>{}</section>", "<section id=social-history>{}</section>",
+            "<section id=search><p>{}</p></section>", "<h2><span id=search>{}</span></h2>", "<div class=social-history>{}</div>"]
+    for body in kept:
+        assert html_extraction.blocks(page(f"<article>{body.format(said)}</article>")) == [(2, said)], body
+    gone = ["<div class=related-posts>{}</div>", "<section id=related><a href=x>{}</a></section>", "<section id=promo>Buy now</section>",
+            "<div id=comments>{}</div>", "<div class='box socialShare'>{}</div>"]
+    for body in gone:
+        assert html_extraction.blocks(page(f"<article>{body.format(said)}<p>End</article>")) == [(2, "End")], body
+
+
 def test_text_that_a_host_repeats_is_removed(spark):
     shared = "all prices on this site include tax and free delivery worldwide"
     own = prose(12, words=30)
