@@ -1,9 +1,9 @@
 """Main text of web pages, by page structure and by what pages of one host repeat.
 
-Each page is cut into text blocks, leaving out elements that never hold the article. Then the blocks' words of up to
-``PAGES_AT_ONCE`` pages of a host are laid end to end and their suffixes sorted to the depth of ``RUN`` words. Runs of
-at least that length that a large share of these pages have outside their article elements are boilerplate; they are
-removed, and what is unique stays. A passage that only articles repeat is a quotation, and stays too.
+Each page is cut into text blocks, leaving out elements that never hold the article. Runs of ``RUN`` words that at least
+``MIN_PAGES`` pages of a host have outside their article elements are boilerplate; they are removed, and what is unique
+stays. The pages of each run are counted over the whole host. A passage that only articles repeat is a quotation, and
+stays too.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gradebook.llm.texts import mix, windows, words
+
 RUN = 8
 PAGES_AT_ONCE = 512
-MAX_SENT_HOSTS = 1_000_000
 MIN_PAGES = 5
-MIN_SHARE = 0.3
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""([\w:-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""")
@@ -212,93 +213,83 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
     return found
 
 
-def repeated(codes: np.ndarray, page: np.ndarray, article: np.ndarray, pages: int) -> np.ndarray:
-    """Which words lie in a run that many pages have outside article elements.
+def runs(own: list[tuple[int, str]], host: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every run of these blocks' words; the same run differs between hosts."""
+    data = np.frombuffer(" ".join(block for _, block in own).encode(errors="replace"), np.uint8)
+    at, code = windows(words(data, np.array([0, len(data)])), RUN)
+    return at, mix(code ^ np.uint64(host % (1 << 64))).view(np.int64)
 
-    ``codes`` number the words of all pages end to end; ``article`` marks those in article elements.
-    """
-    covered = np.zeros(len(codes), bool)
-    if pages < MIN_PAGES or len(codes) < RUN:
-        return covered
-    # Ranks of suffixes by their first 1, 2, 4 ... words, each from two ranks of half the depth.
-    rank, depth = codes.astype(np.int64), 1
-    while depth < RUN:
-        rank = np.unique(rank[:-depth] * (len(codes) + 1) + rank[depth:], return_inverse=True)[1]
-        depth *= 2
-    start = np.flatnonzero(page[:len(rank)] == page[depth - 1:])
-    before = np.concatenate([[0], np.cumsum(article)])
-    outside = start[before[start + depth] == before[start]]
-    order = np.lexsort((page[outside], rank[outside]))
-    own, of = rank[outside][order], page[outside][order]
-    new = np.ones(len(own), bool)
-    new[1:] = (own[1:] != own[:-1]) | (of[1:] != of[:-1])
-    spread = np.bincount(own[new], minlength=int(rank.max()) + 1 if len(rank) else 0)
-    common = start[spread[rank[start]] >= max(MIN_PAGES, MIN_SHARE * pages)]
-    for step in range(depth):
-        covered[common + step] = True
-    return covered
 
+def framing(own: list[tuple[int, str]], host: int = 0) -> np.ndarray:
+    """Hashes of the distinct runs that a page has outside article elements."""
+    parts = [runs(list(part), host)[1] for inside, part in groupby(own, lambda block: block[0] == 2) if not inside]
+    return np.unique(np.concatenate([np.zeros(0, np.int64), *parts]))
 
-def unique_texts(pages: list[list[tuple[int, str]]]) -> list[str]:
-    """The main text of each page, without the runs that these pages share.
 
-    It is made of the blocks of the highest level the page has, joined by spaces.
-    """
-    split = [[(level, word) for level, block in own for word in block.split(" ")] for own in pages]
-    numbers: dict[str, int] = {}
-    codes = np.array([numbers.setdefault(word, len(numbers)) for own in split for _, word in own], np.int64)
-    article = np.array([level == 2 for own in split for level, _ in own], bool)
-    page = np.repeat(np.arange(len(pages)), [len(own) for own in split])
-    covered = repeated(codes, page, article, len(pages))
-    texts, at = [], 0
-    for own in split:
-        best = max((level for level, _ in own), default=0)
-        texts.append(" ".join(word for (level, word), gone in zip(own, covered[at:at + len(own)], strict=True)
-                              if level == best and not gone))
-        at += len(own)
-    return texts
+def unique_text(own: list[tuple[int, str]], common: np.ndarray, host: int = 0) -> str:
+    """The blocks of the highest level the page has, joined by spaces, without the runs in ``common``."""
+    best = max((level for level, _ in own), default=0)
+    at, code = runs(own, host) if len(common) else (np.zeros(0, int),) * 2
+    covered = np.zeros(sum(block.count(" ") + 1 for _, block in own), bool)
+    for step in range(RUN):
+        covered[at[np.isin(code, common)] + step] = True
+    split = ((level, word) for level, block in own for word in block.split(" "))
+    return " ".join(word for (level, word), gone in zip(split, covered, strict=True) if level == best and not gone)
+
+
+def unique_texts(pages: list[list[tuple[int, str]]]) -> list[str]:
+    """The main text of each page, if these are all pages of a host."""
+    code, count = np.unique(np.concatenate([framing(own) for own in pages]), return_counts=True)
+    return [unique_text(own, code[count >= MIN_PAGES]) for own in pages]
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """Key, url, ``text`` and ``n_chars`` (characters) for every page; pages without an article have an empty text.
 
-    The pages of a host are compared with each other; those of a larger one are dealt by a hash to parts of about
-    ``PAGES_AT_ONCE`` pages, and what a share of all its pages repeats, about that share of each part repeats too.
-    Pages without a url count as one host.
+    Pages without a url count as one host. Pages are dealt by a hash to parts of about ``PAGES_AT_ONCE``, whatever their
+    host, and each part gets those common runs that its pages have.
     """
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("html"),
-                        F.coalesce(F.lower(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)", 1)), F.lit("")).alias("host"),
-                        F.xxhash64(key).alias("turn"))
-    large = (rows.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") > PAGES_AT_ONCE)
-             .select("host", F.ceil(F.col("n") / PAGES_AT_ONCE).alias("parts")))
-    # Up to a million such hosts are sent to the pages; beyond that, pages and hosts are shuffled.
-    large = F.broadcast(large) if large.count() <= MAX_SENT_HOSTS else large
-    ordered = (rows.join(large, "host", "left")
-               .withColumn("part", F.pmod("turn", F.coalesce("parts", F.lit(1)))).drop("turn", "parts")
-               .repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "host", "part")
-               .sortWithinPartitions("host", "part"))
+    parts = max(1, -(-pages.count() // PAGES_AT_ONCE))
+    host = F.coalesce(F.lower(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
+    rows = pages.select(F.pmod(F.xxhash64(key, url), F.lit(parts)).alias("part"), F.xxhash64(host).alias("host"),
+                        F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("html"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, h, p in zip(*(batch.column(c) for c in ("part", "host", "html")), strict=True):
+                found = framing(blocks(p.as_py()), h.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), part.as_py())), pa.array(found)], ["part", "run"])
+
+    common = (rows.select("part", "host", "html").mapInArrow(count, "part long, run long")
+              .groupBy("run").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"))
+              .where(F.col("n") >= MIN_PAGES).select(F.explode("parts").alias("part"), "run"))
+    # The common runs of a part come before its pages.
+    both = common.unionByName(rows, allowMissingColumns=True)
+    ordered = (both.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
+               .sortWithinPartitions("part", F.col("run").isNull()))
     schema = T.StructType([T.StructField(key, pages.schema[key].dataType), T.StructField(url, T.StringType()),
                            T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple] = []
-        group = None
-
-        def out() -> pa.RecordBatch:
-            texts = unique_texts([own for _, _, own in waiting])
-            made = pa.RecordBatch.from_arrays([pa.array([k for k, _, _ in waiting], key_type), pa.array([u for _, u, _ in waiting], pa.string()),
-                                               pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], schema.names)
-            waiting.clear()
-            return made
-
+        at, own, known = None, [], None
         for batch in batches:
-            key_type = batch.column("key").type
-            for k, u, h, n, p in zip(*(batch.column(c) for c in ("key", "url", "host", "part", "html")), strict=True):
-                if waiting and (h.as_py(), n.as_py()) != group:
-                    yield out()
-                group = h.as_py(), n.as_py()
-                waiting.append((k.as_py(), u.as_py(), blocks(p.as_py())))
-        if waiting:
-            yield out()
+            texts, places = [], []
+            part, code = batch.column("part").to_numpy(), batch.column("run")
+            is_page = code.is_null().to_numpy(zero_copy_only=False)
+            code = code.fill_null(0).to_numpy()
+            edges = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (is_page[1:] != is_page[:-1])]))
+            for a, b in zip(edges, [*edges[1:], len(part)], strict=True):
+                if part[a] != at:
+                    at, own, known = part[a], [], None
+                if not is_page[a]:
+                    own.append(code[a:b].copy())
+                    continue
+                known = np.concatenate([np.zeros(0, np.int64), *own]) if known is None else known
+                for k in range(a, b):
+                    texts.append(unique_text(blocks(batch.column("html")[k].as_py()), known, batch.column("host")[k].as_py()))
+                    places.append(k)
+            taken = batch.take(pa.array(places, pa.int64()))
+            yield pa.RecordBatch.from_arrays([taken.column("key"), taken.column("url"), pa.array(texts, pa.string()),
+                                              pa.array([len(t) for t in texts], pa.int64())], schema.names)
 
     return ordered.mapInArrow(run, schema)

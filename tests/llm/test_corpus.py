@@ -316,6 +316,16 @@ def test_text_that_a_host_repeats_is_removed(spark):
     assert (got[20].text, got[21].text, got[22].n_chars) == ("", shared, 0)
 
 
+def test_repeated_text_is_counted_over_the_whole_host(spark):
+    """A notice on a few of a large host's pages goes from all of them, and stays on hosts with fewer of it."""
+    notice = "this shop is closed on public holidays and on every second monday"
+    own = prose(1300, words=12)
+    rows = [(i, "http://large.example/p" if i < 1296 else "http://small.example/p",
+             page((f"<div>{notice}</div>" if i % 100 == 0 or i >= 1296 else "") + f"<div>{t}</div>")) for i, t in enumerate(own)]
+    got = by_key(html_extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert all(got[i].text == (f"{notice} " if i >= 1296 else "") + " ".join(t.split()) for i, t in enumerate(own))
+
+
 def test_only_text_repeated_outside_articles_is_removed():
     """A passage quoted by every article stays; a line of the page frame goes, also where an article has it."""
     quoted, frame = "to be or not to be that is the question", "sign up today and never miss another one of our offers"
