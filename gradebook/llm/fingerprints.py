@@ -95,13 +95,15 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     The edit replaces the last quarter of the characters by as many from the start of the next document by key
     (after the last, the first). ``near_edited`` and ``near_next`` are the likeness of the document to its edit and
-    to the next document. A null text is empty. Keys are unique numbers.
+    to the next document. A null text is empty. Keys are unique numbers; documents without a key have no place in the
+    order, so an empty text follows each of them.
 
     Texts are shuffled once, by ranges of the key. The first document of each range is also sent to the range
     before, so no task needs to see more than two documents at a time.
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    every_row = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    rows = every_row.where(F.col("key").isNotNull())
     rows = rows.withColumn("bucket", value_buckets(rows, "key", buckets))
     heads = rows.groupBy("bucket").agg(F.min("key").alias("key"))
     # One row a bucket: their order and the broadcast stay as small as the number of buckets.
@@ -118,7 +120,7 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
               ("edited_fingerprint", T.StringType()), ("near_edited", T.DoubleType()), ("near_next", T.DoubleType())]
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), *(T.StructField(*f) for f in fields)])
 
-    def described(own: list[tuple[int, str]], tail: str) -> pa.RecordBatch:
+    def described(own: list[tuple[int | None, str]], tail: str) -> pa.RecordBatch:
         keys, texts = [k for k, _ in own], [t for _, t in own]
         following = [*texts[1:], tail]
         edited = [t[:len(t) - len(t) // 4] + n[:len(t) // 4] for t, n in zip(texts, following, strict=True)]
@@ -143,4 +145,9 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                     waiting.append((k, t))
                     size += len(t)
 
-    return ordered.mapInArrow(run, schema)
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for t in batch.column("text"):
+                yield described([(None, t.as_py())], "")
+
+    return ordered.mapInArrow(run, schema).union(every_row.where(F.col("key").isNull()).mapInArrow(alone, schema))

@@ -123,6 +123,16 @@ def test_fingerprints_of_edits(spark):
     assert fingerprints.compare_edits(documents(spark, [])).count() == 0
 
 
+def test_fingerprints_without_a_key(spark):
+    texts = prose(12)
+    docs = documents(spark, texts)
+    odd = docs.withColumn("doc_id", F.when(F.col("doc_id") != 3, F.col("doc_id")))
+    got, plain = by_key(fingerprints.compare_edits(odd)), by_key(fingerprints.compare_edits(docs.where("doc_id <> 3")))
+    assert {k: v for k, v in got.items() if k is not None} == plain and len(got) == 12
+    assert got[None].fingerprint == fingerprints.encoded(fingerprints.fingerprints([texts[3]]))[0]
+    assert got[None].near_next == 0 and got[None].n_chars == len(texts[3])
+
+
 def test_fingerprints_add_and_subtract():
     whole, turned, part = fingerprints.encoded(fingerprints.fingerprints(["a b c d\ne\nf g", "f g\na b c d\ne", "a b c d\nf g"]))
     assert whole == turned != part
