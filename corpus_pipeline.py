@@ -7,6 +7,7 @@ Every stage is a function of (session, documents, folder of the tables) and retu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradebook.llm import jobs, mixing, near_dedup, quality_classifier, quality_rules, sentencepieces, statistics
 from gradebook.llm.texts import stage, table
@@ -25,7 +26,15 @@ def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group whose five-word shingles are at least 80% alike."""
+    """Keeps one document of each group whose five-word shingles are at least 80% alike.
+
+    If ids are missing or repeated, rows are told apart by numbers of their own; copies of a row with an id go, too.
+    """
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+        kept = near_dedup.near_duplicates(rows, key="_row").where("kept").select("_row")
+        rows = rows.join(kept, "_row", "left_semi").select(*docs.columns)
+        return rows.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(rows.where("doc_id is null"))
     kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 

@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gradebook.llm import (fingerprints, html_extraction, licences, mixing, near_dedup, prediction, quality_classifier,
                            quality_rules, sentencepieces, statistics, token_counts)
 from gradebook.llm.components import components
@@ -133,6 +134,14 @@ def test_fingerprints_without_a_key(spark):
     assert got[None].near_next == 0 and got[None].n_chars == len(texts[3])
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    a, b, c, d = prose(4)
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (2, d), (3, ""), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert Counter(map(tuple, got.collect())) == Counter([(1, a), (None, b), (None, c), (2, d), (3, "")])
+
+
 def test_fingerprints_add_and_subtract():
     whole, turned, part = fingerprints.encoded(fingerprints.fingerprints(["a b c d\ne\nf g", "f g\na b c d\ne", "a b c d\nf g"]))
     assert whole == turned != part
