@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook.llm import (
+    alignment,
+    byte_pairs,
+    centroids,
     fingerprints,
     html_extraction,
     licences,
@@ -60,6 +63,28 @@ def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     return sentencepieces.round_trips(table(spark, root, "documents"), piece_model())
 
 
+def byte_pair_ranks() -> str:
+    """The byte-level rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def encode_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of the byte-level BPE ids of every document and of the bytes they decode to."""
+    return byte_pairs.round_trips(table(spark, root, "documents"), byte_pair_ranks())
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in every document."""
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return alignment.score_links(table(spark, root, "documents"), byte_level, piece_model()).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, with exact integer distances."""
+    return centroids.cluster_vectors(table(spark, root, "embeddings"))
+
+
 def score_language(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is under a language model of nine tenths of the corpus."""
     docs = table(spark, root, "documents")
@@ -75,8 +100,7 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def count_section_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, by line."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return token_counts.section_tokens(table(spark, root, "documents"), ranks)
+    return token_counts.section_tokens(table(spark, root, "documents"), byte_pair_ranks())
 
 
 def tree_levels() -> list[Column]:

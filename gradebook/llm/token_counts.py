@@ -6,33 +6,30 @@ search. A token that crosses a boundary belongs to the section of its first byte
 
 from __future__ import annotations
 
-import base64
 import hashlib
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from gradebook.llm.byte_pairs import ByteCodec, read_ranks
 from gradebook.llm.texts import map_texts
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 class Tokenizer:
     """A byte-pair encoding from a rank file, with the length of every token in bytes."""
 
-    def __init__(self, ranks: bytes, pattern: str = PATTERN):
-        pairs = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=pairs, special_tokens={})
+    def __init__(self, ranks: bytes):
+        pairs = read_ranks(ranks)
+        self.codec = ByteCodec(pairs)
         self.size = np.zeros(max(pairs.values()) + 1, np.int64)
         self.size[list(pairs.values())] = [len(token) for token in pairs]
 
     def ends(self, text: str) -> np.ndarray:
         """Where each token of the text ends, in bytes."""
-        return np.cumsum(self.size[np.array(self.encoding.encode_ordinary(text), np.int64)])
+        return np.cumsum(self.size[self.codec.encode(text)])
 
 
 def _tokenizer(ranks: bytes, cache: dict[bytes, Tokenizer] = {}) -> Tokenizer:
