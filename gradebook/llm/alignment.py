@@ -92,10 +92,11 @@ def overlaps(first: Tokens, second: Tokens) -> pd.DataFrame:
     """Every pair of tokens ``a`` of ``first`` and ``b`` of ``second`` (places in them) that share a byte, in order."""
     a = pd.DataFrame({"doc": first.doc, "start": first.start, "a": np.arange(len(first.doc))})
     b = pd.DataFrame({"doc": second.doc, "start": second.start, "b": np.arange(len(second.doc))})
-    pairs = pd.concat([pd.merge_asof(a, b, on="start", by="doc")[["a", "b"]], pd.merge_asof(b, a, on="start", by="doc")[["a", "b"]]])
-    # Both directions find the pairs that start together. Sorting by both places puts those copies side by side.
-    pairs = pairs.sort_values(["a", "b"], ignore_index=True)
-    return pairs[(pairs != pairs.shift()).any(axis=1)].reset_index(drop=True)
+    covering = pd.merge_asof(a, b, on="start", by="doc"), pd.merge_asof(b, a, on="start", by="doc")
+    # Both directions find the pairs that start together; the second one's are left out.
+    inside = first.start[covering[1]["a"].to_numpy()] != second.start
+    pairs = pd.concat([covering[0], covering[1][inside]], ignore_index=True)
+    return pairs[["a", "b"]].iloc[np.argsort(pairs["start"].to_numpy(), kind="stable")].reset_index(drop=True)
 
 
 class Aligner:
@@ -116,15 +117,19 @@ class Aligner:
                         for side, marks in ((self.first, ",|"), (self.second, ",;"))]
 
     def tokens(self, texts: list[str | None]) -> tuple[Tokens, Tokens]:
-        """The tokens of both sides. Texts that either doesn't reproduce, and null and empty ones, have none."""
+        """The tokens of both sides. Texts that the pieces don't reproduce, and null and empty ones, have none.
+
+        Byte-level tokens reproduce every text.
+        """
         sides: tuple[list, list] = [], []
         at = 0
         offsets = []
         for text, second in zip(texts, self.model.encode([t or "" for t in texts], num_threads=1), strict=True):
             whole = b" " + (text or "").encode()
-            first = self.codec.encode(" " + text) if text else []
-            if not text or b"".join([self.second[i] for i in second]) != whole or b"".join([self.first[i] for i in first]) != whole:
+            if not text or b"".join(map(self.second.__getitem__, second)) != whole:
                 first, second = [], []
+            else:
+                first = self.codec.encode(" " + text)
             for side, ids in zip(sides, (first, second), strict=True):
                 side.append(np.asarray(ids, np.int64))
             offsets.append(at)
@@ -142,15 +147,14 @@ class Aligner:
         end = end + (np.array(offsets, np.int64) - before)[doc]
         return Tokens(doc, end - length, end, code)
 
-    def group_text(self, first: Tokens, second: Tokens, ends: np.ndarray) -> np.ndarray:
-        """All tokens in the order of their groups, those of the first side ahead, each with the mark that follows it."""
-        parts, order = [], []
-        for side, (tokens, size) in enumerate(((first, len(self.first)), (second, len(self.second)))):
-            group = np.searchsorted(ends, tokens.end)
-            last = np.append(group[1:] != group[:-1], True) if len(group) else np.zeros(0, bool)
-            parts.append(self.written[side][tokens.code + last * size])
-            order.append(2 * group + side)
-        return np.concatenate(parts)[np.argsort(np.concatenate(order), kind="stable")]
+    def group_text(self, sides: tuple[Tokens, Tokens], last: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """All tokens in the order of their groups, those of the first side ahead, each with the mark that follows it.
+
+        ``last`` tells of each token whether it ends a group.
+        """
+        parts = [written[tokens.code + ends * (len(written) // 2)] for written, tokens, ends in zip(self.written, sides, last, strict=True)]
+        group = [np.cumsum(ends) - ends for ends in last]
+        return np.concatenate(parts)[np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")]
 
 
 def _aligner(byte_level: bytes, pieces: bytes, cache: dict[bytes, Aligner] = {}) -> Aligner:
@@ -197,15 +201,16 @@ def _aligned(own: Aligner, texts: list[str | None]) -> list[pa.Array]:
     a, b = pairs["a"].to_numpy(np.int64), pairs["b"].to_numpy(np.int64)
     together = first.end[a] == second.end[b]
     a, b = a[together], b[together]
-    ends = np.unique(first.end[a])
+    last = np.zeros(len(first.end), bool), np.zeros(len(second.end), bool)
+    last[0][a] = last[1][b] = True
     rows = np.arange(len(texts) + 1)
-    words = own.group_text(first, second, ends)
+    words = own.group_text((first, second), last)
     cuts = np.searchsorted(first.doc, rows) + np.searchsorted(second.doc, rows)
     checksums = ["" if x == y else hashlib.sha256("".join(words[x:y].tolist())[:-1].encode()).hexdigest()
                  for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
     links = np.searchsorted(own.links, first.code[a] * len(own.second) + second.code[b]).astype(np.int32)
     return [pa.array(np.bincount(first.doc, minlength=len(texts))), pa.array(np.bincount(second.doc, minlength=len(texts))),
-            pa.array(np.bincount(first.doc[np.searchsorted(first.end, ends)], minlength=len(texts))), pa.array(checksums, pa.string()),
+            pa.array(np.bincount(first.doc[last[0]], minlength=len(texts))), pa.array(checksums, pa.string()),
             pa.ListArray.from_arrays(pa.array(np.searchsorted(first.doc[a], rows).astype(np.int32)), pa.array(links))]
 
 

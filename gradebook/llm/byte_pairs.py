@@ -63,8 +63,8 @@ class ByteCodec:
     def encode(self, text: str) -> np.ndarray:
         """The ids of the text as unsigned 32-bit integers; special tokens have no meaning in it."""
         if len(text) < 1000:
-            return self.library.encode_to_numpy(text, disallowed_special=())
-        return np.concatenate([encoder.encode_to_numpy(part, disallowed_special=()) for encoder, part in self._parts(text)])
+            return np.array(self.library.encode_ordinary(text), np.uint32)
+        return np.concatenate([np.array(encoder.encode_ordinary(part), np.uint32) for encoder, part in self._parts(text)])
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for, which need not be valid UTF-8."""
