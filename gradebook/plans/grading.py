@@ -59,6 +59,23 @@ def score_grades(df: DataFrame, ds: Tables, policy: str = "basic", normalized: b
     raise ValueError(f"unknown policy {policy!r}; expected one of {POLICIES}")
 
 
+def stale_grade_results(ds: Tables, tolerance: float = 0.000001) -> DataFrame:
+    """Stored grades whose score and status follow from their marks under none of the three policies.
+
+    Corrections change marks but never rescore, so corrected grades show up here until they are graded anew.
+    """
+    rows = with_coursework_means(ds.grades.select("grade_id", "student_id", "midterm", "final", "score", "status"), ds)
+    tenths = S.score_tenths()
+    coursework = S.coursework_score(F.col("homework_mean"), F.col("quiz_mean"))
+    policies = [(S.tenths_to_score(tenths).cast("double"), S.basic_status(tenths)),
+                (S.tenths_to_score(tenths).cast("double"), S.exam_status(tenths)),
+                (coursework, S.coursework_status(coursework))]
+    matches = [F.coalesce((F.col("score").isNull() & score.isNull() | (F.abs(F.col("score") - score) <= tolerance))
+                          & (F.col("status") == status), F.lit(False)) for score, status in policies]
+    return rows.where(~(matches[0] | matches[1] | matches[2])).select(
+        "grade_id", "midterm", "final", "score", "status", S.weighted_score().alias("weighted_score"))
+
+
 def score_stored_grades(ds: Tables, policy: str = "basic", normalized: bool = False) -> DataFrame:
     """Every stored grade rescored from its marks: ``grade_id, score, status``."""
     return score_grades(ds.grades.select("grade_id", "student_id", "midterm", "final"), ds, policy,

@@ -22,6 +22,7 @@ from gradebook.operators.keys import with_grade_dates, with_student_department
 from gradebook.plans.reports import course_dashboard
 from gradebook.schema import SCHEMAS
 from gradebook.session import materialize
+from gradebook.sources.files import path_exists
 from gradebook.sources.tables import Tables
 
 GRADE_COLS = SCHEMAS["grades"].fieldNames()
@@ -104,25 +105,19 @@ def archive_grades(ds: Tables, archive_path: str, live_path: str, as_of=DEFAULT_
     spark = ds.spark
     rows = materialize(archive_labels(ds, as_of, years))
     old = rows.where(F.col("location") == "archive").select(*GRADE_COLS, "grade_date")
-    if _exists(spark, archive_path):
-        held = spark.read.parquet(archive_path).select("grade_id")
+    stored = T.StructType(SCHEMAS["grades"].fields + [T.StructField("grade_date", T.DateType())])
+    if path_exists(spark, archive_path):
+        held = spark.read.schema(stored).parquet(archive_path).select("grade_id")
         old = old.join(held, "grade_id", "left_anti")
     old.write.mode("append").parquet(archive_path)
     live = rows.where(F.col("location") == "live").select(*GRADE_COLS, "grade_date")
     live.write.mode("overwrite").parquet(live_path)
-    archived = (spark.read.parquet(archive_path).join(ds.grades.select("grade_id"), "grade_id", "left_semi")
+    archived = (spark.read.schema(stored).parquet(archive_path).join(ds.grades.select("grade_id"), "grade_id", "left_semi")
                 .select("grade_id", "grade_date", F.lit("archive").alias("location")))
-    kept = spark.read.parquet(live_path).select("grade_id", "grade_date", F.lit("live").alias("location"))
+    kept = spark.read.schema(stored).parquet(live_path).select("grade_id", "grade_date", F.lit("live").alias("location"))
     return archived.unionByName(kept)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def refresh_report(report: DataFrame, path: str, refresh_id: str | None = None) -> str:
     """Store ``report`` as the new snapshot under ``path`` and return its id.
 
@@ -131,7 +126,7 @@ def refresh_report(report: DataFrame, path: str, refresh_id: str | None = None)
     """
     rid = refresh_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:6]
     spark, slot = report.sparkSession, 0
-    if _exists(spark, path):
+    if path_exists(spark, path):
         held = T.StructType([T.StructField("refresh_id", T.StringType()), T.StructField("slot", T.IntegerType())])
         last = spark.read.schema(held).parquet(path).agg(F.max_by("slot", "refresh_id")).first()[0]
         slot = 0 if last is None else 1 - last

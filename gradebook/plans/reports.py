@@ -449,7 +449,8 @@ def course_score_distribution(ds: Tables) -> DataFrame:
 
     Bands start at multiples of ten; ungraded rows form a band of their own with a null start.
     """
-    band = (F.floor(F.col("score").cast("decimal(38,6)") / 10) * 10).cast("int")
+    score = F.col("score").cast("decimal(28,6)")
+    band = (score - F.pmod(score, F.lit(10).cast("decimal(28,6)"))).cast("int")
     return ds.grades.groupBy("course_id", band.alias("band_start")).agg(
         F.count(F.lit(1)).alias("graded_count"),
         F.count_if(F.col("status").isin("Gecti", "Gecti!")).alias("passed_count"),

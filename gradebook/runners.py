@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook.operators.ids import assign_dense_ids
-from gradebook.plans import access, approx, corrections, entry, generate, grading, lifecycle, quality, reports, summary
+from gradebook.plans import (access, approx, corrections, entry, forecast, generate, grading, lifecycle, nightly, planning,
+                             quality, reports, summary, versions)
 from gradebook.session import new_run_dir
+from gradebook.sources.runs import RunStore
 from gradebook.sources.tables import Tables
 
 
@@ -194,6 +196,29 @@ def coursework_means(spark: SparkSession, root: str) -> DataFrame:
     return grading.coursework_means(_ds(spark, root))
 
 
+def stale_grade_results(spark: SparkSession, root: str) -> DataFrame:
+    return grading.stale_grade_results(_ds(spark, root))
+
+
+def final_mark_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.final_mark_forecast(_ds(spark, root))
+
+
+# Planning
+
+
+def exam_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return planning.exam_conflicts(_ds(spark, root))
+
+
+def exam_timetable(spark: SparkSession, root: str) -> DataFrame:
+    return planning.exam_timetable(_ds(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return planning.cohort_retention(_ds(spark, root))
+
+
 # Validation
 
 
@@ -270,6 +295,20 @@ def audit_log_entries(spark: SparkSession, root: str) -> DataFrame:
     return corrections.audit_log_entries(_ds(spark, root))
 
 
+def grade_versions(spark: SparkSession, root: str) -> DataFrame:
+    return versions.grade_versions(_ds(spark, root))
+
+
+def marks_at_submission(spark: SparkSession, root: str) -> DataFrame:
+    return versions.marks_at_submission(_ds(spark, root))
+
+
+def nightly_grade_run(spark: SparkSession, root: str) -> DataFrame:
+    """The first night over the stored tables, published in a store of its own."""
+    store = RunStore(spark, new_run_dir(spark, "nightly_grade_run"))
+    return nightly.run_night(_ds(spark, root), store, "first")
+
+
 # Role-scoped datasets
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gradebook.plans import corrections as C
 from gradebook.sources.tables import Tables
-from gradebook.streaming.feeds import keys_in_batch, path_exists, read_all, read_before, read_feed_stream, write_batch
+from gradebook.streaming.feeds import has_batches, keys_in_batch, read_all, read_before, read_feed_stream, write_batch
 
 
 class CorrectionStream:
@@ -73,7 +73,7 @@ class CorrectionStream:
     def current_grades(self) -> DataFrame:
         """Starting grades with every logged correction applied; may be read between batches."""
         grades = self.ds.grades.select(*C.GRADE_COLS)
-        if not path_exists(self.spark, self.paths["winners"]):
+        if not has_batches(self.spark, self.paths["winners"]):
             return C.corrected_grades(grades, C.winning_changes(self.ds.grade_changes.limit(0), grades))
         logged = read_all(self.spark, self.paths["winners"])
         return C.corrected_grades(grades, C.winning_changes(logged, grades))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook.schema import SCHEMAS
+from gradebook.sources.files import is_written
 
 # Micro-batches up to this many rows are broadcast into lookups of the
 # stored tables; larger batches are joined with a shuffle. At two 8-byte ids
@@ -32,10 +33,9 @@ def read_feed_stream(spark: SparkSession, path: str, table: str, files_per_batch
     return reader.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """True once :func:`write_batch` has stored the columns of ``path``; a stop before that leaves an unreadable folder."""
+    return is_written(spark, f"{path}/batch_id=-1")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -45,7 +45,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     the folder can be read even while no batch has produced a row.
     """
     columns = f"{path}/batch_id=-1"
-    if not path_exists(df.sparkSession, f"{columns}/_SUCCESS"):
+    if not has_batches(df.sparkSession, path):
         df.limit(0).write.mode("overwrite").parquet(columns)
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
@@ -53,7 +53,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None if nothing was written."""
-    if not path_exists(spark, path):
+    if not has_batches(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 

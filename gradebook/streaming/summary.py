@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gradebook.plans import entry, summary
 from gradebook.sources.tables import Tables
-from gradebook.streaming.feeds import read_feed_stream, write_batch
+from gradebook.streaming.feeds import has_batches, read_feed_stream, write_batch
 
 
 def streamed_totals(ds: Tables, stream: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
@@ -57,8 +57,7 @@ def run_course_summary_stream(ds: Tables, source: str, out: str, checkpoint: str
 
 def latest_summary(spark, table: str, start: DataFrame) -> DataFrame:
     """The summary written by the latest batch (the starting totals if none ran)."""
-    from gradebook.streaming.feeds import path_exists
-    if not path_exists(spark, table):
+    if not has_batches(spark, table):
         return summary.apply_changes(start)
     stored = spark.read.parquet(table)
     last = stored.select(F.max("batch_id")).scalar()

@@ -73,6 +73,14 @@ def test_archive_after_a_stop(spark, ds):
     assert_same_rows(rows_of_spark(result), rows_of_spark(labels.select("grade_id", "grade_date", "location")))
 
 
+def test_archive_after_a_stop_before_its_first_file(spark, ds):
+    work = tempfile.mkdtemp(prefix="archive-stop-")
+    archive, live = os.path.join(work, "archive"), os.path.join(work, "live")
+    os.makedirs(os.path.join(archive, "_temporary", "0"))
+    result = lifecycle.archive_grades(ds, archive, live)
+    assert_same_rows(rows_of_spark(result), rows_of_spark(lifecycle.archive_labels(ds).select("grade_id", "grade_date", "location")))
+
+
 def test_materialized_dashboard_serves_stored_rows(spark, ds):
     path = os.path.join(tempfile.mkdtemp(prefix="dash-"), "dash")
     served = lifecycle.materialize_course_dashboard(ds, path)

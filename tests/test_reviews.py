@@ -87,6 +87,21 @@ def test_correction_stream_logs_rejections_once_and_shows_current_grades(spark):
     assert spark.read.parquet(handler.paths["rejected"]).count() == 1
 
 
+def test_streams_restart_after_a_stop_in_their_first_write(spark):
+    ds = edge_case_tables(spark)
+    for make, batch, tables in [
+            (lambda out: GradeEntryStream(ds, out, "exam"), submissions(spark, [(2, 4, 10, 50, 60)]), ("outcomes", "grades", "rejected")),
+            (lambda out: GradeEntryStream(ds, out, "coursework"), submissions(spark, [(2, 4, 10, 50, 60)]), ("outcomes", "grades", "rejected")),
+            (lambda out: CorrectionStream(ds, out), changed(spark, [(2, 1, 7, 8, "a")]), ("winners", "changed", "history", "audit", "rejected"))]:
+        out = tempfile.mkdtemp(prefix="stop-")
+        for table in tables:
+            os.makedirs(os.path.join(out, table, "batch_id=-1", "_temporary", "0"))
+        handler = make(out)
+        handler.process(batch, 0)
+        handler.process(batch, 1)
+        assert [spark.read.parquet(os.path.join(out, t)).count() for t in tables] == [int(t != "rejected") for t in tables]
+
+
 def test_dense_ids_with_one_far_value(spark):
     values = spark.range(1000).selectExpr("id as k").union(spark.createDataFrame([(10 ** 12,)], "k long"))
     got = assign_dense_ids(values, ["k"], "n", buckets=16).orderBy("k").collect()
