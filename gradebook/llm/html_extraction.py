@@ -1,9 +1,12 @@
 """Main text of web pages, by page structure and by what pages of one host repeat.
 
-Each page is cut into text blocks, leaving out elements that never hold the article. Runs of ``RUN`` words that at least
-``MIN_PAGES`` pages of a host have outside their article elements are boilerplate; they are removed, and what is unique
-stays. The pages of each run are counted over the whole host. A passage that only articles repeat is a quotation, and
-stays too.
+Each page is cut into text blocks, leaving out elements that never hold the article. The words that the pages of a host
+have outside their article elements are joined into one stream, whose suffixes are sorted: those that begin alike lie side
+by side, which shows every passage that several pages repeat, whatever its length. Passages of at least ``RUN`` words on
+at least ``MIN_PAGES`` pages are boilerplate. They are removed, and what is unique stays. A passage that only articles
+repeat is a quotation, and stays too.
+
+Large hosts are sorted in parts. A passage is known by its runs of ``RUN`` words, whose pages are added up over the parts.
 """
 
 from __future__ import annotations
@@ -19,14 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gradebook.llm.texts import mix, windows, words
+from gradebook.llm.texts import mix, slices, stage, windows, words
 
 RUN = 8
 PAGES_AT_ONCE = 512
+PART_CHARS = 1 << 24
 MIN_PAGES = 5
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
-_ATTRIBUTE = re.compile(r"""([\w:-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""")
+_TAG = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*)([^>=]*+>)?)")
+_VALUE = re.compile(r"""[^>=]*(?:=\s*(["']?)|>|\Z)""")
+_ATTRIBUTE = re.compile(r"""(?<![\w:-])([\w:-]++)\s*+=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""")
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "object", "math"}
 _NEVER = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -56,6 +61,8 @@ _UNWANTED = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "spon
 _BESIDE = {"area", "articles", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "container", "content", "form", "group",
            "header", "icons", "inline", "inner", "item", "items", "left", "link", "links", "list", "media", "news", "outer", "panel", "post", "posts",
            "right", "section", "signup", "slot", "stories", "thread", "title", "top", "unit", "wrap", "wrapper"}
+# Outside articles such names also say whose menu or header it is.
+_OWNERS = {"fixed", "global", "header", "main", "masthead", "mobile", "page", "policy", "primary", "secondary", "site", "sticky"}
 _READERS = {"comment", "comments", "disqus", "replies", "respond"}
 PROSE_WORDS = 8
 
@@ -64,9 +71,12 @@ def _words(value: str) -> set[str]:
     return set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower()))
 
 
-def _unwanted_name(value: str) -> bool:
-    """Whether one of the names is known as a whole."""
-    return any((found := _words(one)) & _UNWANTED and found <= _UNWANTED | _BESIDE for one in value.split())
+def _unwanted_name(value: str, in_article: bool = True) -> bool:
+    """Whether one of the names is known as a whole: "no-sidebar" is none, and the header of an article belongs to it."""
+    if in_article:
+        return any((found := _words(one)) & _UNWANTED and found <= _UNWANTED | _BESIDE for one in value.split())
+    return any((found := _words(one)) & (_UNWANTED | {"header", "masthead"}) and found <= _UNWANTED | _BESIDE | _OWNERS
+               for one in value.split())
 
 
 def _may_be_prose(name: str, attributes: str) -> bool:
@@ -75,7 +85,7 @@ def _may_be_prose(name: str, attributes: str) -> bool:
         key.lower() == "id" and _unwanted_name("".join(values)) for key, *values, _ in _ATTRIBUTE.findall(attributes))
 
 
-def _left_out(name: str, attributes: str, in_article: bool) -> bool:
+def _left_out(name: str, attributes: str, in_article: bool, by_name: bool = True) -> bool:
     if name in _NEVER or name == "header" and not in_article:
         return True
     if not attributes.strip() or name in ("html", "body", "article", "main") and "comment" not in attributes:
@@ -85,10 +95,10 @@ def _left_out(name: str, attributes: str, in_article: bool) -> bool:
         if hidden or key.lower() == "aria-hidden" and value == "true" or (
                 key.lower() == "style" and re.search(r"display\s*:\s*none", value)):
             return True
-        if key.lower() in ("class", "id", "role"):
+        if by_name and key.lower() in ("class", "id", "role"):
             found = _words("".join(values))
             if not in_article:
-                if found & _UNWANTED or "header" in found:
+                if _unwanted_name("".join(values), False):
                     return True
             elif _unwanted_name("".join(values)) and (
                     key.lower() != "id" or found & _READERS and name not in _HEADINGS | _INLINE):
@@ -96,18 +106,38 @@ def _left_out(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def _cut(path: list[str], names: set[str], shields: set[str]) -> None:
+class _Path(list):
+    """Names of the open elements, outermost first, and how many there are of each."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.held: dict[str, int] = {}
+
+    def push(self, name: str) -> None:
+        self.append(name)
+        self.held[name] = self.held.get(name, 0) + 1
+
+    def close(self, place: int) -> None:
+        """End the element at that place with all inside it."""
+        while len(self) > place:
+            name = self.pop()
+            self.held[name] -= 1
+            if not self.held[name]:
+                del self.held[name]
+
+
+def _cut(path: _Path, names: set[str], shields: set[str]) -> None:
     """Ends the outermost open element of these names that no shield lies over, with all inside it."""
     end = len(path)
-    for place in range(len(path) - 1, -1, -1) if not names.isdisjoint(path) else ():
+    for place in range(len(path) - 1, -1, -1) if not names.isdisjoint(path.held) else ():
         if path[place] in names:
             end = place
         elif path[place] in shields:
             break
-    del path[end:]
+    path.close(end)
 
 
-def _start(path: list[str], name: str) -> None:
+def _start(path: _Path, name: str) -> None:
     """Ends the open elements whose end tag may be left out before this start tag."""
     if name not in _IN_HEAD:
         _cut(path, {"head"}, set())
@@ -117,30 +147,73 @@ def _start(path: list[str], name: str) -> None:
         _cut(path, *_IMPLIED[name])
 
 
-def _end(path: list[str], name: str) -> None:
+def _end(path: _Path, name: str) -> None:
     """Ends the innermost open element of that name with all inside it; an end tag without one changes nothing."""
     names = _HEADINGS if name in _HEADINGS else {name}
     shields = _TABLES if name in _CELLS | _ROWS | {"tr", "caption"} else _TABLES | _CELLS if name != "table" else set()
-    for place in range(len(path) - 1, -1, -1) if not names.isdisjoint(path) else ():
+    for place in range(len(path) - 1, -1, -1) if not names.isdisjoint(path.held) else ():
         if path[place] in names:
-            del path[place:]
+            path.close(place)
             break
         if path[place] in shields or name == "li" and path[place] in ("ul", "ol"):
             break
 
 
+def _tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it is an end tag, name and attributes of every tag; comments and the like have no name.
+
+    Elements whose content isn't text, such as scripts, are one tag.
+    A quote only matters after an equals sign, and a tag that never ends takes the rest of the page, as in browsers. Every
+    character is read once.
+    """
+    at = 0
+    while found := _TAG.search(page, at):
+        comment, slash, name, rest = found.groups()
+        if name is None:
+            mark = "-->" if comment else ">"
+            end = page.find(mark, found.end())
+            at = len(page) if end < 0 else end + len(mark)
+            yield found.start(), at, False, "", ""
+            continue
+        at = found.end()
+        while rest is None:
+            value = _VALUE.match(page, at)
+            at = value.end()
+            if value[1]:
+                at = page.find(value[1], at) + 1 or len(page)
+            elif page[at - 1] == ">" or at == len(page):
+                break
+        attributes = page[found.end(3):at].removesuffix(">")
+        if name.lower() in _RAW and not slash:
+            end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
+        yield found.start(), at, bool(slash), name.lower(), attributes
+
+
 def blocks(page: str | None) -> list[tuple[int, str]]:
     """Text blocks with their level: 2 in an article element, 1 in a main element, 0 elsewhere in the body.
 
     Character references are decoded and white space within a block is one space. Null and empty pages have none.
-    A part of an article whose id alone speaks against it stays if most of its words are in blocks of at least
-    ``PROSE_WORDS`` words that are not mostly links.
+    Names of elements are only hints: if a page has neither an article nor prose without the elements they speak against,
+    those stay that are mostly prose. Prose are blocks of at least ``PROSE_WORDS`` words that are not mostly links.
+    """
+    found, prose = _read(page or "", True)
+    if not prose and not any(level for level, _ in found):
+        whole, prose = _read(page or "", False)
+        found = whole if prose else found
+    return found
+
+
+def _read(page: str, by_name: bool) -> tuple[list[tuple[int, str]], bool]:
+    """The blocks of a page, and whether any is prose.
+
+    A part of an article whose id alone speaks against it stays if most of its words are prose. Without ``by_name`` this
+    holds for every element that is left out for its name.
     """
-    page = page or ""
     found: list[tuple[int, str]] = []
     text: list[str] = []
     at = level = 0
-    path: list[str] = []  # Open elements; of text markup only what is left out.
+    path = _Path()  # Open elements; of text markup only what is left out.
     skipped = -1  # Place of the left-out one in the path.
     prose: list[int] = []  # Words of each block, negative if it isn't prose.
     doubtful: list[tuple[int, int]] = []  # Places in the path of parts to judge at their end, and their first blocks.
@@ -162,21 +235,15 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
             if sum(prose[first:]) <= 0:
                 del found[first:], prose[first:]
 
-    while at < len(page):
-        tag = _TAG.search(page, at)
-        if skipped < 0:
-            text.append(page[at:tag.start() if tag else len(page)])
+    for start, end, closes, name, attributes in _tags(page):
+        if skipped < 0 and start > at:
+            text.append(page[at:start])
             linked += len(text[-1].split()) if in_link else 0
-        if not tag:
-            break
-        at = tag.end()
-        name = (tag[2] or "").lower()
+        at = end
+        opens = not closes
         if not name:
             continue
-        opens = not tag[1]
         if opens and name in _RAW:
-            end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
             continue
         if name == "br":
             if skipped < 0:
@@ -191,7 +258,7 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
             skipped = -1
         if skipped >= 0:
             if opens and name not in _VOID and (name == path[skipped] or not inline and len(path) < _MAX_DEPTH):
-                path.append(name)
+                path.push(name)
             continue
         if name == "a":
             in_link = opens
@@ -199,18 +266,20 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
             close()
             judge(len(path))
         if opens and name not in _VOID:
-            if _left_out(name, tag[3], "article" in path):
+            if _left_out(name, attributes, "article" in path.held, by_name):
                 skipped = len(path)
-                path.append(name)
-            elif not inline and len(path) < _MAX_DEPTH:
-                if "article" in path and _may_be_prose(name, tag[3]):
+                path.push(name)
+            elif not inline and (len(path) < _MAX_DEPTH or name in ("article", "main") and name not in path.held):
+                if _may_be_prose(name, attributes) if "article" in path.held else not by_name and _left_out(name, attributes, False):
                     doubtful.append((len(path), len(found)))
-                path.append(name)
+                path.push(name)
         if not inline and skipped < 0:
-            level = 2 if "article" in path else 1 if "main" in path else 0
+            level = 2 if "article" in path.held else 1 if "main" in path.held else 0
+    if skipped < 0:
+        text.append(page[at:])
     close()
     judge(0)
-    return found
+    return found, any(size > 0 for size in prose)
 
 
 def runs(own: list[tuple[int, str]], host: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -220,76 +289,141 @@ def runs(own: list[tuple[int, str]], host: int = 0) -> tuple[np.ndarray, np.ndar
     return at, mix(code ^ np.uint64(host % (1 << 64))).view(np.int64)
 
 
-def framing(own: list[tuple[int, str]], host: int = 0) -> np.ndarray:
-    """Hashes of the distinct runs that a page has outside article elements."""
-    parts = [runs(list(part), host)[1] for inside, part in groupby(own, lambda block: block[0] == 2) if not inside]
-    return np.unique(np.concatenate([np.zeros(0, np.int64), *parts]))
+def framing(own: list[tuple[int, str]], host: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The words that a page has outside article elements, as hashes, and the hash of the run that each begins, 0 if none.
+
+    Both have a gap of one word after each stretch between articles.
+    """
+    word, run = [], []
+    for inside, part in groupby(own, lambda block: block[0] == 2):
+        if not inside:
+            part = list(part)
+            data = np.frombuffer(" ".join(block for _, block in part).encode(errors="replace"), np.uint8)
+            code = words(data, np.array([0, len(data)])).code
+            at, begun = runs(part, host)
+            begins = np.zeros(len(code) + 1, np.int64)
+            begins[at] = begun
+            word.append(np.append(code, np.uint64(0)))
+            run.append(begins)
+    return np.concatenate([np.zeros(0, np.uint64), *word]), np.concatenate([np.zeros(0, np.int64), *run])
+
+
+def sorted_suffixes(code: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A suffix array by prefix doubling, and how many words each suffix shares with the one before it in the array.
+
+    ``code`` holds the words of all texts, one after the other, and ``end`` where the text of each word ends. A suffix is
+    what follows in its own text.
+    """
+    place, size = np.arange(len(code)), end - np.arange(len(code))
+    rank = np.unique(code, return_inverse=True)[1].astype(np.int64)
+    ranks = [rank]
+    while 1 << len(ranks) <= size.max(initial=0):
+        step = 1 << (len(ranks) - 1)
+        after = np.where(size > step, rank[np.minimum(place + step, len(code) - 1)] + 1, 0)
+        rank = np.unique(rank * (len(code) + 1) + after, return_inverse=True)[1].astype(np.int64)
+        ranks.append(rank)
+    order = np.argsort(rank, kind="stable")
+    a, b = order[:-1], order[1:]
+    shared = np.zeros(max(len(order) - 1, 0), np.int64)
+    for level in range(len(ranks) - 1, -1, -1):
+        fits = np.minimum(size[a], size[b]) >= shared + (1 << level)
+        x, y = np.where(fits, a + shared, 0), np.where(fits, b + shared, 0)
+        shared += (fits & (ranks[level][x] == ranks[level][y])) << level
+    return order, np.concatenate([np.zeros(min(len(order), 1), np.int64), shared])
+
+
+def repeated_runs(pages: list[list[tuple[int, str]]], host: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that these pages of a host have outside their articles, and on how many of the pages each is."""
+    streams = [framing(own, host) for own in pages]
+    code, run = (np.concatenate([np.zeros(0, kind), *part]) for kind, part in
+                 zip((np.uint64, np.int64), zip(*streams, strict=True) if streams else ((), ()), strict=True))
+    page = np.repeat(np.arange(len(pages)), [len(word) for word, _ in streams])
+    gaps = np.append(np.flatnonzero(code == 0), len(code))
+    order, shared = sorted_suffixes(code, gaps[np.searchsorted(gaps, np.arange(len(code)))] if len(code) else code.astype(np.int64))
+    # Suffixes that share a run lie side by side: a passage begins anew wherever fewer words are shared.
+    passage = np.cumsum(shared < RUN)
+    long = run[order] != 0
+    pairs = np.unique(np.stack([passage[long], page[order][long]]), axis=1)[0]
+    first = np.unique(passage[long], return_index=True)[1]
+    return run[order][long][first], np.unique(pairs, return_counts=True)[1]
+
+
+def main_level(own: list[tuple[int, str]]) -> int:
+    """The level that holds the main text: articles, unless the main element has over twice their words beside them."""
+    size = [sum(block.count(" ") + 1 for at, block in own if at == level) for level in range(3)]
+    return 2 if size[2] and size[1] <= 2 * size[2] else 1 if size[1] else 0
 
 
 def unique_text(own: list[tuple[int, str]], common: np.ndarray, host: int = 0) -> str:
-    """The blocks of the highest level the page has, joined by spaces, without the runs in ``common``."""
-    best = max((level for level, _ in own), default=0)
-    at, code = runs(own, host) if len(common) else (np.zeros(0, int),) * 2
+    """The main text of a page without the runs in ``common`` that the page has outside its articles, too."""
+    best = main_level(own)
     covered = np.zeros(sum(block.count(" ") + 1 for _, block in own), bool)
-    for step in range(RUN):
-        covered[at[np.isin(code, common)] + step] = True
+    if len(common):
+        common = np.intersect1d(common, framing(own, host)[1])
+        at, code = runs(own, host)
+        for step in range(RUN):
+            covered[at[np.isin(code, common)] + step] = True
     split = ((level, word) for level, block in own for word in block.split(" "))
     return " ".join(word for (level, word), gone in zip(split, covered, strict=True) if level == best and not gone)
 
 
 def unique_texts(pages: list[list[tuple[int, str]]]) -> list[str]:
     """The main text of each page, if these are all pages of a host."""
-    code, count = np.unique(np.concatenate([framing(own) for own in pages]), return_counts=True)
-    return [unique_text(own, code[count >= MIN_PAGES]) for own in pages]
+    run, count = repeated_runs(pages)
+    return [unique_text(own, run[count >= MIN_PAGES]) for own in pages]
+
+
+def _stored(own: list[tuple[int, str]]) -> str:
+    """Blocks as lines, each behind its level. Blocks have no line ends of their own."""
+    return "\n".join(f"{level}{block}" for level, block in own)
+
+
+def _loaded(content: str) -> list[tuple[int, str]]:
+    return [(int(line[0]), line[1:]) for line in content.split("\n")] if content else []
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """Key, url, ``text`` and ``n_chars`` (characters) for every page; pages without an article have an empty text.
 
-    Pages without a url count as one host. Pages are dealt by a hash to parts of about ``PAGES_AT_ONCE``, whatever their
-    host, and each part gets those common runs that its pages have.
+    Pages without a url count as one host. Every page is parsed once and its blocks are stored. The pages of a host are
+    dealt to parts of about ``PAGES_AT_ONCE`` pages and ``PART_CHARS`` characters, and each part gets those common runs
+    that its pages have.
     """
-    parts = max(1, -(-pages.count() // PAGES_AT_ONCE))
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select(F.pmod(F.xxhash64(key, url), F.lit(parts)).alias("part"), F.xxhash64(host).alias("host"),
-                        F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("html"))
+    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.xxhash64(host).alias("host"), F.col(page).alias("html"))
+    names = ["key", "url", "host", "content"]
+    schema = T.StructType([T.StructField("key", pages.schema[key].dataType), T.StructField("url", T.StringType()),
+                           T.StructField("host", T.LongType()), T.StructField("content", T.StringType())])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, h, p in zip(*(batch.column(c) for c in ("part", "host", "html")), strict=True):
-                found = framing(blocks(p.as_py()), h.as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), part.as_py())), pa.array(found)], ["part", "run"])
-
-    common = (rows.select("part", "host", "html").mapInArrow(count, "part long, run long")
-              .groupBy("run").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"))
-              .where(F.col("n") >= MIN_PAGES).select(F.explode("parts").alias("part"), "run"))
-    # The common runs of a part come before its pages.
-    both = common.unionByName(rows, allowMissingColumns=True)
-    ordered = (both.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
-               .sortWithinPartitions("part", F.col("run").isNull()))
-    schema = T.StructType([T.StructField(key, pages.schema[key].dataType), T.StructField(url, T.StringType()),
+            for part in slices(batch, "html"):
+                content = pa.array([_stored(blocks(p)) for p in part.column("html").to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names[:3]), content], names)
+
+    parsed = stage(rows.mapInArrow(parse, schema), "page-blocks")
+    parts = F.greatest(F.ceil(F.count(F.lit(1)) / PAGES_AT_ONCE), F.ceil(F.sum(F.length("content")) / PART_CHARS), F.lit(1))
+    dealt = parsed.join(parsed.groupBy("host").agg(parts.alias("parts")), "host").withColumn(
+        "part", F.pmod(F.xxhash64("key", "url"), "parts")).drop("parts")
+
+    def count(group: pa.Table) -> pa.Table:
+        host, part = group["host"][0].as_py(), group["part"][0].as_py()
+        run, n = repeated_runs([_loaded(c) for c in group["content"].to_pylist()], host)
+        return pa.table({"host": pa.array([host] * len(run), pa.int64()), "part": pa.array([part] * len(run), pa.int64()),
+                         "run": run, "n": n})
+
+    # Only what lies outside articles is sorted; an article leaves an empty block behind, which parts the text around it.
+    outside = F.array_join(F.transform(F.split("content", "\n"), lambda line: F.when(line.startswith("2"), "2").otherwise(line)), "\n")
+    frames = dealt.select("host", "part", outside.alias("content")).where("content rlike '(^|\n)[01]'")
+    counted = stage(frames.groupBy("host", "part").applyInArrow(count, "host long, part long, run long, n long"), "page-runs")
+    common = counted.groupBy("run").agg(F.sum("n").alias("pages")).where(F.col("pages") >= MIN_PAGES)
+    wanted = counted.join(common, "run", "left_semi").select("host", "part", "run")
+    result = T.StructType([T.StructField(key, pages.schema[key].dataType), T.StructField(url, T.StringType()),
                            T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, own, known = None, [], None
-        for batch in batches:
-            texts, places = [], []
-            part, code = batch.column("part").to_numpy(), batch.column("run")
-            is_page = code.is_null().to_numpy(zero_copy_only=False)
-            code = code.fill_null(0).to_numpy()
-            edges = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (is_page[1:] != is_page[:-1])]))
-            for a, b in zip(edges, [*edges[1:], len(part)], strict=True):
-                if part[a] != at:
-                    at, own, known = part[a], [], None
-                if not is_page[a]:
-                    own.append(code[a:b].copy())
-                    continue
-                known = np.concatenate([np.zeros(0, np.int64), *own]) if known is None else known
-                for k in range(a, b):
-                    texts.append(unique_text(blocks(batch.column("html")[k].as_py()), known, batch.column("host")[k].as_py()))
-                    places.append(k)
-            taken = batch.take(pa.array(places, pa.int64()))
-            yield pa.RecordBatch.from_arrays([taken.column("key"), taken.column("url"), pa.array(texts, pa.string()),
-                                              pa.array([len(t) for t in texts], pa.int64())], schema.names)
-
-    return ordered.mapInArrow(run, schema)
+    def clean(group: pa.Table, runs: pa.Table) -> pa.Table:
+        known = runs["run"].to_numpy()
+        texts = [unique_text(_loaded(c), known, h) for c, h in zip(group["content"].to_pylist(), group["host"].to_pylist(), strict=True)]
+        return pa.table([group["key"], group["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], result.names)
+
+    return dealt.groupBy("host", "part").cogroup(wanted.groupBy("host", "part")).applyInArrow(clean, result)
