@@ -20,9 +20,15 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the fixed quality rules or the learned trees."""
-    counts = stage(statistics.document_counts(docs), "document-counts")
-    return quality_rules.keep_good(docs, quality_rules.fit(counts, table(spark, sf_dir, "labels")))
+    """Drops documents that fail the fixed quality rules or the learned trees.
+
+    The trees are fitted on all labelled documents: those that reached this stage are nearly all good ones, from which
+    nothing can be learned.
+    """
+    labels = table(spark, sf_dir, "labels")
+    labelled = table(spark, sf_dir, "documents").join(labels, "doc_id", "left_semi")
+    counts = stage(statistics.document_counts(labelled), "document-counts")
+    return quality_rules.keep_good(docs, quality_rules.fit(counts, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
