@@ -6,7 +6,8 @@ by side, which shows every passage that several pages repeat, whatever its lengt
 at least ``MIN_PAGES`` pages are boilerplate. They are removed, and what is unique stays. A passage that only articles
 repeat is a quotation, and stays too.
 
-Large hosts are sorted in parts. A passage is known by its runs of ``RUN`` words, whose pages are added up over the parts.
+Pages are dealt to parts of bounded size, whatever their host, and each part is sorted on its own; the same word differs
+between hosts. A passage is known by its runs of ``RUN`` words, whose pages are added up over the parts.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from gradebook.llm.texts import mix, slices, stage, windows, words
 RUN = 8
 PAGES_AT_ONCE = 512
 PART_CHARS = 1 << 24
+PARTS_PER_TASK = 8
 MIN_PAGES = 5
 
 _TAG = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*)([^>=]*+>)?)")
@@ -290,7 +292,7 @@ def runs(own: list[tuple[int, str]], host: int = 0) -> tuple[np.ndarray, np.ndar
 
 
 def framing(own: list[tuple[int, str]], host: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The words that a page has outside article elements, as hashes, and the hash of the run that each begins, 0 if none.
+    """The words that a page has outside article elements, as hashes of word and host, and the hash of the run that each begins, 0 if none.
 
     Both have a gap of one word after each stretch between articles.
     """
@@ -303,7 +305,7 @@ def framing(own: list[tuple[int, str]], host: int = 0) -> tuple[np.ndarray, np.n
             at, begun = runs(part, host)
             begins = np.zeros(len(code) + 1, np.int64)
             begins[at] = begun
-            word.append(np.append(code, np.uint64(0)))
+            word.append(np.append(mix(code ^ np.uint64(host % (1 << 64))), np.uint64(0)))
             run.append(begins)
     return np.concatenate([np.zeros(0, np.uint64), *word]), np.concatenate([np.zeros(0, np.int64), *run])
 
@@ -332,9 +334,9 @@ def sorted_suffixes(code: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.n
     return order, np.concatenate([np.zeros(min(len(order), 1), np.int64), shared])
 
 
-def repeated_runs(pages: list[list[tuple[int, str]]], host: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The runs that these pages of a host have outside their articles, and on how many of the pages each is."""
-    streams = [framing(own, host) for own in pages]
+def repeated_runs(pages: list[list[tuple[int, str]]], hosts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that these pages have outside their articles, and on how many pages of its host each is."""
+    streams = [framing(own, host) for own, host in zip(pages, hosts, strict=True)]
     code, run = (np.concatenate([np.zeros(0, kind), *part]) for kind, part in
                  zip((np.uint64, np.int64), zip(*streams, strict=True) if streams else ((), ()), strict=True))
     page = np.repeat(np.arange(len(pages)), [len(word) for word, _ in streams])
@@ -369,7 +371,7 @@ def unique_text(own: list[tuple[int, str]], common: np.ndarray, host: int = 0) -
 
 def unique_texts(pages: list[list[tuple[int, str]]]) -> list[str]:
     """The main text of each page, if these are all pages of a host."""
-    run, count = repeated_runs(pages)
+    run, count = repeated_runs(pages, [0] * len(pages))
     return [unique_text(own, run[count >= MIN_PAGES]) for own in pages]
 
 
@@ -385,9 +387,9 @@ def _loaded(content: str) -> list[tuple[int, str]]:
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """Key, url, ``text`` and ``n_chars`` (characters) for every page; pages without an article have an empty text.
 
-    Pages without a url count as one host. Every page is parsed once and its blocks are stored. The pages of a host are
-    dealt to parts of about ``PAGES_AT_ONCE`` pages and ``PART_CHARS`` characters, and each part gets those common runs
-    that its pages have.
+    Pages without a url count as one host. Every page is parsed once and its blocks are stored. Those with text outside
+    articles are dealt by a hash to parts of about ``PAGES_AT_ONCE`` pages and ``PART_CHARS`` characters, and each part
+    gets those common runs that its pages have. Pages that are all article need no comparison and stay where they are.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.xxhash64(host).alias("host"), F.col(page).alias("html"))
@@ -402,28 +404,36 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names[:3]), content], names)
 
     parsed = stage(rows.mapInArrow(parse, schema), "page-blocks")
-    parts = F.greatest(F.ceil(F.count(F.lit(1)) / PAGES_AT_ONCE), F.ceil(F.sum(F.length("content")) / PART_CHARS), F.lit(1))
-    dealt = parsed.join(parsed.groupBy("host").agg(parts.alias("parts")), "host").withColumn(
-        "part", F.pmod(F.xxhash64("key", "url"), "parts")).drop("parts")
+    beside = F.col("content").rlike("(^|\n)[01]")
+    size = parsed.where(beside).agg(F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum(F.length("content")), F.lit(0)).alias("chars")).first()
+    parts = max(1, -(-size["pages"] // PAGES_AT_ONCE), -(-size["chars"] // PART_CHARS))
+    tasks = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), parts // PARTS_PER_TASK)
+    framed = parsed.where(beside).withColumn("part", F.pmod(F.xxhash64("key", "url"), F.lit(parts)))
 
     def count(group: pa.Table) -> pa.Table:
-        host, part = group["host"][0].as_py(), group["part"][0].as_py()
-        run, n = repeated_runs([_loaded(c) for c in group["content"].to_pylist()], host)
-        return pa.table({"host": pa.array([host] * len(run), pa.int64()), "part": pa.array([part] * len(run), pa.int64()),
-                         "run": run, "n": n})
+        run, n = repeated_runs([_loaded(c) for c in group["content"].to_pylist()], group["host"].to_pylist())
+        return pa.table({"part": pa.array([group["part"][0].as_py()] * len(run), pa.int64()), "run": run, "n": n})
 
     # Only what lies outside articles is sorted; an article leaves an empty block behind, which parts the text around it.
     outside = F.array_join(F.transform(F.split("content", "\n"), lambda line: F.when(line.startswith("2"), "2").otherwise(line)), "\n")
-    frames = dealt.select("host", "part", outside.alias("content")).where("content rlike '(^|\n)[01]'")
-    counted = stage(frames.groupBy("host", "part").applyInArrow(count, "host long, part long, run long, n long"), "page-runs")
+    frames = framed.select("part", "host", outside.alias("content")).repartition(tasks, "part")
+    counted = stage(frames.groupBy("part").applyInArrow(count, "part long, run long, n long"), "page-runs")
     common = counted.groupBy("run").agg(F.sum("n").alias("pages")).where(F.col("pages") >= MIN_PAGES)
-    wanted = counted.join(common, "run", "left_semi").select("host", "part", "run")
+    wanted = counted.join(common, "run", "left_semi").select("part", "run")
     result = T.StructType([T.StructField(key, pages.schema[key].dataType), T.StructField(url, T.StringType()),
                            T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
     def clean(group: pa.Table, runs: pa.Table) -> pa.Table:
-        known = runs["run"].to_numpy()
-        texts = [unique_text(_loaded(c), known, h) for c, h in zip(group["content"].to_pylist(), group["host"].to_pylist(), strict=True)]
-        return pa.table([group["key"], group["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], result.names)
+        return _texts(group, runs["run"].to_numpy(), result.names)
 
-    return dealt.groupBy("host", "part").cogroup(wanted.groupBy("host", "part")).applyInArrow(clean, result)
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _texts(pa.Table.from_batches([batch]), np.zeros(0, np.int64), result.names).to_batches()
+
+    compared = framed.repartition(tasks, "part").groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(clean, result)
+    return compared.unionByName(parsed.where(~beside | F.col("content").isNull()).mapInArrow(whole, result))
+
+
+def _texts(rows: pa.Table, common: np.ndarray, names: list[str]) -> pa.Table:
+    texts = [unique_text(_loaded(c), common, h) for c, h in zip(rows["content"].to_pylist(), rows["host"].to_pylist(), strict=True)]
+    return pa.table([rows["key"], rows["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names)
