@@ -480,6 +480,13 @@ def stream_course_summary(spark: SparkSession, root: str) -> DataFrame:
                                      f"{work}/checkpoint")
 
 
+def stream_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from gradebook.streaming.quantiles import run_score_quantile_stream
+    work = new_run_dir(spark, "stream_score_quantiles")
+    return run_score_quantile_stream(_ds(spark, root), _feed_glob(root, "grade_submissions"), f"{work}/out",
+                                     f"{work}/checkpoint")
+
+
 # Reviews
 
 

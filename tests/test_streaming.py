@@ -12,6 +12,7 @@ from gradebook.plans import corrections, entry, summary
 from gradebook.sources.tables import Tables, table_path
 from gradebook.streaming.corrections import run_correction_stream
 from gradebook.streaming.grade_entry import GradeEntryStream, run_grade_entry_stream
+from gradebook.streaming.quantiles import QUANTILES, ScoreQuantileStream, run_score_quantile_stream
 from gradebook.streaming.summary import run_course_summary_stream
 
 from compare import assert_same_rows, rows_of_spark
@@ -105,3 +106,37 @@ def test_summary_stream_restarts(spark, ds):
     accepted = entry.as_grade_rows(entry.enter_coursework_grades(ds))
     recomputed = summary.initial_summary(ds.grades.unionByName(accepted))
     assert_same_rows(rows_of_spark(final), rows_of_spark(recomputed))
+
+
+def scores_by_course(ds):
+    found = {}
+    for df in (ds.grades, entry.as_grade_rows(entry.enter_exam_grades(ds))):
+        for r in df.where("score is not null").select("course_id", "score").collect():
+            found.setdefault(r.course_id, []).append(r.score)
+    return found
+
+
+def assert_quantiles(rows, scores):
+    assert {r.course_id: r.scored_count for r in rows} == {c: len(s) for c, s in scores.items()}
+    for r in rows:
+        own = scores[r.course_id]
+        values = [r[name] for name in QUANTILES]
+        assert values == sorted(values) and min(own) <= values[0] and values[-1] <= max(own)
+        for value, q in zip(values, QUANTILES.values()):
+            assert sum(s < value for s in own) <= (q + 0.01) * len(own) and sum(s <= value for s in own) >= (q - 0.01) * len(own)
+
+
+def test_score_quantile_stream_restarts(spark, ds):
+    files = split_feed("grade_submissions", 3)
+    source, work = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="spread-")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    _arrive(files, source, 1)
+    run_score_quantile_stream(ds, source, out, ckpt, files_per_batch=1)
+    _arrive(files, source, 3)
+    final = run_score_quantile_stream(ds, source, out, ckpt, files_per_batch=1).collect()
+    assert_quantiles(final, scores_by_course(ds))
+    # The last batch tried again replaces its own sketches, and one without submissions changes nothing.
+    handler = ScoreQuantileStream(ds, out)
+    handler.process(spark.read.parquet(files[2]), 2)
+    handler.process(spark.read.parquet(files[2]).limit(0), 3)
+    assert sorted(r.scored_count for r in handler.sketches().collect()) == sorted(r.scored_count for r in final)
