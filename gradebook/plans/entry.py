@@ -62,7 +62,7 @@ def assign_ids(ds: Tables, submissions: DataFrame | None = None) -> DataFrame:
     """Dense grade ids for the distinct submission ``seq`` values, continuing
     from the largest stored grade id."""
     subs = ds.grade_submissions if submissions is None else submissions
-    seqs = subs.select("seq").distinct()
+    seqs = materialize(subs.select("seq").distinct())
     return assign_dense_ids(seqs, ["seq"], "grade_id", max_id(ds.grades, "grade_id")).select("seq", "grade_id")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gradebook.operators.ids import assign_dense_ids
 from gradebook.operators.keys import PAIR, enrolled_pairs, graded_pairs
+from gradebook.session import materialize
 
 DEFAULT_AS_OF = dt.date(2026, 9, 1)
 
@@ -27,7 +28,7 @@ def draw(seed: int, tag: str, n: Column | int, *cols: Column) -> Column:
 
 def numbered_ids(df: DataFrame, col: str) -> DataFrame:
     """Distinct non-null values of ``col`` with a dense index ``_idx`` from 0, in value order."""
-    ids = df.select(col).where(F.col(col).isNotNull()).distinct()
+    ids = materialize(df.select(col).where(F.col(col).isNotNull()).distinct())
     return assign_dense_ids(ids, [col], "_idx", start=-1)
 
 

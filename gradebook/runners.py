@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook.operators.ids import assign_dense_ids
-from gradebook.plans import (access, approx, corrections, entry, forecast, generate, grading, lifecycle, nightly, planning,
-                             quality, reports, summary, versions)
+from gradebook.plans import (access, approx, corrections, duplicates, entry, forecast, generate, grading, lifecycle, nightly,
+                             planning, quality, reports, summary, versions)
 from gradebook.session import new_run_dir
 from gradebook.sources.runs import RunStore
 from gradebook.sources.tables import Tables
@@ -204,6 +204,10 @@ def final_mark_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.final_mark_forecast(_ds(spark, root))
 
 
+def duplicate_students(spark: SparkSession, root: str) -> DataFrame:
+    return duplicates.duplicate_students(_ds(spark, root))
+
+
 # Planning
 
 
