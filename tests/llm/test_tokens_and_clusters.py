@@ -8,7 +8,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
