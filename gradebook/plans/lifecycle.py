@@ -11,7 +11,6 @@ sending it to one writer.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
