@@ -25,20 +25,29 @@ def _taken(ds: Tables, enrolled_from: dt.date | None) -> DataFrame:
     return enrolled_pairs(rows)
 
 
+def ordered_pairs(lists: DataFrame, items: str, first: str, second: str) -> DataFrame:
+    """Every pair of items of a student's list as columns ``first`` and ``second``, in the order of the list, with the other
+    columns of ``lists``.
+
+    A long list is dealt out in parts to several tasks, each of which pairs its part with the items after it.
+    """
+    others = [c for c in lists.columns if c not in ("student_id", items)]
+    starts = F.sequence(F.lit(1), F.size(items), F.lit(LEAD_COURSES))
+    short = lists.where(F.size(items).between(2, LEAD_COURSES)).select(*others, items, F.lit(1).alias("_start"))
+    long = lists.where(F.size(items) > LEAD_COURSES).select("student_id", *others, items, F.explode(starts).alias("_start"))
+    long = long.repartition("student_id", "_start").select(*others, items, "_start")
+    lead = F.posexplode(F.slice(items, F.col("_start"), LEAD_COURSES))
+    return short.unionByName(long).select(*others, items, "_start", lead.alias("_place", first)).select(
+        *others, first, F.explode(F.slice(items, F.col("_start") + F.col("_place") + 1, F.size(items))).alias(second))
+
+
 def shared_students(taken: DataFrame) -> DataFrame:
     """Per pair of courses, the students who take both, from distinct pairs of student and course.
 
-    The courses of a student make one sorted list. A long list is dealt out in parts to several tasks, each of which pairs
-    its part with the courses after it. Counts are combined before they are shuffled.
+    The courses of a student make one sorted list. Counts are combined before they are shuffled.
     """
     lists = taken.groupBy("student_id").agg(F.sort_array(F.collect_list("course_id")).alias("courses"))
-    starts = F.sequence(F.lit(1), F.size("courses"), F.lit(LEAD_COURSES))
-    short = lists.where(F.size("courses").between(2, LEAD_COURSES)).select("courses", F.lit(1).alias("start"))
-    long = lists.where(F.size("courses") > LEAD_COURSES).select("student_id", "courses", F.explode(starts).alias("start"))
-    long = long.repartition("student_id", "start").select("courses", "start")
-    lead = F.posexplode(F.slice("courses", F.col("start"), LEAD_COURSES))
-    pairs = short.unionByName(long).select("courses", "start", lead.alias("place", "course_a")).select(
-        "course_a", F.explode(F.slice("courses", F.col("start") + F.col("place") + 1, F.size("courses"))).alias("course_b"))
+    pairs = ordered_pairs(lists, "courses", "course_a", "course_b")
     return pairs.groupBy("course_a", "course_b").agg(F.count(F.lit(1)).alias("shared_students"))
 
 

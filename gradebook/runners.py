@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook.operators.ids import assign_dense_ids
-from gradebook.plans import (access, approx, corrections, duplicates, entry, forecast, generate, grading, lifecycle, nightly,
-                             planning, quality, reports, summary, versions)
+from gradebook.plans import (access, approx, comparisons, corrections, duplicates, entry, extracts, forecast, generate, grading,
+                             lifecycle, nightly, planning, quality, reports, summary, versions)
 from gradebook.session import new_run_dir
 from gradebook.sources.runs import RunStore
 from gradebook.sources.tables import Tables
@@ -223,6 +223,25 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return planning.cohort_retention(_ds(spark, root))
 
 
+def course_preparation(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.course_preparation(_ds(spark, root))
+
+
+def adjusted_course_means(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.adjusted_course_means(_ds(spark, root))
+
+
+# Extracts
+
+
+def student_course_facts(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.store_student_course_facts(_ds(spark, root), f"{new_run_dir(spark, 'student_course_facts')}/facts")
+
+
+def research_extract(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.research_extract(_ds(spark, root))
+
+
 # Validation
 
 
