@@ -3,8 +3,9 @@
 Every paragraph is hashed to a wide vector and the fingerprint is the sum of these vectors, lane by lane, modulo a
 power of two. The order of paragraphs doesn't matter, and adding or removing a paragraph adds or subtracts its vector
 without reading the rest of the text. The first lanes (64 bits each) hold a cryptographic hash of the whole paragraph
-and decide equality. The other lanes (16 bits each) count its three-word runs with random signs, so the angle between
-two fingerprints estimates how much of their wording two texts share.
+and decide equality. The other lanes count its three-word runs with random signs, so the angle between two fingerprints
+estimates how much of their wording two texts share. They are added modulo 2^64 and written in 16, 32 or 64 bits each,
+the least that holds them all, so equal lanes always give equal fingerprints.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from gradebook.operators.ranges import value_buckets
 
 EQUAL_LANES = 8
 COUNT_LANES = 256
+_WIDTHS = (np.int16, np.int32, np.int64)
 RUN = 3
 
 
@@ -48,7 +50,7 @@ def fingerprints(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     place, code = np.concatenate([place, doc[w.doc[few]]]), np.concatenate([code, w.code[few]])
     lane = place * COUNT_LANES + (code >> np.uint64(56)).astype(np.int64) % COUNT_LANES
     sign = 1.0 - 2.0 * (code & np.uint64(1)).astype(float)
-    counts = np.bincount(lane, sign, len(texts) * COUNT_LANES).astype(np.int64).astype(np.int16)
+    counts = np.bincount(lane, sign, len(texts) * COUNT_LANES).astype(np.int64)
     return equal, counts.reshape(-1, COUNT_LANES)
 
 
@@ -62,14 +64,18 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 def encoded(lanes: tuple[np.ndarray, np.ndarray]) -> list[str]:
     """Each fingerprint as base64 text."""
-    return [base64.b64encode(e.tobytes() + c.tobytes()).decode() for e, c in zip(*lanes, strict=True)]
+    def least(counts: np.ndarray) -> np.ndarray:
+        return next(own for own in map(counts.astype, _WIDTHS) if (own == counts).all())
+
+    return [base64.b64encode(e.tobytes() + least(c).tobytes()).decode() for e, c in zip(*lanes, strict=True)]
 
 
 def decoded(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The lanes of one encoded fingerprint."""
     raw = base64.b64decode(text)
-    return (np.frombuffer(raw[:8 * EQUAL_LANES], np.uint64)[None],
-            np.frombuffer(raw[8 * EQUAL_LANES:], np.int16)[None])
+    equal, counts = raw[:8 * EQUAL_LANES], raw[8 * EQUAL_LANES:]
+    width = next(w for w in _WIDTHS if len(counts) == COUNT_LANES * np.dtype(w).itemsize)
+    return np.frombuffer(equal, np.uint64)[None], np.frombuffer(counts, width)[None].astype(np.int64)
 
 
 def changed(text: str, added: Iterable[str] = (), removed: Iterable[str] = ()) -> str:

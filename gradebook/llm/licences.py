@@ -3,8 +3,8 @@
 A sparse logistic regression over single words and word pairs is trained on notices of each family and on paragraphs
 that are no licence. Lines are judged, and sentences of each paragraph, whose lines are joined first: licence texts are
 often wrapped. One counts as a family's notice if that family is the most probable, its probability reaches a limit set
-on notices kept from training, and it shares enough wording with one of the family's notices. Otherwise its family is
-unknown. Everything that reads documents is a DataFrame expression.
+on notices kept from training, it shares enough wording with one of the family's notices, and it names no condition or
+licence that they don't have. Otherwise its family is unknown. Everything that reads documents is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -44,6 +44,10 @@ NOTICES = {
                  "Available under the Creative Commons Attribution-ShareAlike 4.0 License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.",
                  "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nd": ["Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "epl": ["Licensed under the Eclipse Public License 2.0.", "Released under the EPL 2.0."],
     "public-domain": ["Released into the public domain under CC0 1.0.", "This is free and unencumbered software released into the "
                       "public domain.", "Dedicated to the public domain under the Creative Commons CC0 waiver."],
     "all-rights-reserved": ["Copyright 2020. All rights reserved.", "All rights reserved. No part may be reproduced without permission."],
@@ -60,7 +64,8 @@ NAMES = {
     "lgpl": ["LGPLv3", "LGPL-2.1-or-later", "GNU LGPL", "GNU Lesser General Public License"],
     "agpl": ["AGPLv3", "AGPL-3.0-or-later", "GNU AGPL", "GNU Affero General Public License"], "bsd": ["BSD", "BSD-3-Clause"],
     "mpl": ["MPL 2.0", "Mozilla Public License 2.0"], "cc-by": ["CC BY 4.0"], "cc-by-sa": ["CC BY-SA 4.0"],
-    "cc-by-nc": ["CC BY-NC 4.0"], "public-domain": ["CC0 1.0"],
+    "cc-by-nc": ["CC BY-NC 4.0"], "cc-by-nd": ["CC BY-ND 4.0"], "cc-by-nc-sa": ["CC BY-NC-SA 4.0"], "cc-by-nc-nd": ["CC BY-NC-ND 4.0"],
+    "epl": ["EPL 2.0", "Eclipse Public License 2.0"], "public-domain": ["CC0 1.0"],
 }
 PHRASES = ["Released under {}.", "Distributed under {}.", "Licensed under {}.", "Available under the {} license.", "License: {}",
            "SPDX-License-Identifier: {}", "{}-Lizenz", "Veröffentlicht unter der {}-Lizenz.", "Lizenziert unter {}.",
@@ -77,6 +82,10 @@ NO_NOTICES += ["Er kam mit einer neuen Lizenz zurück.", "Mit dieser Lizenz darf
 SIGNS = ["licen[cs]", "lizen[zs]", "copyright", r"rights\s+reserved", r"rechte\s+vorbehalten", r"droits\s+réservés",
          r"derechos\s+reservados", r"public\s+domain", r"domaine\s+public", r"dominio\s+público", "gemeinfrei",
          r"creative\s+commons", r"cc[\s-]by", "cc0", r"hereby\s+granted", r"redistribution\s+and\s+use"]
+# Terms that speak against a family whose notices lack them: versions of a licence with other conditions, and refusals.
+QUALIFIERS = ["affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike", "not licensed",
+              "not released", "not distributed", "not available", "not under", "never licensed", "no longer", "nicht unter",
+              "nicht lizenziert", "pas sous", "pas distribué", "no está", "no bajo"]
 # The first words of the names count in any case, but those that are also ordinary words only in capitals.
 _FIRST = sorted({re.match("[A-Za-z]+?(?=v?[^A-Za-z]|$)", name)[0] for names in NAMES.values() for name in names})
 _CAPITALS = [name for name in _FIRST if name in ("CC", "MIT")]
@@ -98,6 +107,13 @@ def terms(paragraph: Column) -> Column:
     return F.array_distinct(F.concat(words, pairs))
 
 
+def qualifiers(paragraph: Column) -> Column:
+    """The :data:`QUALIFIERS` of a text, and the names of public licences in it."""
+    named = F.regexp_extract_all(F.lower(paragraph), F.lit(r"(\p{L}+)\s+public\s+licen[cs]e"), F.lit(1))
+    return F.concat(F.array_intersect(terms(paragraph), F.array(*map(F.lit, QUALIFIERS))),
+                    F.transform(named, lambda n: F.concat(n, F.lit(" public"))))
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """Families (the unknown one first), the weights of each term for them, and the least probability that counts."""
@@ -190,19 +206,20 @@ def scan(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str =
     def judged(passages: Column) -> Column:
         own = F.filter(passages, lambda s: signed(s["p"]))
         scored = F.transform(own, lambda s: F.struct(
-            s["line"], s["last"], F.array_intersect(terms(s["p"]), vocabulary).alias("terms")))
+            s["line"], s["last"], F.array_intersect(terms(s["p"]), vocabulary).alias("terms"), qualifiers(s["p"]).alias("but")))
         scored = F.transform(scored, lambda s: F.struct(
-            s["line"], s["last"], s["terms"], model.probabilities(s["terms"]).alias("p")))
+            s["line"], s["last"], s["terms"], s["but"], model.probabilities(s["terms"]).alias("p")))
         best = F.transform(scored, lambda s: F.struct(
-            s["line"], s["last"], s["terms"], F.array_max(s["p"]).alias("probability"),
+            s["line"], s["last"], s["terms"], s["but"], F.array_max(s["p"]).alias("probability"),
             F.array_position(s["p"], F.array_max(s["p"])).cast("int").alias("place")))
         compared = F.transform(best, lambda s: F.struct(
             s["line"], s["last"], s["place"], s["probability"],
+            F.when(s["place"] > 1, F.size(F.array_except(s["but"], F.flatten(F.get(table, s["place"] - 2)))) == 0).alias("fits"),
             F.when(s["place"] > 1, F.array_max(F.transform(
                 F.get(table, s["place"] - 2), lambda t: F.size(F.array_intersect(t, s["terms"])) / F.size(t)))).otherwise(0.0).alias("wording")))
         return F.transform(compared, lambda s: F.struct(
             s["line"].alias("line"), s["last"].alias("last"),
-            F.when((s["probability"] >= model.limit) & (s["wording"] >= MIN_WORDING), F.get(names, s["place"] - 1))
+            F.when((s["probability"] >= model.limit) & (s["wording"] >= MIN_WORDING) & s["fits"], F.get(names, s["place"] - 1))
             .otherwise(UNKNOWN).alias("family"), s["probability"].alias("probability"), s["wording"].alias("wording")))
 
     def apart(a: Column, b: Column) -> Column:

@@ -32,6 +32,8 @@ LEADER_ROUNDS = 2
 LEADERS = 4
 COMMON_LISTS = 4
 MAX_SENT_KEYS = 1_000_000
+# Sets beyond this size are also compared by 64-bit hashes: in larger ones, 32-bit hashes may agree by chance.
+BRIEF_SET = 4096
 _TURNS = random_words(COORDINATES * MINIMUMS, 23) | np.uint64(1)
 _SKETCH = [f"s{i}" for i in range(COORDINATES // 8)]
 
@@ -70,12 +72,17 @@ def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
 
 def _shingles(docs: DataFrame, words: int) -> DataFrame:
-    """The full shingle set of every document, as 32-bit hashes."""
+    """The full shingle set of every document: ``brief`` as 32-bit hashes, and that of a large set also as 64-bit ones in
+    ``whole``, which is empty for others."""
     def compute(data: np.ndarray, bounds: np.ndarray) -> list:
         doc, code = shingle_sets(data, bounds, words)
-        return [_list_column((code >> np.uint64(32)).astype(np.uint32), np.bincount(doc, minlength=len(bounds) - 1), np.int32)]
+        size = np.bincount(doc, minlength=len(bounds) - 1)
+        large = size > BRIEF_SET
+        brief = _list_column((code >> np.uint64(32)).astype(np.uint32), size, np.int32)
+        return [pa.StructArray.from_arrays([brief, _list_column(code[large[doc]], np.where(large, size, 0))], ["brief", "whole"])]
 
-    return map_texts(docs, "doc", "text", [("shingles", T.ArrayType(T.IntegerType()))], compute)
+    sets = T.StructType([T.StructField("brief", T.ArrayType(T.IntegerType())), T.StructField("whole", T.ArrayType(T.LongType()))])
+    return map_texts(docs, "doc", "text", [("shingles", sets)], compute)
 
 
 def _collisions(a: str, b: str) -> Column:
@@ -102,8 +109,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _alike(x: str, y: str, percent: int) -> Column:
-    shared = F.size(F.array_intersect(x, y))
-    return 100 * shared >= percent * (F.size(x) + F.size(y) - shared)
+    def similar(hashes: str) -> Column:
+        a, b = f"{x}.{hashes}", f"{y}.{hashes}"
+        shared = F.size(F.array_intersect(a, b))
+        return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
+
+    large = (F.size(f"{x}.whole") > 0) & (F.size(f"{y}.whole") > 0)
+    return F.when(large, similar("whole")).otherwise(similar("brief"))
 
 
 def _postings(documents: DataFrame) -> DataFrame:

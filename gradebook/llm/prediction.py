@@ -224,7 +224,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     Words are case folded in ASCII, and each text has one end token. Returns the key, ``n_tokens``, ``n_known`` (tokens
     that training texts have), ``train_tokens``, ``base_score`` and ``score``, both base-10 logarithms of a
     probability. Null texts are empty: they have the end token only. Without training texts every byte and token
-    is equally likely. Keys should be unique. ``most`` bounds the words and the runs of bytes sent to every task; it
+    is equally likely. Keys may be missing or repeated: every row has its own result. ``most`` bounds the words and the runs of bytes sent to every task; it
     doesn't change a result.
     """
     spark = docs.sparkSession
@@ -262,24 +262,25 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
                 other = np.flatnonzero(place < 0)
                 run_offsets = np.searchsorted(other, np.append(begins, len(gram))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    part.column("key"), pa.array(np.bincount(w.doc, minlength=size) + 1),
+                    part.column("row"), part.column("key"), pa.array(np.bincount(w.doc, minlength=size) + 1),
                     pa.array(np.bincount(w.doc[hit], minlength=size) + int(ends > 0)),
                     pa.array(np.bincount(w.doc[hit], np.log10(often[row[hit]] + 0.1), size) + np.log10(ends + 0.1)),
                     pa.array(np.add.reduceat(run_score[place], begins)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare.view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(run_offsets), pa.array(gram[other].view(np.int64)))],
-                    ["key", "n_tokens", "n_known", "logs", "score", "rare", "rare_runs"])
+                    ["row", "key", "n_tokens", "n_known", "logs", "score", "rare", "rare_runs"])
 
     kind = docs.schema[key].dataType.simpleString()
-    scored = stage(rows.select("key", "text").mapInArrow(
-        run, f"key {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>, rare_runs array<long>"),
+    # Rows are numbered as they are stored, so that rare words find their way back to them.
+    scored = stage(rows.select(F.monotonically_increasing_id().alias("row"), "key", "text").mapInArrow(
+        run, f"row long, key {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>, rare_runs array<long>"),
                    "scores")
-    rare = scored.select("key", F.explode("rare").alias("code"))
-    other = rare.join(of_words.select("code", "n"), "code", "left").groupBy("key").agg(
+    rare = scored.select("row", F.explode("rare").alias("code"))
+    other = rare.join(of_words.select("code", "n"), "code", "left").groupBy("row").agg(
         F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1))).alias("_logs"))
-    other_runs = (scored.select("key", F.explode("rare_runs").alias("code")).join(runs.select("code", "score"), "code")
-                  .groupBy("key").agg(F.sum("score").alias("_score")))
-    whole = scored.drop("rare", "rare_runs").join(other, "key", "left").join(other_runs, "key", "left")
+    other_runs = (scored.select("row", F.explode("rare_runs").alias("code")).join(runs.select("code", "score"), "code")
+                  .groupBy("row").agg(F.sum("score").alias("_score")))
+    whole = scored.drop("rare", "rare_runs").join(other, "row", "left").join(other_runs, "row", "left")
     return whole.select(
         F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

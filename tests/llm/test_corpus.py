@@ -148,6 +148,16 @@ def test_fingerprints_add_and_subtract():
     assert fingerprints.changed(whole, removed=["e"]) == part and fingerprints.changed(part, added=["e"]) == whole
 
 
+def test_likeness_of_a_text_that_repeats_one_sentence():
+    text = "one sentence says the same again. " * 40_000
+    whole = fingerprints.fingerprints([text])
+    assert fingerprints.likeness(whole, fingerprints.fingerprints([text[:len(text) * 3 // 4] + prose(1)[0]]))[0] > 0.9
+    coded = fingerprints.encoded(whole)[0]
+    assert all((a == b).all() for a, b in zip(whole, fingerprints.decoded(coded), strict=True))
+    short = fingerprints.encoded(fingerprints.fingerprints(["a b c d"]))[0]
+    assert fingerprints.changed(fingerprints.changed(coded, added=["a b c d"]), removed=[text]) == short and len(short) < len(coded)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
@@ -178,6 +188,17 @@ def test_near_duplicates_against_all_pairs(spark, size):
         i: (len(sets[i]), parent[i], parent[i] == i) for i in range(len(texts))}
 
 
+def test_long_near_duplicates_close_to_the_limit(spark):
+    """Sets of 150,000 shingles, of which 80% or one less are shared; chance would add about four to them."""
+    rows = 150_000
+    common = rows * 8 // 9 + 1  # 100 * common >= 80 * (2 * rows - common)
+    assert 100 * common >= 80 * (2 * rows - common) and 100 * (common - 1) < 80 * (2 * rows - common + 1)
+    texts = [" ".join(f"{name}{k}" for k in range(rows)) for name in ("a", "c")]
+    texts += [" ".join(f"{name}{k}" if k < kept else f"b{k}" for k in range(rows)) for name, kept in (("a", common), ("c", common - 1))]
+    got = by_key(near_dedup.near_duplicates(documents(spark, texts), words=1))
+    assert [got[i].component_id for i in range(4)] == [0, 1, 0, 3]
+
+
 def whole_trie(texts):
     gram, count = np.unique(prediction._grams(*utf8(pa.array(texts, pa.string())))[0], return_counts=True)
     parts = []
@@ -214,6 +235,15 @@ def test_language_scores(spark):
     assert by_key(prediction.score_documents(docs, F.lit(False)))[3].score == pytest.approx(-2 * np.log10(256))
 
 
+def test_language_scores_with_missing_and_repeated_ids(spark):
+    docs = documents(spark, prose(12))
+    odd = docs.select(F.when(F.col("doc_id") > 2, F.least("doc_id", F.lit(5))).alias("doc_id"), "text")
+    scores = ("n_tokens", "n_known", "base_score", "score")
+    want, got = (sorted(tuple(round(r[c], 6) for c in scores) for r in prediction.score_documents(d, F.lit(True), most=2).collect())
+                 for d in (docs, odd))
+    assert got == want
+
+
 @pytest.mark.parametrize("rule", [None, "nmt_nfkc", "nfkc_cf"])
 def test_pieces_match_the_library(rule):
     with open(MODEL, "rb") as file:
@@ -402,3 +432,13 @@ def test_short_and_foreign_licence_notices(spark):
     assert [e.family for e in got[len(notices)].licences] == ["unknown"] and not got[len(notices) + 1].licences
     every = [p for own in licences.NOTICES.values() for p in own]
     assert not spark.createDataFrame([(p,) for p in every], "p string").where(~licences.signed(F.col("p"))).collect()
+
+
+def test_licences_with_other_conditions(spark):
+    notices = {"Licensed under CC BY-ND 4.0.": "cc-by-nd", "This text is licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+               "Released under the Eclipse Public License 2.0.": "epl", "Licensed under the European Union Public License 1.2.": None,
+               "This project is not licensed under the MIT License.": None, "Dieses Werk steht nicht unter der MIT-Lizenz.": None,
+               "Licensed under CC BY 4.0.": "cc-by", "Released under the GNU Lesser General Public License, version 3.": "lgpl"}
+    docs = documents(spark, list(notices) + prose(40))
+    got = by_key(licences.scan(docs, licences.fit(spark, docs)))
+    assert [got[i].families for i in range(len(notices))] == [[f] if f else [] for f in notices.values()]
