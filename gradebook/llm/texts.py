@@ -1,6 +1,6 @@
 """Whole texts as Arrow byte buffers, and the word, line and shingle hashes taken from them with numpy.
 
-Texts reach a task as Arrow batches. They are worked on in slices of about a megabyte, so memory follows the
+Texts reach a task as Arrow batches. They are worked on in slices of about half a megabyte, so memory follows the
 longest single text and not the batch. Every hash below is a polynomial over random 64-bit byte values, which
 gives the hash of any byte range from one running sum.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from gradebook.session import new_run_dir
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
 
