@@ -1,10 +1,15 @@
 """Grade entry kept running while the submission feed arrives.
 
-Each micro-batch is judged with the batch rules against the starting grades
-plus everything accepted by earlier batches, and numbered after the highest
-grade id issued so far. Copies of a ``seq`` already judged in an earlier batch
-are dropped; since a copy repeats its ``seq``, only earlier outcomes inside the
-batch's ``seq`` range are read, which Parquet statistics prune.
+The state store remembers, per ``seq`` and per student and course, when it was
+first seen, so a batch is judged without reading the output of earlier ones:
+copies of a ``seq`` from an earlier batch are dropped, and a pair that had a
+submission in range before is either graded or not enrolled. Each batch is
+otherwise judged with the batch rules against the starting grades, and numbered
+after the highest grade id issued so far.
+
+The state grows with the feed, as a copy may arrive at any time. On a cluster,
+keep it on the executors' disks with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``).
 
 Static lookups (enrolled pairs, starting grade pairs, coursework key sets) are
 written once when the job starts, so batches never recompute them.
@@ -14,18 +19,39 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradebook.functions.scoring import marks_in_range
 from gradebook.operators.keys import PAIR, enrolled_pairs, graded_pairs
 from gradebook.plans import entry
+from gradebook.schema import SCHEMAS
 from gradebook.sources.tables import Tables
-from gradebook.streaming.feeds import (keys_in_batch, read_all, read_before, read_feed_stream, write_batch)
+from gradebook.streaming.feeds import keys_in_batch, read_all, read_before, read_feed_stream, write_batch
+
+
+def sightings(feed: DataFrame, pairs: bool = True, now: Column | None = None) -> DataFrame:
+    """When each ``seq``, and with ``pairs`` each pair with marks in range, was first and last seen.
+
+    ``id`` is a ``seq``, beside its submission, or the student of a pair whose course is ``paired_with``. On a stream,
+    every micro-batch gets the rows that it touches, and ``now`` is the time of the batch, which a retry keeps: equal
+    times mean that no earlier batch had the row. Rows are combined before the shuffle, so a pair submitted very often
+    is no burden.
+    """
+    values = entry.SUBMISSION_COLS[1:]
+    none = [F.lit(None).cast(SCHEMAS["grade_submissions"][c].dataType).alias(c) for c in values]
+    seen = [F.struct(F.lit(False).alias("is_pair"), F.col("seq").alias("id"), F.lit(None).cast("long").alias("paired_with"), *values)]
+    if pairs:
+        seen.append(F.when(marks_in_range(), F.struct(F.lit(True).alias("is_pair"), F.col("student_id").alias("id"),
+                                                      F.col("course_id").alias("paired_with"), *none)))
+    return (feed.withColumn("_now", F.current_timestamp() if now is None else now).select("_now", F.inline(F.array(*seen)))
+            .where("is_pair is not null").groupBy("is_pair", "id", "paired_with")
+            .agg(F.min("_now").alias("first_seen"), F.max("_now").alias("last_seen"), *(F.min(c).alias(c) for c in values)))
 
 
 class GradeEntryStream:
     """``foreachBatch`` handler for exam-rule (``policy="exam"``) or
-    coursework-rule (``policy="coursework"``) entry.
+    coursework-rule (``policy="coursework"``) entry of :func:`sightings`.
 
     Output folders under ``out``: ``outcomes`` (one row per judged ``seq``),
     ``grades`` (accepted rows in the grades layout) and ``rejected``.
@@ -61,55 +87,50 @@ class GradeEntryStream:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        subs = batch.select(*entry.SUBMISSION_COLS).dropDuplicates(["seq"]).persist()
+        batch = batch.withColumn("new", F.col("first_seen") == F.col("last_seen")).persist()
         try:
-            stats = subs.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-            if stats["n"] == 0:
-                if batch_id - 1 in self._issued:
-                    self._issued[batch_id] = self._issued[batch_id - 1]
+            subs = batch.where("new and not is_pair").withColumnRenamed("id", "seq").select(*entry.SUBMISSION_COLS)
+            # Counting also brings the state of every partition up to date, whatever is read afterwards.
+            rows = batch.agg(F.count_if(F.expr("new and not is_pair"))).first()[0]
+            start = self._issued_before(batch_id)
+            self._issued[batch_id] = start
+            if rows == 0:
                 return
-            seen = read_before(spark, self.paths["outcomes"], batch_id)
-            if seen is not None:
-                prior = seen.where(F.col("seq").between(stats["lo"], stats["hi"])).select("seq")
-                subs_new = subs.join(prior, "seq", "left_anti")
-            else:
-                subs_new = subs
-            appended = read_before(spark, self.paths["grades"], batch_id)
-            start = self._issued_before(appended, batch_id)
-            outcomes = self._judge(subs_new, appended, stats["n"], start)
+            decided = batch.where("is_pair and not new").selectExpr("id student_id", "paired_with course_id")
+            outcomes = self._judge(subs, decided, rows, start)
             write_batch(outcomes, self.paths["outcomes"], batch_id)
-            written = spark.read.parquet(self.paths["outcomes"]).where(F.col("batch_id") == batch_id).drop("batch_id")
+            written = self.spark.read.schema(outcomes.schema).parquet(f"{self.paths['outcomes']}/batch_id={batch_id}")
             write_batch(entry.as_grade_rows(written), self.paths["grades"], batch_id)
             write_batch(entry.rejected_rows(written), self.paths["rejected"], batch_id)
-            issued = written.select(F.max("grade_id")).first()[0]
-            self._issued[batch_id] = max(start, issued or 0)
+            self._issued[batch_id] = max(start, written.agg(F.max("grade_id")).first()[0] or 0)
         finally:
-            subs.unpersist()
+            batch.unpersist()
 
-    def _issued_before(self, appended: DataFrame | None, batch_id: int) -> int:
+    def _issued_before(self, batch_id: int) -> int:
         """The highest grade id issued by batches before ``batch_id`` (or stored
         at the start); scans the appended grades only after a restart."""
         if batch_id - 1 in self._issued:
             return self._issued[batch_id - 1]
-        start = self.start_max
-        if appended is not None:
-            issued = appended.select(F.max("grade_id")).first()[0]
-            start = max(start, issued or 0)
-        return start
+        appended = read_before(self.spark, self.paths["grades"], batch_id)
+        issued = None if appended is None else appended.agg(F.max("grade_id")).first()[0]
+        return max(self.start_max, issued or 0)
 
-    def _judge(self, subs: DataFrame, appended: DataFrame | None, rows: int, start: int) -> DataFrame:
+    def _judge(self, subs: DataFrame, decided: DataFrame, rows: int, start: int) -> DataFrame:
+        """Outcomes of new submissions; ``decided`` are pairs that had one in range in an earlier batch."""
         if self.policy == "coursework":
             judged = entry.judge_coursework(self.ds, subs, lookups=self._lookups, dedup=False)
-            return entry.number_outcomes(judged, start)
-        enrolled = keys_in_batch(self._lookups["enrolled"], subs, PAIR, rows)
-        graded = self._lookups["graded"]
-        if appended is not None:
-            graded = graded.unionByName(graded_pairs(appended))
-        graded = keys_in_batch(graded, subs, PAIR, rows)
-        judged = entry.judge_exam(self.ds, subs, enrolled=enrolled, graded=graded)
+        else:
+            enrolled = keys_in_batch(self._lookups["enrolled"], subs, PAIR, rows)
+            graded = keys_in_batch(self._lookups["graded"], subs, PAIR, rows).union(decided).distinct()
+            judged = entry.judge_exam(self.ds, subs, enrolled=enrolled, graded=graded)
         return entry.number_outcomes(judged, start)
 
+    def run(self, source: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+        """Enter every feed file available under ``source`` and stop, continuing from ``checkpoint``."""
+        feed = read_feed_stream(self.spark, source, "grade_submissions", files_per_batch)
+        (sightings(feed, self.policy == "exam").writeStream.outputMode("update").foreachBatch(self).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start().awaitTermination())
+
     def outcomes(self) -> DataFrame:
         return read_all(self.spark, self.paths["outcomes"])
 
@@ -120,8 +141,5 @@ def run_grade_entry_stream(ds: Tables, source: str, out: str, checkpoint: str, p
     (``availableNow``); rerunning with the same ``checkpoint`` continues where
     the last run ended. Returns all outcomes written so far."""
     handler = GradeEntryStream(ds, out, policy)
-    stream = read_feed_stream(ds.spark, source, "grade_submissions", files_per_batch)
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    handler.run(source, checkpoint, files_per_batch)
     return handler.outcomes()

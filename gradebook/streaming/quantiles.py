@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradebook.sources.files import is_written
 from gradebook.sources.tables import Tables
-from gradebook.streaming.feeds import has_batches, read_feed_stream, write_batch
+from gradebook.streaming.feeds import has_batches, write_batch
 from gradebook.streaming.grade_entry import GradeEntryStream
 
 # Sketches of this size keep ranks within about 0.4% however many scores they hold; a few thousand scores stay exact.
@@ -75,8 +75,5 @@ def run_score_quantile_stream(ds: Tables, source: str, out: str, checkpoint: str
     """Enter every feed file available under ``source`` (``availableNow``), continuing from ``checkpoint``; returns the
     quantiles of all stored and entered scores."""
     handler = ScoreQuantileStream(ds, out)
-    stream = read_feed_stream(ds.spark, source, "grade_submissions", files_per_batch)
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    handler.run(source, checkpoint, files_per_batch)
     return quantiles(handler.sketches())

@@ -5,8 +5,14 @@ Names, ids and marks are made up for the tests.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from gradebook.schema import SCHEMAS
 from gradebook.sources.tables import Tables
+from gradebook.streaming.grade_entry import sightings
 
 
 def frame(spark, table: str, rows: list[dict]):
@@ -48,3 +54,11 @@ def submissions(spark, rows: list[tuple]):
     """Submission rows (seq, student_id, course_id, midterm, final)."""
     return frame(spark, "grade_submissions", [dict(seq=r[0], student_id=r[1], course_id=r[2], midterm=r[3],
                                                    final=r[4], entered_by="t1") for r in rows])
+
+
+def sighted(batches: list) -> list:
+    """What the entry stream's state hands over for each batch of submissions, recomputed from all rows up to it."""
+    times = [F.timestamp_seconds(F.lit(n)) for n in range(len(batches))]
+    timed = [b.withColumn("at", t) for b, t in zip(batches, times)]
+    return [sightings(reduce(DataFrame.union, timed[:n + 1]), now=F.col("at")).where(F.col("last_seen") == t)
+            for n, t in enumerate(times)]

@@ -9,7 +9,7 @@ from gradebook.sources.tables import Tables
 from gradebook.streaming.corrections import CorrectionStream
 from gradebook.streaming.grade_entry import GradeEntryStream
 
-from fixtures import edge_case_tables, frame, submissions
+from fixtures import edge_case_tables, frame, sighted, submissions
 
 
 def rows(df):
@@ -72,11 +72,18 @@ def test_grade_entry_stream_goes_on_after_a_batch_without_accepted_rows(spark):
     ds = edge_case_tables(spark)
     for policy in ("exam", "coursework"):
         handler = GradeEntryStream(ds, os.path.join(tempfile.mkdtemp(prefix="entry-"), "out"), policy)
-        handler.process(submissions(spark, [(1, 4, 10, 101, 5)]), 0)
-        handler.process(submissions(spark, [(2, 4, 10, 50, 60)]), 1)
+        for n, batch in enumerate(sighted([submissions(spark, [(1, 4, 10, 101, 5)]), submissions(spark, [(2, 4, 10, 50, 60)])])):
+            handler.process(batch, n)
         assert [(r.seq, r.accepted) for r in handler.outcomes().orderBy("seq").collect()] == [(1, False), (2, True)]
 
 
+def test_streamed_entry_reads_no_earlier_output(spark):
+    first, second = [(1, 4, 10, 50, 60)], [(1, 4, 10, 50, 60), (2, 4, 10, 70, 80), (3, 2, 10, 200, 0)]
+    handler = GradeEntryStream(edge_case_tables(spark), os.path.join(tempfile.mkdtemp(prefix="entry-"), "out"))
+    handler.process(sighted([submissions(spark, first), submissions(spark, second)])[1], 1)
+    assert rows(handler.outcomes().select("seq", "error_code")) == [(2, 50003), (3, 50001)]
+
+
 def test_correction_stream_logs_rejections_once_and_shows_current_grades(spark):
     handler = CorrectionStream(edge_case_tables(spark), os.path.join(tempfile.mkdtemp(prefix="fix-"), "out"))
     assert handler.current_grades().where("changed").count() == 0
@@ -89,16 +96,17 @@ def test_correction_stream_logs_rejections_once_and_shows_current_grades(spark):
 
 def test_streams_restart_after_a_stop_in_their_first_write(spark):
     ds = edge_case_tables(spark)
-    for make, batch, tables in [
-            (lambda out: GradeEntryStream(ds, out, "exam"), submissions(spark, [(2, 4, 10, 50, 60)]), ("outcomes", "grades", "rejected")),
-            (lambda out: GradeEntryStream(ds, out, "coursework"), submissions(spark, [(2, 4, 10, 50, 60)]), ("outcomes", "grades", "rejected")),
-            (lambda out: CorrectionStream(ds, out), changed(spark, [(2, 1, 7, 8, "a")]), ("winners", "changed", "history", "audit", "rejected"))]:
+    entries = sighted([submissions(spark, [(2, 4, 10, 50, 60)])] * 2)
+    for make, batches, tables in [
+            (lambda out: GradeEntryStream(ds, out, "exam"), entries, ("outcomes", "grades", "rejected")),
+            (lambda out: GradeEntryStream(ds, out, "coursework"), entries, ("outcomes", "grades", "rejected")),
+            (lambda out: CorrectionStream(ds, out), [changed(spark, [(2, 1, 7, 8, "a")])] * 2, ("winners", "changed", "history", "audit", "rejected"))]:
         out = tempfile.mkdtemp(prefix="stop-")
         for table in tables:
             os.makedirs(os.path.join(out, table, "batch_id=-1", "_temporary", "0"))
         handler = make(out)
-        handler.process(batch, 0)
-        handler.process(batch, 1)
+        for n, batch in enumerate(batches):
+            handler.process(batch, n)
         assert [spark.read.parquet(os.path.join(out, t)).count() for t in tables] == [int(t != "rejected") for t in tables]
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from gradebook.plans import corrections, entry, summary
 from gradebook.sources.tables import Tables, table_path
+from gradebook.streaming import grade_entry
 from gradebook.streaming.corrections import run_correction_stream
 from gradebook.streaming.grade_entry import GradeEntryStream, run_grade_entry_stream
 from gradebook.streaming.quantiles import QUANTILES, ScoreQuantileStream, run_score_quantile_stream
@@ -17,6 +18,7 @@ from gradebook.streaming.summary import run_course_summary_stream
 
 from compare import assert_same_rows, rows_of_spark
 from conftest import sf_dir
+from fixtures import edge_case_tables, sighted, submissions
 
 ROOT = sf_dir("sf0.01")
 
@@ -69,7 +71,7 @@ def test_retried_batch_is_replaced(spark, ds):
     files = split_feed("grade_submissions", 3)
     out = os.path.join(tempfile.mkdtemp(prefix="retry-"), "out")
     handler = GradeEntryStream(ds, out, "exam")
-    batches = [spark.read.parquet(f) for f in files]
+    batches = sighted([spark.read.parquet(f) for f in files])
     handler.process(batches[0], 0)
     handler.process(batches[1], 1)
     handler.process(batches[1], 1)
@@ -78,6 +80,38 @@ def test_retried_batch_is_replaced(spark, ds):
     assert_same_rows(rows_of_spark(handler.outcomes()), rows_of_spark(expected))
 
 
+@pytest.mark.parametrize("stop_at", ["outcomes", "grades", "rejected"])
+def test_entry_stream_stopped_in_a_write_goes_on(spark, monkeypatch, stop_at):
+    """A pair stays taken by its first batch, copies stay out and ids go on, wherever the second batch was stopped."""
+    ds = edge_case_tables(spark)
+    work, source = tempfile.mkdtemp(prefix="halt-"), tempfile.mkdtemp(prefix="arrivals-")
+    feed = [[(1, 4, 10, 50, 60), (2, 4, 10, 70, 70), (3, 4, 11, 1, 1), (4, 1, 10, 9, 9), (5, None, 10, 9, 9)],
+            [(1, 4, 10, 50, 60), (6, 4, 10, 80, 80), (7, 4, 10, 101, 1), (8, 4, 11, 2, 2), (9, 5, 10, 3, 3)],
+            [(6, 4, 10, 80, 80), (10, 1, 11, 4, 4), (11, 4, 10, 90, 90)]]
+    files = []
+    for n, batch in enumerate(feed):
+        files.append(os.path.join(work, f"part-{n}.parquet"))
+        pq.write_table(submissions(spark, batch).toArrow(), files[-1])
+    _arrive(files, source, 3)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    write = grade_entry.write_batch
+
+    def stopping(df, path, batch_id):
+        write(df, path, batch_id)
+        if batch_id == 1 and path.endswith(stop_at):
+            raise InterruptedError("stopped for the test")
+
+    monkeypatch.setattr(grade_entry, "write_batch", stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run_grade_entry_stream(ds, source, out, ckpt, files_per_batch=1)
+    monkeypatch.undo()
+    got = run_grade_entry_stream(ds, source, out, ckpt, files_per_batch=1).orderBy("seq").collect()
+    assert [(r.seq, r.error_code, r.grade_id) for r in got] == [
+        (1, None, 6), (2, 50003, None), (3, 50002, None), (4, 50003, None), (5, 50002, None), (6, 50003, None),
+        (7, 50001, None), (8, 50002, None), (9, 50002, None), (10, 50003, None), (11, 50003, None)]
+    assert [r.grade_id for r in spark.read.parquet(os.path.join(out, "grades")).collect()] == [6]
+
+
 def test_correction_stream_restarts(spark, ds):
     files = split_feed("grade_changes", 3)
     source, work = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="fix-")
@@ -137,6 +171,7 @@ def test_score_quantile_stream_restarts(spark, ds):
     assert_quantiles(final, scores_by_course(ds))
     # The last batch tried again replaces its own sketches, and one without submissions changes nothing.
     handler = ScoreQuantileStream(ds, out)
-    handler.process(spark.read.parquet(files[2]), 2)
-    handler.process(spark.read.parquet(files[2]).limit(0), 3)
+    last = sighted([spark.read.parquet(f) for f in files])[2]
+    handler.process(last, 2)
+    handler.process(last.limit(0), 3)
     assert sorted(r.scored_count for r in handler.sketches().collect()) == sorted(r.scored_count for r in final)
