@@ -34,6 +34,22 @@ def folded(name: Column) -> Column:
     return F.trim(F.regexp_replace(plain, r"(?U)\s+", " "))
 
 
+def name_links(stretches: DataFrame, max_days: int) -> DataFrame:
+    """``a`` and ``b``: the nodes of stretches in one department with close dates whose names differ by one character.
+
+    A name has about as many remainders as characters. Their number can't be told from the size of the stored table, so
+    they are always joined with a shuffle.
+    """
+    places = F.sequence(F.lit(1), F.length("name") + 1)
+    rest = F.array_distinct(F.transform(places, lambda i: F.concat(F.col("name").substr(F.lit(1), i - 1), F.col("name").substr(i + 1, F.length("name")))))
+    keyed = materialize(stretches.withColumn("rest", F.explode(rest)))
+    a, b = keyed.alias("a"), keyed.alias("b").hint("merge")
+    close = (F.col("a.start") <= F.col("b.end") + max_days) & (F.col("b.start") <= F.col("a.end") + max_days)
+    return a.join(b, (F.col("a.department_id") == F.col("b.department_id")) & (F.col("a.rest") == F.col("b.rest"))
+                  & (F.col("a.name") < F.col("b.name")) & close & (F.levenshtein("a.name", "b.name") <= 1)).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+
 def duplicate_students(ds: Tables, max_days: int = 30) -> DataFrame:
     """Students in groups of two or more that probably are one person, with the group's smallest id and its size.
 
@@ -50,17 +66,10 @@ def duplicate_students(ds: Tables, max_days: int = 30) -> DataFrame:
     days = materialize(days.withColumn("_gap", (F.col("day") - F.lag("day").over(order) > max_days).cast("int"))
                        .withColumn("stretch", F.coalesce(F.sum("_gap").over(order), F.lit(0))).drop("_gap"))
     stretches = days.groupBy(*same, "stretch").agg(F.min("first_id").alias("node"), F.min("day").alias("start"), F.max("day").alias("end"))
-    places = F.sequence(F.lit(1), F.length("name") + 1)
-    rest = F.array_distinct(F.transform(places, lambda i: F.concat(F.col("name").substr(F.lit(1), i - 1), F.col("name").substr(i + 1, F.length("name")))))
-    keyed = materialize(stretches.withColumn("rest", F.explode(rest)))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    close = (F.col("a.start") <= F.col("b.end") + max_days) & (F.col("b.start") <= F.col("a.end") + max_days)
-    links = a.join(b, (F.col("a.department_id") == F.col("b.department_id")) & (F.col("a.rest") == F.col("b.rest"))
-                   & (F.col("a.name") < F.col("b.name")) & close & (F.levenshtein("a.name", "b.name") <= 1)).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    groups = linked_groups(links)
-    node = days.join(stretches.select(*same, "stretch", "node"), [*same, "stretch"]).select(*same, "day", "node")
-    placed = materialize(people.join(node, [*same, "day"]).join(groups, "node", "left").select(
+    groups = linked_groups(name_links(stretches, max_days))
+    # Here, too, compressed files say little about the size of the rows: no side goes through the driver.
+    node = days.join(stretches.select(*same, "stretch", "node").hint("merge"), [*same, "stretch"]).select(*same, "day", "node")
+    placed = materialize(people.join(node.hint("merge"), [*same, "day"]).join(groups.hint("merge"), "node", "left").select(
         "student_id", F.coalesce("group_id", "node").alias("group_id")))
     sizes = placed.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
-    return placed.join(sizes, "group_id").select("student_id", "group_id", "group_size")
+    return placed.join(sizes.hint("merge"), "group_id").select("student_id", "group_id", "group_size")

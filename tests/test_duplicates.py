@@ -5,7 +5,7 @@ import random
 import unicodedata
 
 from gradebook.operators.groups import linked_groups
-from gradebook.plans.duplicates import duplicate_students
+from gradebook.plans.duplicates import duplicate_students, name_links
 from gradebook.sources.tables import Tables
 
 from fixtures import frame
@@ -53,6 +53,16 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert duplicate_students(Tables.of(spark)).count() == 0
 
 
+def test_names_are_compared_without_broadcasting_them(spark):
+    rows = [(1, "ada ek", 1, 0, 0), (1, "adam ek", 2, 20, 40), (1, "adams ek", 3, 90, 90), (2, "ad ek", 4, 0, 0)]
+    links = name_links(spark.createDataFrame(rows, "department_id long, name string, node long, start int, end int"), 30)
+    assert [tuple(r) for r in links.distinct().collect()] == [(1, 2)]
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    found = duplicate_students(Tables.of(spark, students=frame(spark, "students", [])))
+    assert "Broadcast" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_linked_groups_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(30)] + [(100, 101)], "a long, b long")
     assert {r.node: r.group_id for r in linked_groups(links).collect()} == {**dict.fromkeys(range(31), 0), 100: 100, 101: 100}
