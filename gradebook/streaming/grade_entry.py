@@ -26,6 +26,7 @@ from gradebook.functions.scoring import marks_in_range
 from gradebook.operators.keys import PAIR, enrolled_pairs, graded_pairs
 from gradebook.plans import entry
 from gradebook.schema import SCHEMAS
+from gradebook.session import materialize
 from gradebook.sources.tables import Tables
 from gradebook.streaming.feeds import keys_in_batch, read_all, read_before, read_feed_stream, write_batch
 
@@ -87,24 +88,22 @@ class GradeEntryStream:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("new", F.col("first_seen") == F.col("last_seen")).persist()
-        try:
-            subs = batch.where("new and not is_pair").withColumnRenamed("id", "seq").select(*entry.SUBMISSION_COLS)
-            # Counting also brings the state of every partition up to date, whatever is read afterwards.
-            rows = batch.agg(F.count_if(F.expr("new and not is_pair"))).first()[0]
-            start = self._issued_before(batch_id)
-            self._issued[batch_id] = start
-            if rows == 0:
-                return
-            decided = batch.where("is_pair and not new").selectExpr("id student_id", "paired_with course_id")
-            outcomes = self._judge(subs, decided, rows, start)
-            write_batch(outcomes, self.paths["outcomes"], batch_id)
-            written = self.spark.read.schema(outcomes.schema).parquet(f"{self.paths['outcomes']}/batch_id={batch_id}")
-            write_batch(entry.as_grade_rows(written), self.paths["grades"], batch_id)
-            write_batch(entry.rejected_rows(written), self.paths["rejected"], batch_id)
-            self._issued[batch_id] = max(start, written.agg(F.max("grade_id")).first()[0] or 0)
-        finally:
-            batch.unpersist()
+        # What the state hands over is stored once: joins below read it several times, and each would go through the state
+        # again. Storing it also brings the state of every partition up to date, whatever is read afterwards.
+        batch = materialize(batch.withColumn("new", F.col("first_seen") == F.col("last_seen")).where("new <> is_pair"))
+        subs = batch.where("new").withColumnRenamed("id", "seq").select(*entry.SUBMISSION_COLS)
+        rows = subs.count()
+        start = self._issued_before(batch_id)
+        self._issued[batch_id] = start
+        if rows == 0:
+            return
+        decided = batch.where("is_pair").selectExpr("id student_id", "paired_with course_id")
+        outcomes = self._judge(subs, decided, rows, start)
+        write_batch(outcomes, self.paths["outcomes"], batch_id)
+        written = self.spark.read.schema(outcomes.schema).parquet(f"{self.paths['outcomes']}/batch_id={batch_id}")
+        write_batch(entry.as_grade_rows(written), self.paths["grades"], batch_id)
+        write_batch(entry.rejected_rows(written), self.paths["rejected"], batch_id)
+        self._issued[batch_id] = max(start, written.agg(F.max("grade_id")).first()[0] or 0)
 
     def _issued_before(self, batch_id: int) -> int:
         """The highest grade id issued by batches before ``batch_id`` (or stored

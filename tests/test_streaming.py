@@ -150,6 +150,19 @@ def scores_by_course(ds):
     return found
 
 
+def test_entries_are_judged_without_going_through_the_state_again(spark, ds):
+    sources = []
+
+    class Watched(GradeEntryStream):
+        def _judge(self, subs, *others):
+            sources.append(subs._jdf.queryExecution().toRdd().toDebugString())
+            return super()._judge(subs, *others)
+
+    work = tempfile.mkdtemp(prefix="once-")
+    Watched(ds, f"{work}/out").run(f"{ROOT}/grade_submissions.parque[t]", f"{work}/ckpt")
+    assert sources and not any("StateStore" in s for s in sources)
+
+
 def assert_quantiles(rows, scores):
     assert {r.course_id: r.scored_count for r in rows} == {c: len(s) for c, s in scores.items()}
     for r in rows:
