@@ -188,6 +188,24 @@ def test_near_duplicates_against_all_pairs(spark, size):
         i: (len(sets[i]), parent[i], parent[i] == i) for i in range(len(texts))}
 
 
+def test_sets_of_documents_too_unlike_to_link_are_not_gathered(spark, monkeypatch):
+    """Made-up texts that share two thirds of their words meet in many lists, but none of their sets should travel."""
+    written = []
+
+    def stage(df, job):
+        done = near_dedup_stage(df, job)
+        if "shingles" in df.columns and job != "shingle-sets":
+            written.append(done.count())
+        return done
+
+    near_dedup_stage = near_dedup.stage
+    monkeypatch.setattr(near_dedup, "stage", stage)
+    texts = [" ".join(f"w{k}" if k < 320 else f"w{k}x{i}" for k in range(400)) for i in range(12)]
+    got = by_key(near_dedup.near_duplicates(documents(spark, texts), words=1))
+    assert all(r.kept and r.n_shingles == 400 for r in got.values()) and len(got) == 12
+    assert sum(written) == 0
+
+
 def test_long_near_duplicates_close_to_the_limit(spark):
     """Sets of 150,000 shingles, of which 80% or one less are shared; chance would add about four to them."""
     rows = 150_000
