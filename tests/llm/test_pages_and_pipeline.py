@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from gradebook.llm import html_extraction
+from gradebook.llm import html_extraction, statistics
 
 SAID = "this is what the page says in one whole sentence of its own"
 SCHEMA = "page_id long, url string, html string"
@@ -97,3 +97,19 @@ def test_rules_learn_from_documents_that_earlier_stages_removed(spark):
     whole = corpus_pipeline.run(spark, root)
     assert {r.doc_id for r in whole.select("doc_id").collect()} <= set(range(1, 400, 2)) and whole.count() > 150
     assert {"ids", "starts", "ends"} <= set(whole.columns)
+
+
+def test_rules_join_labels_with_counts_instead_of_texts(spark, monkeypatch):
+    """Made-up documents. Joined with the labels, every labelled text would be shuffled."""
+    root, plans, count = tempfile.mkdtemp(prefix="corpus-"), [], statistics.document_counts
+    docs = spark.createDataFrame([(i, words_of(random.Random(i), 30)) for i in range(20)], "doc_id long, text string")
+    docs.write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int").write.parquet(f"{root}/labels.parquet")
+
+    def watched(read):
+        plans.append(read._jdf.queryExecution().sparkPlan().toString())
+        return count(read)
+
+    monkeypatch.setattr(statistics, "document_counts", watched)
+    corpus_pipeline.apply_rules(spark, docs, root)
+    assert len(plans) == 1 and "Join" not in plans[0]
