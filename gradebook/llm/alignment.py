@@ -1,9 +1,9 @@
 """Which tokens of two tokenizers cover the same bytes, and how often each pair of ids does so in a whole corpus.
 
 One side is a byte-level BPE over a space and the text, the other a SentencePiece model over the text, which puts that
-space in front itself. Where both reproduce these bytes exactly, every token has a byte range. For each token start an
-as-of join finds the covering token of the other side. Both directions together give every overlap; overlaps that end
-together are links, and the shared ends cut the tokens into groups.
+space in front itself. Where both reproduce these bytes exactly, every token has a byte range. An as-of join over the
+token starts finds what covers them on either side. This gives every overlap; overlaps that end together are links, and
+the shared ends cut the tokens into groups.
 """
 
 from __future__ import annotations
@@ -89,14 +89,15 @@ class Tokens(NamedTuple):
 
 
 def overlaps(first: Tokens, second: Tokens) -> pd.DataFrame:
-    """Every pair of tokens ``a`` of ``first`` and ``b`` of ``second`` (places in them) that share a byte, in order."""
-    a = pd.DataFrame({"doc": first.doc, "start": first.start, "a": np.arange(len(first.doc))})
-    b = pd.DataFrame({"doc": second.doc, "start": second.start, "b": np.arange(len(second.doc))})
-    covering = pd.merge_asof(a, b, on="start", by="doc"), pd.merge_asof(b, a, on="start", by="doc")
-    # Both directions find the pairs that start together; the second one's are left out.
-    inside = first.start[covering[1]["a"].to_numpy()] != second.start
-    pairs = pd.concat([covering[0], covering[1][inside]], ignore_index=True)
-    return pairs[["a", "b"]].iloc[np.argsort(pairs["start"].to_numpy(), kind="stable")].reset_index(drop=True)
+    """Every pair of tokens ``a`` of ``first`` and ``b`` of ``second`` (places in them) that share a byte, in order.
+
+    Both sides cover the same bytes. An overlap begins where one of its tokens does, and is of the last token that began on
+    either side.
+    """
+    begins = np.zeros((2, int(first.end[-1]) if len(first.end) else 0), bool)
+    begins[0, first.start] = begins[1, second.start] = True
+    at = np.flatnonzero(begins[0] | begins[1])
+    return pd.DataFrame({name: np.cumsum(own[at]) - 1 for name, own in zip("ab", begins, strict=True)})
 
 
 class Aligner:
@@ -112,9 +113,14 @@ class Aligner:
             self.first[i] = token
         self.sizes = np.array([len(t) for t in self.first]), np.array([len(t) for t in self.second])
         self.links = possible_links(self.first, self.second)
-        # Each id as text, with what can follow it in a list of groups.
-        self.written = [np.array([f"{i}{mark}" for mark in marks for i in range(len(side))], object)
-                        for side, marks in ((self.first, ",|"), (self.second, ",;"))]
+        # Most links are of equal tokens: for each id of the first side, one of the second with its bytes, and their link.
+        places = {token: i for i, token in enumerate(self.second) if token}
+        self.twin = np.array([places.get(token, -1) for token in self.first])
+        self.twin_link = np.searchsorted(self.links, np.arange(len(self.first)) * len(self.second) + self.twin)
+        self.pieces = pa.array(self.second, pa.large_binary())
+        # Each id as text, with what can follow it in a list of groups: those of the first side, then those of the second.
+        self.written = pa.array([f"{i}{mark}" for side, marks in ((self.first, ",|"), (self.second, ",;"))
+                                 for mark in marks for i in range(len(side))], pa.large_string())
 
     def tokens(self, texts: list[str | None]) -> tuple[Tokens, Tokens]:
         """The tokens of both sides. Texts that the pieces don't reproduce, and null and empty ones, have none.
@@ -124,14 +130,14 @@ class Aligner:
         sides: tuple[list, list] = [], []
         at = 0
         offsets = []
-        for text, second in zip(texts, self.model.encode([t or "" for t in texts], num_threads=1), strict=True):
-            whole = b" " + (text or "").encode()
-            if not text or b"".join(map(self.second.__getitem__, second)) != whole:
-                first, second = [], []
-            else:
-                first = self.codec.encode(" " + text)
-            for side, ids in zip(sides, (first, second), strict=True):
-                side.append(np.asarray(ids, np.int64))
+        found = [np.array(ids, np.int32) for ids in self.model.encode([t or "" for t in texts], num_threads=1)]
+        data, bounds = _joined(self.pieces, np.concatenate([*found, np.zeros(0, np.int32)]), [len(ids) for ids in found])
+        for text, second, start, end in zip(texts, found, bounds[:-1], bounds[1:], strict=True):
+            padded = " " + (text or "")
+            whole = padded.encode()
+            exact = text and data[start:end] == whole
+            sides[0].append(self.codec.encode(padded) if exact else found[0][:0])
+            sides[1].append(second if exact else second[:0])
             offsets.append(at)
             at += len(whole)
         return tuple(self._placed(side, size, offsets) for side, size in zip(sides, self.sizes, strict=True))
@@ -139,7 +145,7 @@ class Aligner:
     @staticmethod
     def _placed(side: list[np.ndarray], size: np.ndarray, offsets: list[int]) -> Tokens:
         counts = np.array([len(ids) for ids in side], np.int64)
-        code = np.concatenate(side) if side else np.zeros(0, np.int64)
+        code = np.concatenate([*side, np.zeros(0, np.int64)])
         doc = np.repeat(np.arange(len(side)), counts)
         length = size[code]
         end = np.cumsum(length)
@@ -147,14 +153,31 @@ class Aligner:
         end = end + (np.array(offsets, np.int64) - before)[doc]
         return Tokens(doc, end - length, end, code)
 
-    def group_text(self, sides: tuple[Tokens, Tokens], last: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """All tokens in the order of their groups, those of the first side ahead, each with the mark that follows it.
-
-        ``last`` tells of each token whether it ends a group.
-        """
-        parts = [written[tokens.code + ends * (len(written) // 2)] for written, tokens, ends in zip(self.written, sides, last, strict=True)]
+    def link_places(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The place in ``links`` of each pair of ids."""
+        found = self.twin_link[first]
+        other = np.flatnonzero(self.twin[first] != second)
+        found[other] = np.searchsorted(self.links, first[other] * len(self.second) + second[other])
+        return found
+
+    def group_texts(self, sides: tuple[Tokens, Tokens], last: tuple[np.ndarray, np.ndarray], texts: int) -> list[bytes]:
+        """The groups of each text, written as ``a1,a2|b1;a3|b2,b3``. ``last`` tells of each token whether it ends a group."""
+        codes = [tokens.code + ends * len(size) for tokens, ends, size in zip(sides, last, self.sizes, strict=True)]
+        codes[1] += 2 * len(self.first)
+        # In the order of the groups, tokens of the first side ahead.
         group = [np.cumsum(ends) - ends for ends in last]
-        return np.concatenate(parts)[np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")]
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        counts = sum(np.bincount(tokens.doc, minlength=texts) for tokens in sides)
+        data, bounds = _joined(self.written, np.concatenate(codes)[order], counts)
+        return [data[start:max(start, end - 1)] for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def _joined(words: pa.Array, codes: np.ndarray, counts: list[int] | np.ndarray) -> tuple[bytes, list[int]]:
+    """The words of these numbers one after the other, and where each run of so many words begins and ends."""
+    column = words.take(pa.array(codes))
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int64, len(column) + 1) if len(column) else np.zeros(1, np.int64)
+    return data.to_pybytes() if data else b"", ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)].tolist()
 
 
 def _aligner(byte_level: bytes, pieces: bytes, cache: dict[bytes, Aligner] = {}) -> Aligner:
@@ -172,6 +195,7 @@ def _read(*paths: str) -> list[bytes]:
     return found
 
 
+ROWS_AT_ONCE = 256
 ALIGNED = "n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>"
 
 
@@ -204,11 +228,9 @@ def _aligned(own: Aligner, texts: list[str | None]) -> list[pa.Array]:
     last = np.zeros(len(first.end), bool), np.zeros(len(second.end), bool)
     last[0][a] = last[1][b] = True
     rows = np.arange(len(texts) + 1)
-    words = own.group_text((first, second), last)
-    cuts = np.searchsorted(first.doc, rows) + np.searchsorted(second.doc, rows)
-    checksums = ["" if x == y else hashlib.sha256("".join(words[x:y].tolist())[:-1].encode()).hexdigest()
-                 for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
-    links = np.searchsorted(own.links, first.code[a] * len(own.second) + second.code[b]).astype(np.int32)
+    checksums = [hashlib.sha256(groups).hexdigest() if groups else ""
+                 for groups in own.group_texts((first, second), last, len(texts))]
+    links = own.link_places(first.code[a], second.code[b]).astype(np.int32)
     return [pa.array(np.bincount(first.doc, minlength=len(texts))), pa.array(np.bincount(second.doc, minlength=len(texts))),
             pa.array(np.bincount(first.doc[last[0]], minlength=len(texts))), pa.array(checksums, pa.string()),
             pa.ListArray.from_arrays(pa.array(np.searchsorted(first.doc[a], rows).astype(np.int32)), pa.array(links))]
@@ -242,12 +264,14 @@ def score_links(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, best = sent.value
         for batch in batches:
-            links = batch.column("links")
-            flat, size = links.flatten().to_numpy(), links.value_lengths().to_numpy()
-            ends = np.cumsum(size)
-            sums = [np.concatenate([[0], np.cumsum(values[flat])]) for values in (best.astype(np.int64), counts)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in kept), pa.array(size.astype(np.int64)),
-                 *(pa.array(total[ends] - total[ends - size]) for total in sums)], schema.names)
+            # A few rows at a time: the links of a whole batch take many times the memory of its texts.
+            for part in (batch.slice(at, ROWS_AT_ONCE) for at in range(0, batch.num_rows, ROWS_AT_ONCE)):
+                links = part.column("links")
+                flat, size = links.flatten().to_numpy(), links.value_lengths().to_numpy()
+                ends = np.cumsum(size)
+                sums = [np.concatenate([[0], np.cumsum(values[flat], dtype=np.int64)]) for values in (best, counts)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(name) for name in kept), pa.array(size.astype(np.int64)),
+                     *(pa.array(total[ends] - total[ends - size]) for total in sums)], schema.names)
 
     return aligned.mapInArrow(run, schema)

@@ -138,6 +138,13 @@ def test_overlaps_hold_every_pair_that_shares_a_byte():
         assert [tuple(x) for x in alignment.overlaps(a, b).itertuples(index=False)] == wanted
 
 
+def test_every_possible_link_is_found_at_its_place():
+    own = alignment.Aligner(*alignment._read(BYTE_LEVEL, PIECES))
+    first, second = np.divmod(own.links, len(own.second))
+    assert (own.link_places(first, second) == np.arange(len(own.links))).all()
+    assert (own.twin[first] == second).sum() > 10_000
+
+
 def test_byte_level_vocabulary_equals_the_rank_file():
     with open(RANKS, "rb") as ranks, open(BYTE_LEVEL, "rb") as vocabulary:
         content = vocabulary.read()
