@@ -17,7 +17,7 @@ import corpus_pipeline
 from gradebook.llm import (fingerprints, html_extraction, licences, mixing, near_dedup, prediction, quality_classifier,
                            quality_rules, sentencepieces, statistics, token_counts)
 from gradebook.llm.components import components
-from gradebook.llm.texts import utf8
+from gradebook.llm.texts import stage, utf8
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " ", "a", "\n\n", " x\ny\nx\n x", "é à\x0bb c", "日本語 😀\x00b", "same same", "same same", "w " * 3000]
@@ -164,6 +164,30 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
+def test_grouping_ends_once_all_links_are_direct(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("gradebook.llm.components.stage", lambda df, job: written.append(job) or stage(df, job))
+    got = components(spark.createDataFrame([(1, 0), (0, 2), (3, 0), (5, 4)], "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 4), (5, 4)]
+    assert len(written) == 2  # The links themselves and a single pass.
+
+
+def test_search_for_near_duplicates_is_planned_apart_from_their_comparison(spark, monkeypatch):
+    """In one plan, the search's conditions multiply with every join, and planning takes hundreds of megabytes."""
+    plans = []
+
+    def noted(df, job):
+        if job == "likely-links":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stage(df, job)
+
+    monkeypatch.setattr(near_dedup, "stage", noted)
+    text = prose(1)[0]
+    got = by_key(near_dedup.near_duplicates(documents(spark, [text, text + " more", *prose(3, seed=5)])))
+    assert [got[i].component_id for i in range(5)] == [0, 0, 2, 3, 4]
+    assert len(plans) == near_dedup.LEADER_ROUNDS + 1 and not any("Window" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_against_all_pairs(spark, size):
     draw = random.Random(4)
